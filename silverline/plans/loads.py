@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators.silver import build_silver
-from silverline.schemas import ENRICHED_SCHEMA, REJECTED_SCHEMA, without
+from silverline.schemas import ENRICHED_SCHEMA, REJECTED_SCHEMA, partition_last, without
 from silverline.sources.silver_tables import write_enriched, write_rejected
 
 DEFAULT_FILES_PER_DAY = 4
@@ -52,7 +52,7 @@ def clear_partitions(spark: SparkSession, path: str, schema, part_col: str, days
         return
     name = f"silverline_tmp_{uuid.uuid4().hex[:12]}"
     data_schema = without(schema, part_col)
-    full = data_schema.add(part_col, schema[part_col].dataType)
+    full = partition_last(schema, part_col)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in full.fields)
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({part_col}) "
               f"LOCATION '{path}'")

@@ -82,3 +82,8 @@ USERS_SCHEMA = T.StructType([
 def without(schema: T.StructType, *names: str) -> T.StructType:
     """The schema minus the named fields (used for partition columns on read)."""
     return T.StructType([f for f in schema.fields if f.name not in names])
+
+
+def partition_last(schema: T.StructType, part_col: str) -> T.StructType:
+    """The schema with the partition column moved last, as Spark reads it."""
+    return T.StructType([f for f in schema.fields if f.name != part_col] + [schema[part_col]])

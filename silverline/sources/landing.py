@@ -34,43 +34,58 @@ def read_event_lines_table(spark: SparkSession, path: str, start=None, end=None)
     return _day_range(df, "dt", start, end)
 
 
+def split_landed_files(files: DataFrame) -> DataFrame:
+    """One row per physical line of whole landed files.
+
+    ``files`` has ``path``, ``mtime`` and ``content`` (a file's full text).
+    ``source_file`` is the path from the ``dt=`` folder on, ``dt`` the folder
+    day, ``line_no`` the 1-based line number and ``landed_at`` the file's
+    modification time. A final newline does not start another line. Works
+    unchanged on a streaming frame: it is a stateless per-row explode.
+    """
+    rel = F.regexp_extract("path", r"(dt=[^/]+/[^/]+)$", 1)
+    day = F.regexp_extract("path", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1)
+    parts = F.split(F.col("content"), r"\r?\n")
+    exploded = files.select(
+        rel.alias("source_file"),
+        day.cast("date").alias("dt"),
+        F.col("mtime").cast("timestamp_ntz").alias("landed_at"),
+        F.size(parts).alias("_n"),
+        F.col("content").endswith("\n").alias("_eol"),
+        F.posexplode(parts).alias("_pos", "value"),
+    )
+    return exploded.where(~(F.col("_eol") & (F.col("_pos") == F.col("_n") - 1))).select(
+        "source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "dt", "landed_at", "value")
+
+
+def _whole_files(reader, path: str) -> DataFrame:
+    return (reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+            .load(path)
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_modification_time").alias("mtime"),
+                    F.col("value").alias("content")))
+
+
 def read_landed_files(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """Landed JSON Lines files under ``dt=`` folders, one row per line.
 
-    No schema inference pass: lines are read as text and parsed later. The
-    folder day comes from partition discovery, so a day range prunes whole
-    folders. Line numbers are recovered per file from Spark's text reader,
-    which keeps a file's lines in order within one split; ``wholetext`` is
-    off, so large files still split across tasks and ``line_no`` is then the
-    position within the split's file, which is unique per file only when a
-    file is one split. Landed micro-batch files are small, so each file is
-    one split in practice; the file's modification time stands in for the
-    landing time.
+    No schema inference pass: files are read as text and parsed later.
+    Each landed file is read whole (landed micro-batch files are small), so
+    line numbers come from the file itself with no shuffle.
     """
-    df = (
-        spark.read.format("text")
-        .option("recursiveFileLookup", "false")
-        .load(path)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-            F.col("dt").cast("date").alias("dt"),
-            F.col("value"),
-        )
-    )
-    df = _day_range(df, "dt", start, end)
-    rel = F.regexp_extract("_path", r"(dt=[^/]+/[^/]+)$", 1)
-    return df.select(
-        rel.alias("source_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        "dt",
-        F.col("_mtime").cast("timestamp_ntz").alias("landed_at"),
-        "value",
-    ).selectExpr(
-        "source_file",
-        "cast(row_number() over (partition by source_file order by _pos) as int) as line_no",
-        "dt", "landed_at", "value",
-    )
+    return _day_range(split_landed_files(_whole_files(spark.read, path)), "dt", start, end)
+
+
+def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing zone as a stream of lines; each file arrives whole.
+
+    Files are taken in modification-time order, ``max_files_per_trigger``
+    per micro-batch.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return split_landed_files(_whole_files(reader, path))
 
 
 def _day_range(df: DataFrame, col: str, start, end) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.schemas import (
-    ENRICHED_COLUMNS, ENRICHED_SCHEMA, REJECTED_COLUMNS, REJECTED_SCHEMA, without,
+    ENRICHED_COLUMNS, ENRICHED_SCHEMA, REJECTED_COLUMNS, REJECTED_SCHEMA, partition_last,
 )
 
 
@@ -57,8 +57,7 @@ def _read(spark: SparkSession, path: str, schema, part_col: str):
     The partition column comes from folder names; the explicit schema makes
     an empty or missing table read as zero rows of the right shape.
     """
-    data_schema = without(schema, part_col)
-    full = data_schema.add(part_col, schema[part_col].dataType)
+    full = partition_last(schema, part_col)
     try:
         return spark.read.schema(full).option("basePath", path).parquet(path)
     except Exception as err:  # a table that was never written has no folder
