@@ -38,6 +38,26 @@ def require_unique_keys(dim: DataFrame, key: str, name: str) -> None:
         raise ValueError(f"{name}: key {key} must be unique and non-null; found {shown}")
 
 
+def dimension_stats(dims: dict[str, tuple[DataFrame, str]]) -> dict[str, tuple[int, int]]:
+    """(rows, problem keys) per named dimension, in one job.
+
+    ``dims`` maps a name to (frame, key column). A problem key is null or
+    repeated. The per-key counts are combined map-side; only one row per
+    dimension reaches the driver.
+    """
+    keyed = None
+    for name, (df, key) in dims.items():
+        part = df.select(F.lit(name).alias("_dim"), F.col(key).cast("bigint").alias("_key"))
+        keyed = part if keyed is None else keyed.unionByName(part)
+    per_key = keyed.groupBy("_dim", "_key").agg(F.count(F.lit(1)).alias("n"))
+    rows = per_key.groupBy("_dim").agg(
+        F.sum("n").alias("rows"),
+        F.count_if(F.col("_key").isNull() | (F.col("n") > 1)).alias("bad"),
+    ).collect()
+    found = {r["_dim"]: (int(r["rows"]), int(r["bad"])) for r in rows}
+    return {name: found.get(name, (0, 0)) for name in dims}
+
+
 def join_dimension(
     facts: DataFrame,
     dim: DataFrame,

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.operators.enrich import MAX_BROADCAST_ROWS, join_dimension, require_unique_keys
+from silverline.operators.enrich import MAX_BROADCAST_ROWS, dimension_stats, join_dimension
 from silverline.operators.parse import MAX_LAG_DAYS, parse_events
 from silverline.schemas import ENRICHED_COLUMNS, REJECTED_COLUMNS
 
@@ -91,15 +91,20 @@ def tag_lines(
     max_lag_days: int = MAX_LAG_DAYS,
     broadcast: bool | None = None,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    broadcast_users: bool | None = None,
 ) -> DataFrame:
-    """Parse, enrich and tag every non-blank line (see module docstring)."""
+    """Parse, enrich and tag every non-blank line (see module docstring).
+
+    ``broadcast`` applies to the catalog, ``broadcast_users`` to the user
+    register (``None``: decide by a bounded row count).
+    """
     parsed = parse_events(lines, max_lag_days)
     prod = products.select("product_id", "category", "subcategory", "brand", "price")
     usr = users.select("user_id", "country", "age_band", "signup_date")
     joined = join_dimension(parsed, prod, "product_id", "_product_found",
                             max_broadcast_rows, broadcast)
     joined = join_dimension(joined, usr, "user_id", "_user_found",
-                            max_broadcast_rows, broadcast)
+                            max_broadcast_rows, broadcast_users)
     return joined.select(
         "*",
         F.datediff("event_date", "signup_date").cast("int").alias("dias_desde_signup"),
@@ -108,6 +113,20 @@ def tag_lines(
     )
 
 
+def checked_dimensions(products: DataFrame, users: DataFrame,
+                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> tuple[bool, bool]:
+    """Refuses null or repeated dimension keys; says which side to broadcast.
+
+    One job counts both dimensions' keys. A repeated key would multiply
+    events, so the build stops before reading any line.
+    """
+    stats = dimension_stats({"products": (products, "product_id"), "users": (users, "user_id")})
+    for name, (_, bad) in stats.items():
+        if bad:
+            raise ValueError(f"{name}: {bad} key value(s) are null or repeated; keys must be unique")
+    return (stats["products"][0] <= max_broadcast_rows, stats["users"][0] <= max_broadcast_rows)
+
+
 def build_silver(
     lines: DataFrame,
     products: DataFrame,
@@ -122,10 +141,13 @@ def build_silver(
     ``lines`` has ``source_file, line_no, dt, value``; ``products`` and
     ``users`` come from :mod:`silverline.sources.landing`. With
     ``check_keys`` the build first refuses dimensions with null or repeated
-    keys, since a repeated key would multiply events.
+    keys, and the same job sizes both dimensions for the broadcast choice.
+    ``broadcast`` forces the choice for both joins.
     """
+    b_products = b_users = broadcast
     if check_keys:
-        require_unique_keys(products, "product_id", "products")
-        require_unique_keys(users, "user_id", "users")
+        fits = checked_dimensions(products, users, max_broadcast_rows)
+        if broadcast is None:
+            b_products, b_users = fits
     return SilverBuild(tag_lines(lines, products, users, max_lag_days,
-                                 broadcast, max_broadcast_rows))
+                                 b_products, max_broadcast_rows, b_users))

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from silverline.operators.enrich import require_unique_keys
-from silverline.operators.silver import SilverBuild, tag_lines
+from silverline.operators.silver import SilverBuild, checked_dimensions, tag_lines
 from silverline.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, REJECTED_COLUMNS, REJECTED_SCHEMA, partition_last
 from silverline.sources.landing import stream_landed_files
 
@@ -24,10 +23,9 @@ from silverline.sources.landing import stream_landed_files
 def tagged_stream(spark: SparkSession, landing_dir: str, products: DataFrame, users: DataFrame,
                   max_files_per_trigger: int | None = None) -> SilverBuild:
     """The tagged silver frame over the landing zone as a stream."""
-    require_unique_keys(products, "product_id", "products")
-    require_unique_keys(users, "user_id", "users")
+    b_products, b_users = checked_dimensions(products, users)
     lines = stream_landed_files(spark, landing_dir, max_files_per_trigger)
-    return SilverBuild(tag_lines(lines, products, users))
+    return SilverBuild(tag_lines(lines, products, users, broadcast=b_products, broadcast_users=b_users))
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, part_col: str, available_now: bool) -> StreamingQuery:
