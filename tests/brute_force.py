@@ -105,6 +105,7 @@ def classify(line: dict, products: dict, users: dict):
         device=text(ctx.get("device")), utm_source=text(mkt.get("utm_source")),
         utm_campaign=text(mkt.get("utm_campaign")), quantity=q, price_paid=p,
         session_id=text(obj.get("session_id")),
+        _origin=(line["source_file"], line["line_no"]),
     ), None
 
 
@@ -123,3 +124,13 @@ def build(lines, products, users):
         if r is not None:
             rejected.append(r)
     return enriched, rejected
+
+
+def unique_events(enriched):
+    """One row per event_id: the copy from the least (source_file, line_no)."""
+    best = {}
+    for e in enriched:
+        cur = best.get(e["event_id"])
+        if cur is None or e["_origin"] < cur["_origin"]:
+            best[e["event_id"]] = e
+    return list(best.values())
