@@ -21,6 +21,7 @@ they are provably small, so building it shuffles no events.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,29 @@ from silverline.schemas import ENRICHED_COLUMNS, REJECTED_COLUMNS
 
 REASONS = ("malformed_json", "invalid_field", "date_mismatch", "unknown_product", "unknown_user")
 
+# The same rules as one DuckDB statement over the relations event_lines,
+# products and users: every non-blank line with its output columns and
+# rejection_reason. Tests hold the Spark build to it.
+TAGGED_LINES_SQL = Path(__file__).with_name("tagged_lines.sql").read_text()
+
+ENRICHED_SQL = (f"SELECT {', '.join(ENRICHED_COLUMNS)} FROM ({TAGGED_LINES_SQL}) "
+                "WHERE rejection_reason IS NULL")
+
+REJECTED_SQL = (f"SELECT {', '.join(REJECTED_COLUMNS)} FROM ({TAGGED_LINES_SQL}) "
+                "WHERE rejection_reason IS NOT NULL")
+
+# Accepted events, one per event_id: the copy from the least line wins.
+EVENTS_SQL = (
+    f"SELECT {', '.join(ENRICHED_COLUMNS)} FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY source_file, line_no) AS copy_no "
+    f"FROM ({TAGGED_LINES_SQL}) WHERE rejection_reason IS NULL) WHERE copy_no = 1"
+)
+
+
+def over_events(sql: str) -> str:
+    """A statement over the relation ``events`` made whole over the landed tables."""
+    return f"WITH events AS ({EVENTS_SQL})\nSELECT * FROM (\n{sql}\n)"
+
 
 def rejection_reason() -> F.Column:
     """Comma-joined reasons of a tagged row; null when the row is accepted."""

@@ -50,3 +50,43 @@ def catalog_profile(products: DataFrame) -> DataFrame:
         median("price").alias("median_price"),
         F.max(price).alias("max_price"),
     )
+
+
+# The same reports stated as DuckDB SQL over the landed relations products
+# and users; tests hold the Spark plans above to them.
+
+DIMENSION_KEY_CHECK_SQL = """
+SELECT dimension, rows, distinct_keys, null_keys, repeated_keys,
+       null_keys = 0 AND repeated_keys = 0 AS ok
+FROM (
+    SELECT 'products' AS dimension, count(*) AS rows, count(DISTINCT product_id) AS distinct_keys,
+           count(*) FILTER (WHERE product_id IS NULL) AS null_keys,
+           (SELECT count(*) FROM (SELECT product_id FROM products WHERE product_id IS NOT NULL
+                                  GROUP BY product_id HAVING count(*) >= 2)) AS repeated_keys
+    FROM products
+    UNION ALL
+    SELECT 'users', count(*), count(DISTINCT user_id),
+           count(*) FILTER (WHERE user_id IS NULL),
+           (SELECT count(*) FROM (SELECT user_id FROM users WHERE user_id IS NOT NULL
+                                  GROUP BY user_id HAVING count(*) >= 2))
+    FROM users)
+"""
+
+SUBCATEGORY_CONFLICTS_SQL = """
+SELECT subcategory, count(DISTINCT category) AS categories,
+       list_sort(list(DISTINCT category)) AS category_list, count(*) AS products
+FROM products GROUP BY subcategory HAVING count(DISTINCT category) >= 2
+"""
+
+CATALOG_PROFILE_SQL = """
+SELECT category, count(*) AS products, count(DISTINCT subcategory) AS subcategories,
+       count(DISTINCT brand) AS brands, count(*) FILTER (WHERE brand IS NULL) AS null_brands,
+       count(*) FILTER (WHERE price IS NULL) AS null_prices,
+       count(*) FILTER (WHERE price = 0) AS zero_prices,
+       min(price) AS min_price, quantile_cont(price, 0.5) AS median_price, max(price) AS max_price
+FROM products GROUP BY category
+"""
+
+READ_USERS_TYPED_SQL = """
+SELECT user_id, country, CAST(signup_date AS DATE) AS signup_date, age_band FROM users
+"""

@@ -55,7 +55,7 @@ def sessions(events: DataFrame) -> DataFrame:
 
 
 def funnel_times(events: DataFrame, unit: list[str]) -> DataFrame:
-    """Per unit: view_ts, cart_ts and purchase_ts of the funnel.
+    """Per unit present in ``events``: view_ts, cart_ts and purchase_ts.
 
     A unit reaches view at its earliest view, cart at its earliest cart
     strictly after that, purchase at its earliest purchase strictly after
@@ -64,12 +64,13 @@ def funnel_times(events: DataFrame, unit: list[str]) -> DataFrame:
     unit; null unit values form their own unit (null-safe join keys).
     """
     ev = events.select(*unit, "event_type", "event_timestamp")
-    views = (ev.where(F.col("event_type") == VIEW).groupBy(*unit)
-             .agg(F.min("event_timestamp").alias("view_ts")))
+    # Every unit present gets a row; view_ts is null for a unit with no view.
+    views = ev.groupBy(*unit).agg(
+        F.min(F.when(F.col("event_type") == VIEW, F.col("event_timestamp"))).alias("view_ts"))
 
     def next_step(prev: DataFrame, prev_ts: str, step_type: str, out_ts: str) -> DataFrame:
         step = ev.where(F.col("event_type") == step_type).alias("s")
-        p = prev.select(*unit, prev_ts).alias("p")
+        p = prev.where(F.col(prev_ts).isNotNull()).select(*unit, prev_ts).alias("p")
         cond = [F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}")) for c in unit]
         return (
             step.join(p, cond)
@@ -292,3 +293,192 @@ def time_to_purchase(events: DataFrame) -> DataFrame:
             F.max("seconds").alias("max_seconds"),
         )
     )
+
+
+# The consumer tables stated as DuckDB SQL over ``events`` (accepted events,
+# one per event_id; see ``silver.over_events``). Tests hold the Spark plans
+# above to them.
+
+DAILY_REVENUE_SQL = """
+SELECT event_date, category, country, count(*) AS purchases,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(price_paid), 0) AS DECIMAL(22, 2)) AS revenue
+FROM events WHERE event_type = 'purchase'
+GROUP BY event_date, category, country
+"""
+
+CAMPAIGN_PERFORMANCE_SQL = """
+SELECT utm_source, utm_campaign, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(DISTINCT user_id) AS users,
+       CAST(coalesce(sum(price_paid), 0) AS DECIMAL(22, 2)) AS revenue
+FROM events GROUP BY utm_source, utm_campaign
+"""
+
+PRODUCT_DAILY_METRICS_SQL = """
+SELECT product_id, event_date, max(category) AS category,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(quantity) FILTER (WHERE event_type = 'purchase'), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(price_paid), 0) AS DECIMAL(22, 2)) AS revenue,
+       count(DISTINCT user_id) AS users
+FROM events GROUP BY product_id, event_date
+"""
+
+PRODUCT_CONVERSION_SQL = """
+WITH viewers AS (SELECT DISTINCT product_id, user_id FROM events WHERE event_type = 'view'),
+     buyers AS (SELECT DISTINCT product_id, user_id FROM events WHERE event_type = 'purchase')
+SELECT v.product_id, count(*) AS viewers,
+       (SELECT count(*) FROM buyers b WHERE b.product_id = v.product_id) AS buyers,
+       count(b.user_id) AS viewer_buyers,
+       count(b.user_id) / count(*) AS conversion
+FROM viewers v LEFT JOIN buyers b ON b.product_id = v.product_id AND b.user_id = v.user_id
+GROUP BY v.product_id
+"""
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = """
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, revenue, purchases FROM (
+    SELECT *, row_number() OVER (PARTITION BY category
+                                 ORDER BY revenue DESC, purchases DESC, product_id) AS rank
+    FROM (SELECT category, product_id,
+                 CAST(coalesce(sum(price_paid), 0) AS DECIMAL(22, 2)) AS revenue,
+                 count(*) AS purchases
+          FROM events WHERE event_type = 'purchase' GROUP BY category, product_id))
+WHERE rank <= 5
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT event_date, country, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers,
+       count(*) AS events
+FROM events GROUP BY event_date, country
+"""
+
+HOURLY_TRAFFIC_SQL = """
+SELECT CAST(hour(event_timestamp) AS INTEGER) AS hour, event_type, device,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM events GROUP BY ALL
+"""
+
+DAILY_EVENT_MIX_SQL = """
+SELECT event_date, event_type, device, count(*) AS events,
+       count(*) / sum(count(*)) OVER (PARTITION BY event_date) AS day_share
+FROM events GROUP BY event_date, event_type, device
+"""
+
+REPEAT_BUYERS_SQL = """
+SELECT country, count(*) AS buyers, count(*) FILTER (WHERE days >= 2) AS repeat_buyers,
+       count(*) FILTER (WHERE days >= 2) / count(*) AS repeat_rate,
+       sum(n) / count(*) AS mean_purchases
+FROM (SELECT country, user_id, count(DISTINCT event_date) AS days, count(*) AS n
+      FROM events WHERE event_type = 'purchase' GROUP BY country, user_id)
+GROUP BY country
+"""
+
+SESSION_SUMMARY_SQL = """
+SELECT user_id, event_date,
+       CAST(floor((hour(event_timestamp) * 3600 + minute(event_timestamp) * 60
+                   + second(event_timestamp)) / 1800) AS INTEGER) AS slot,
+       min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+       count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(price_paid), 0) AS DECIMAL(22, 2)) AS amount_paid
+FROM events GROUP BY ALL
+"""
+
+CART_ABANDONMENT_SQL = """
+SELECT event_date, count(*) AS cart_units,
+       count(*) FILTER (WHERE last_buy IS NULL OR last_buy <= cart_ts) AS abandoned_units,
+       count(*) FILTER (WHERE last_buy IS NULL OR last_buy <= cart_ts) / count(*) AS abandonment_rate
+FROM (SELECT user_id, event_date,
+             min(event_timestamp) FILTER (WHERE event_type = 'add_to_cart') AS cart_ts,
+             max(event_timestamp) FILTER (WHERE event_type = 'purchase') AS last_buy
+      FROM events GROUP BY user_id, event_date)
+WHERE cart_ts IS NOT NULL
+GROUP BY event_date
+"""
+
+CHURN_FEATURES_SQL = """
+SELECT user_id, max(event_date) FILTER (WHERE event_date <= DATE '2026-04-23') AS last_event_date,
+       CAST(DATE '2026-04-23' - max(event_date) FILTER (WHERE event_date <= DATE '2026-04-23')
+            AS INTEGER) AS recency_days,
+       count(DISTINCT event_date) FILTER (WHERE event_date <= DATE '2026-04-23') AS active_days,
+       count(*) FILTER (WHERE event_date <= DATE '2026-04-23') AS events,
+       count(*) FILTER (WHERE event_date <= DATE '2026-04-23' AND event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(price_paid) FILTER (WHERE event_date <= DATE '2026-04-23'), 0)
+            AS DECIMAL(22, 2)) AS spend,
+       count(*) FILTER (WHERE event_date > DATE '2026-04-23' AND event_date <= DATE '2026-04-30'
+                        AND event_type = 'purchase') = 0 AS churned
+FROM events GROUP BY user_id
+HAVING count(*) FILTER (WHERE event_date <= DATE '2026-04-23') > 0
+"""
+
+WEEKLY_COHORT_ACTIVITY_SQL = """
+WITH user_weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week
+                    FROM events),
+     cohorts AS (SELECT user_id, min(week) AS cohort_week FROM user_weeks GROUP BY user_id),
+     sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+       s.cohort_users, count(*) AS active_users, count(*) / s.cohort_users AS retention
+FROM user_weeks w JOIN cohorts c USING (user_id) JOIN sizes s USING (cohort_week)
+GROUP BY c.cohort_week, week_offset, s.cohort_users
+"""
+
+# Funnel step times per unit (user_id, event_date and the split columns
+# named by {by}); each step must be strictly later than the one before.
+FUNNEL_TIMES_SQL = """
+WITH views AS (SELECT user_id, event_date{by},
+                      min(event_timestamp) FILTER (WHERE event_type = 'view') AS view_ts
+               FROM events GROUP BY ALL),
+     carts AS (SELECT v.*, (SELECT min(e.event_timestamp) FROM events e
+                            WHERE e.event_type = 'add_to_cart' AND e.user_id = v.user_id
+                              AND e.event_date = v.event_date{join_e_v}
+                              AND e.event_timestamp > v.view_ts) AS cart_ts
+               FROM views v)
+SELECT c.*, (SELECT min(e.event_timestamp) FROM events e
+             WHERE e.event_type = 'purchase' AND e.user_id = c.user_id
+               AND e.event_date = c.event_date{join_e_c}
+               AND e.event_timestamp > c.cart_ts) AS purchase_ts
+FROM carts c
+"""
+
+
+def funnel_times_sql(by: list[str] | None = None) -> str:
+    """FUNNEL_TIMES_SQL for units split by ``by`` (null values form a unit)."""
+    by = list(by or [])
+    return FUNNEL_TIMES_SQL.format(
+        by="".join(f", {c}" for c in by),
+        join_e_v="".join(f" AND e.{c} IS NOT DISTINCT FROM v.{c}" for c in by),
+        join_e_c="".join(f" AND e.{c} IS NOT DISTINCT FROM c.{c}" for c in by),
+    )
+
+
+def conversion_funnel_sql(by: list[str] | None = None) -> str:
+    """Funnel counts and step rates, one row per value of ``by``."""
+    by = list(by or [])
+    cols = "".join(f"{c}, " for c in by)
+    group = f" GROUP BY {', '.join(by)}" if by else ""
+    return f"""
+WITH times AS ({funnel_times_sql(by)})
+SELECT {cols}count(view_ts) AS units_view, count(cart_ts) AS units_cart,
+       count(purchase_ts) AS units_purchase,
+       count(cart_ts) / nullif(count(view_ts), 0) AS view_to_cart,
+       count(purchase_ts) / nullif(count(cart_ts), 0) AS cart_to_purchase,
+       count(purchase_ts) / nullif(count(view_ts), 0) AS view_to_purchase
+FROM times{group}
+"""
+
+
+TIME_TO_PURCHASE_SQL = f"""
+WITH times AS ({funnel_times_sql()})
+SELECT event_date, count(*) AS converted_units,
+       min(seconds) AS min_seconds, median(seconds) AS median_seconds, max(seconds) AS max_seconds
+FROM (SELECT event_date, (epoch_us(purchase_ts) - epoch_us(view_ts)) / 1e6 AS seconds
+      FROM times WHERE purchase_ts IS NOT NULL)
+GROUP BY event_date
+"""
