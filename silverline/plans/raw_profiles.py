@@ -216,3 +216,135 @@ def late_arrival_report(lines: DataFrame, late_file_hours: int = 30) -> DataFram
         *[F.coalesce(c, zero).alias(c) for c in ("valid_lines", "same_day", "next_day", "older", "ahead")],
         "late_files",
     )
+
+
+# The same reports stated as DuckDB SQL over the landed relations
+# (event_lines, products, users); tests hold the Spark plans above to them.
+
+# Non-blank lines that parse as one JSON object, copies included.
+JSON_OBJECTS_SQL = """
+SELECT source_file, line_no, dt, landed_at, value FROM event_lines
+WHERE NOT regexp_full_match(value, '[\\s\\x{0B}\\x{85}\\p{Z}]*')
+  AND regexp_matches(value, '^[ \\t\\n\\x0B\\f\\r]*\\{') AND json_valid(value)
+  AND json_type(value) = 'OBJECT'
+"""
+
+
+def over_objects(sql: str) -> str:
+    """A statement over the relation ``objects`` made whole over event_lines."""
+    return f"WITH objects AS ({JSON_OBJECTS_SQL})\nSELECT * FROM (\n{sql}\n)"
+
+
+# A valid event_timestamp of a JSON object, else null.
+_VALID_TS = """CASE WHEN json_type(value, '$.event_timestamp') = 'VARCHAR'
+    AND regexp_matches(json_extract_string(value, '$.event_timestamp'),
+        '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?$')
+    THEN try_cast(json_extract_string(value, '$.event_timestamp') AS TIMESTAMP) END"""
+
+
+def _integer_key(key: str) -> str:
+    return (f"CASE WHEN json_type(value, '$.{key}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN try_cast(json_extract_string(value, '$.{key}') AS BIGINT) END")
+
+
+DAILY_VOLUME_SQL = f"""
+WITH o AS (SELECT dt, {_integer_key('user_id')} AS user_id, {_integer_key('product_id')} AS product_id,
+                  {_VALID_TS} AS ts FROM objects),
+     per_day_objects AS (SELECT dt, count(*) AS json_objects, count(DISTINCT user_id) AS distinct_users,
+                                count(DISTINCT product_id) AS distinct_products,
+                                min(ts) AS first_event_ts, max(ts) AS last_event_ts
+                         FROM o GROUP BY dt),
+     days AS (SELECT dt, count(*) FILTER (
+                  WHERE NOT regexp_full_match(value, '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]*')) AS lines
+              FROM event_lines GROUP BY dt)
+SELECT d.dt, d.lines, coalesce(p.json_objects, 0) AS json_objects,
+       coalesce(p.distinct_users, 0) AS distinct_users,
+       coalesce(p.distinct_products, 0) AS distinct_products, p.first_event_ts, p.last_event_ts
+FROM days d LEFT JOIN per_day_objects p USING (dt)
+"""
+
+FILE_INVENTORY_SQL = """
+SELECT dt, count(*) AS files, sum(size) AS total_bytes, sum(size) / count(*) AS mean_bytes,
+       count(*) FILTER (WHERE size < 1048576) AS small_files
+FROM (SELECT dt, source_file, CAST(sum(octet_length(encode(value))) + count(*) - 1 AS BIGINT) AS size
+      FROM event_lines GROUP BY dt, source_file)
+GROUP BY dt
+"""
+
+FIELD_PRESENCE_SQL = """
+SELECT event_type, field,
+       count(*) FILTER (WHERE t IS NULL) AS absent,
+       count(*) FILTER (WHERE t = 'NULL') AS null_values,
+       count(*) FILTER (WHERE t <> 'NULL') AS set_values
+FROM (SELECT CASE WHEN json_type(value, '$.event_type') = 'VARCHAR'
+                  THEN json_extract_string(value, '$.event_type') END AS event_type,
+             f.field, json_type(value, '$.' || f.field) AS t
+      FROM objects,
+           (SELECT unnest(['session_id', 'context', 'context.device', 'marketing',
+                           'marketing.utm_source', 'marketing.utm_campaign', 'quantity',
+                           'price_paid', 'experiments', 'debug_trace']) AS field) f)
+GROUP BY event_type, field
+"""
+
+TYPE_DRIFT_SQL = """
+WITH top AS (SELECT j.key AS field, j.type, j.value AS inner_value
+             FROM objects, json_each(objects.value) j),
+     nested AS (SELECT t.field || '.' || j.key AS field, j.type
+                FROM top t, json_each(t.inner_value) j
+                WHERE t.field IN ('context', 'marketing') AND t.type = 'OBJECT')
+SELECT field,
+       CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+                 WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS lines
+FROM (SELECT field, type FROM top UNION ALL SELECT field, type FROM nested)
+GROUP BY ALL
+"""
+
+KEY_SKEW_SQL = f"""
+WITH k AS (SELECT 'product_id' AS key_name, {_integer_key('product_id')} AS key_value,
+                  json_type(value, '$.product_id') AS t FROM objects
+           UNION ALL
+           SELECT 'user_id', {_integer_key('user_id')}, json_type(value, '$.user_id') FROM objects),
+     per_key AS (SELECT key_name, key_value, count(*) AS n FROM k
+                 WHERE t IN ('BIGINT', 'UBIGINT') GROUP BY key_name, key_value)
+SELECT key_name, count(*) AS keys, sum(n) AS rows, quantile_cont(n, 0.5) AS median_rows,
+       max(n) AS max_rows, max(n) / quantile_cont(n, 0.5) AS max_to_median,
+       max(n) / sum(n) AS top_key_share
+FROM per_key GROUP BY key_name
+"""
+
+ORPHAN_KEYS_SQL = f"""
+WITH k AS (SELECT 'product_id' AS key_name, {_integer_key('product_id')} AS key_value FROM objects
+           UNION ALL
+           SELECT 'user_id', {_integer_key('user_id')} FROM objects)
+SELECT key_name, key_value, count(*) AS lines FROM k
+WHERE key_value IS NULL
+   OR (key_name = 'product_id' AND key_value NOT IN (SELECT product_id FROM products
+                                                     WHERE product_id IS NOT NULL))
+   OR (key_name = 'user_id' AND key_value NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL))
+GROUP BY key_name, key_value
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT event_id, count(*) AS copies, count(DISTINCT value) AS distinct_texts,
+       count(DISTINCT source_file) AS files, min(dt) AS first_dt, max(dt) AS last_dt
+FROM (SELECT json_extract_string(value, '$.event_id') AS event_id, value, source_file, dt
+      FROM objects WHERE json_type(value, '$.event_id') = 'VARCHAR')
+GROUP BY event_id HAVING count(*) >= 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH v AS (SELECT dt, dt - CAST({_VALID_TS} AS DATE) AS lag FROM objects),
+     lags AS (SELECT dt, count(lag) AS valid_lines, count(*) FILTER (WHERE lag = 0) AS same_day,
+                     count(*) FILTER (WHERE lag = 1) AS next_day,
+                     count(*) FILTER (WHERE lag >= 2) AS older,
+                     count(*) FILTER (WHERE lag < 0) AS ahead
+              FROM v GROUP BY dt),
+     files AS (SELECT dt, count(DISTINCT source_file) FILTER (
+                   WHERE landed_at > CAST(dt AS TIMESTAMP) + INTERVAL 30 HOUR) AS late_files
+               FROM event_lines GROUP BY dt)
+SELECT f.dt, coalesce(l.valid_lines, 0) AS valid_lines, coalesce(l.same_day, 0) AS same_day,
+       coalesce(l.next_day, 0) AS next_day, coalesce(l.older, 0) AS older,
+       coalesce(l.ahead, 0) AS ahead, f.late_files
+FROM files f LEFT JOIN lags l USING (dt)
+"""

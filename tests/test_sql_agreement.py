@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from silverline import jobs
 from silverline.operators.silver import ENRICHED_SQL, REJECTED_SQL, over_events
-from silverline.plans import catalog, consumers
+from silverline.plans import catalog, consumers, raw_profiles
+from silverline.plans.raw_profiles import over_objects
 
 from tests.conftest import data_dir
 
@@ -51,6 +52,15 @@ CASES = {
     "subcategory_conflicts": (jobs.subcategory_conflicts, catalog.SUBCATEGORY_CONFLICTS_SQL),
     "catalog_profile": (jobs.catalog_profile, catalog.CATALOG_PROFILE_SQL),
     "read_users_typed": (jobs.read_users_typed, catalog.READ_USERS_TYPED_SQL),
+    "daily_volume": (jobs.daily_volume, over_objects(raw_profiles.DAILY_VOLUME_SQL)),
+    "file_inventory": (jobs.file_inventory, raw_profiles.FILE_INVENTORY_SQL),
+    "field_presence": (jobs.field_presence, over_objects(raw_profiles.FIELD_PRESENCE_SQL)),
+    "type_drift": (jobs.type_drift, over_objects(raw_profiles.TYPE_DRIFT_SQL)),
+    "key_skew": (jobs.key_skew, over_objects(raw_profiles.KEY_SKEW_SQL)),
+    "orphan_keys": (jobs.orphan_keys, over_objects(raw_profiles.ORPHAN_KEYS_SQL)),
+    "duplicate_event_report": (jobs.duplicate_event_report,
+                               over_objects(raw_profiles.DUPLICATE_EVENT_REPORT_SQL)),
+    "late_arrival_report": (jobs.late_arrival_report, over_objects(raw_profiles.LATE_ARRIVAL_REPORT_SQL)),
 }
 
 FOLDERS = ["odd", "sf0.001"]
