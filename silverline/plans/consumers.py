@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.plans.common import CART, PURCHASE, VIEW, count_type, median, money_sum, ratio
+from silverline.operators.quantiles import join_null_safe, quantiles_from_counts, value_counts_by
+from silverline.plans.common import CART, PURCHASE, VIEW, count_type, money_sum, ratio
 
 SESSION_SECONDS = 1800
 
@@ -279,20 +280,24 @@ def repeat_buyers(events: DataFrame) -> DataFrame:
 
 
 def time_to_purchase(events: DataFrame) -> DataFrame:
-    """Per day: converting user-days and seconds from first view to purchase."""
+    """Per day: converting user-days and seconds from first view to purchase.
+
+    A unit's view and purchase fall on its own day, so seconds lie in
+    [0, 86400): the exact median opens one whole-second bucket of a day's
+    values instead of gathering all of them.
+    """
     times = funnel_times(events, ["user_id", "event_date"]).where(F.col("purchase_ts").isNotNull())
     # Zoneless difference: no session time zone is involved.
     secs = F.expr("timestampdiff(MICROSECOND, view_ts, purchase_ts)") / F.lit(1_000_000.0)
-    return (
-        times.withColumn("seconds", secs)
-        .groupBy("event_date")
-        .agg(
-            F.count(F.lit(1)).alias("converted_units"),
-            F.min("seconds").alias("min_seconds"),
-            median("seconds").alias("median_seconds"),
-            F.max("seconds").alias("max_seconds"),
-        )
+    counts = value_counts_by(times.withColumn("seconds", secs), ["event_date"], "seconds")
+    agg = counts.groupBy("event_date").agg(
+        F.sum("_c").alias("converted_units"),
+        F.min("_v").alias("min_seconds"),
+        F.max("_v").alias("max_seconds"),
     )
+    med = quantiles_from_counts(counts, ["event_date"], [0.5], ["median_seconds"])
+    return join_null_safe(agg, med, ["event_date"], "left").select(
+        "event_date", "converted_units", "min_seconds", "median_seconds", "max_seconds")
 
 
 # The consumer tables stated as DuckDB SQL over ``events`` (accepted events,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from silverline.functions.json_fields import PLACEHOLDER_SESSION
 from silverline.functions import json_fields as J
 from silverline.operators.parse import json_objects, non_blank
+from silverline.operators.quantiles import join_null_safe, quantiles_from_counts, value_counts_by
 from silverline.plans.common import CART, PURCHASE, VIEW, attach_scalar, median, share_of_all
 
 VALUE_COUNT_COLUMNS = ["event_type", "device", "utm_source", "utm_campaign", "country",
@@ -50,24 +51,29 @@ def partition_key_profile(enriched: DataFrame, cols: list[str] | None = None) ->
 
 
 def numeric_profile(enriched: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Exact count, nulls, min, mean, quartiles and max per column and event type."""
+    """Exact count, nulls, min, mean, quartiles and max per column and event type.
+
+    Everything is read from one frame of counts per distinct value, so the
+    enriched rows are scanned once and no group's values are gathered in a
+    task; quartiles come from :func:`quantiles_from_counts`.
+    """
     cols = cols or NUMERIC_COLUMNS
+    by = ["column_name", "event_type"]
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
     long = enriched.select("event_type", F.explode(F.array(*pairs)).alias("p")).select(
         "p.column_name", "event_type", "p.value")
-    agg = long.groupBy("column_name", "event_type").agg(
-        F.count("value").alias("non_null"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.min("value").alias("min"),
-        F.avg("value").alias("mean"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
-        F.max("value").alias("max"),
-    )
-    return agg.select(
-        "column_name", "event_type", "non_null", "nulls", "min", "mean",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"),
-        "max",
+    counts = value_counts_by(long, by, "value")
+    present = F.col("_v").isNotNull()
+    agg = counts.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(present, F.col("_c"))), F.lit(0)).alias("non_null"),
+        F.coalesce(F.sum(F.when(~present, F.col("_c"))), F.lit(0)).alias("nulls"),
+        F.min("_v").alias("min"),
+        (F.sum(F.col("_v") * F.col("_c")) / F.sum(F.when(present, F.col("_c")))).alias("mean"),
+        F.max("_v").alias("max"),
     )
+    quartiles = quantiles_from_counts(counts, by, [0.25, 0.5, 0.75], ["p25", "median", "p75"])
+    return join_null_safe(agg, quartiles, by, "left").select(
+        *by, "non_null", "nulls", "min", "mean", "p25", "median", "p75", "max")
 
 
 def anomaly_report(enriched: DataFrame) -> DataFrame:
