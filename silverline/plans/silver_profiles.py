@@ -79,28 +79,38 @@ def numeric_profile(enriched: DataFrame, cols: list[str] | None = None) -> DataF
 def anomaly_report(enriched: DataFrame) -> DataFrame:
     """One-row quality summary of the enriched table.
 
-    Per-event_id counts and the distinct session ids are aggregated in one
-    pass over a union, so no single-row frames need to be joined.
+    Each row yields two keyed facts, its event_id with its flags and its
+    session_id; one aggregation over (kind, key), combined map-side, gives
+    copies per event id and the distinct session ids from a single scan.
     """
     misplaced = ((F.col("event_type") == VIEW) & F.col("quantity").isNotNull()) | (
         (F.col("event_type") != PURCHASE) & F.col("price_paid").isNotNull())
-    per_id = enriched.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("dias_desde_signup") < 0).alias("before"),
-        F.count_if(misplaced).alias("misplaced"),
-        F.count_if(~F.col("event_type").isin(*KNOWN_EVENT_TYPES)).alias("unknown"),
-        F.count_if(F.col("session_id") == PLACEHOLDER_SESSION).alias("placeholder"),
-    ).withColumn("session_id", F.lit(None).cast("string"))
-    sessions = enriched.select("session_id").where(F.col("session_id").isNotNull()).distinct()
-    both = per_id.unionByName(sessions, allowMissingColumns=True)
-    return both.agg(
-        F.count_if(F.col("n") > 1).alias("duplicate_event_ids"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("extra_copies"),
-        F.coalesce(F.sum("before"), F.lit(0)).cast("bigint").alias("events_before_signup"),
-        F.coalesce(F.sum("misplaced"), F.lit(0)).cast("bigint").alias("misplaced_fields"),
-        F.coalesce(F.sum("unknown"), F.lit(0)).cast("bigint").alias("unknown_event_types"),
-        F.count("session_id").alias("distinct_session_ids"),
-        F.coalesce(F.sum("placeholder"), F.lit(0)).cast("bigint").alias("placeholder_sessions"),
+    flags = [
+        (F.col("dias_desde_signup") < 0, "before"),
+        (misplaced, "misplaced"),
+        (~F.col("event_type").isin(*KNOWN_EVENT_TYPES), "unknown"),
+        (F.col("session_id") == PLACEHOLDER_SESSION, "placeholder"),
+    ]
+    by_id = F.struct(F.lit("event_id").alias("kind"), F.col("event_id").alias("key"),
+                     *[F.coalesce(c, F.lit(False)).cast("int").alias(n) for c, n in flags])
+    by_session = F.struct(F.lit("session_id").alias("kind"), F.col("session_id").alias("key"),
+                          *[F.lit(0).alias(n) for _, n in flags])
+    facts = enriched.select(F.explode(F.array(by_id, by_session)).alias("f")).select("f.*")
+    per_key = facts.groupBy("kind", "key").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for _, n in flags])
+    is_id = F.col("kind") == "event_id"
+
+    def id_sum(c: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(is_id, c)), F.lit(0)).cast("bigint")
+
+    return per_key.agg(
+        F.count_if(is_id & (F.col("n") > 1)).alias("duplicate_event_ids"),
+        id_sum(F.col("n") - 1).alias("extra_copies"),
+        id_sum(F.col("before")).alias("events_before_signup"),
+        id_sum(F.col("misplaced")).alias("misplaced_fields"),
+        id_sum(F.col("unknown")).alias("unknown_event_types"),
+        F.count_if(~is_id & F.col("key").isNotNull()).alias("distinct_session_ids"),
+        id_sum(F.col("placeholder")).alias("placeholder_sessions"),
     )
 
 
@@ -122,58 +132,57 @@ def partition_balance(enriched: DataFrame, key: str = "product_id", n: int = 200
         "partition", "rows", F.when(F.col("_m") != 0, F.col("rows") / F.col("_m")).alias("ratio_to_median"))
 
 
+def key_value_counts(df: DataFrame, keys=("product_id", "user_id")) -> DataFrame:
+    """(key_name, key_value, rows) for several integer keys in one scan.
+
+    Each row yields one (key_name, key_value) pair per key; the counts are
+    combined map-side, so a hot key value costs one row per task.
+    """
+    pairs = [F.struct(F.lit(k).alias("key_name"), F.col(k).cast("bigint").alias("key_value")) for k in keys]
+    return (df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+            .groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def key_concentration(enriched: DataFrame, keys=("product_id", "user_id"),
                       fractions=(0.01, 0.1)) -> DataFrame:
     """Share of rows held by the top ``ceil(fraction x keys)`` most frequent keys.
 
-    Key counts are reduced to a histogram (frequency -> number of keys),
-    whose size is bounded by the number of distinct frequencies; the
-    cumulative sums over it run in one small window.
+    Key counts are reduced to a histogram (frequency -> number of keys) per
+    key name, whose size is bounded by the number of distinct frequencies;
+    the cumulative sums over it run in small windows. All keys share one
+    scan of the input.
     """
-    frames = []
-    for key in keys:
-        freq = enriched.groupBy(key).agg(F.count(F.lit(1)).alias("f"))
-        hist = freq.groupBy("f").agg(F.count(F.lit(1)).alias("k"))
-        w = Window.orderBy(F.desc("f")).rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.select(
-            "f", "k",
-            F.coalesce(F.sum("k").over(w), F.lit(0)).alias("keys_before"),
-            F.coalesce(F.sum(F.col("f") * F.col("k")).over(w), F.lit(0)).alias("rows_before"),
-            F.sum("k").over(Window.partitionBy()).alias("n_keys"),
-            F.sum(F.col("f") * F.col("k")).over(Window.partitionBy()).alias("n_rows"),
-        )
-        for frac in fractions:
-            top = F.ceil(F.lit(frac) * F.col("n_keys")).cast("bigint")
-            # The bucket in which the top-``top`` boundary falls.
-            taken = F.least(F.col("k"), F.greatest(top - F.col("keys_before"), F.lit(0)))
-            frames.append(hist.select(
-                F.lit(key).alias("key_name"), F.lit(float(frac)).alias("fraction"),
-                top.alias("top_keys"), (taken * F.col("f")).alias("_rows"), "n_rows",
-            ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.groupBy("key_name", "fraction").agg(
-        F.max("top_keys").alias("top_keys"),
-        (F.sum("_rows") / F.max("n_rows")).alias("share"),
+    hist = (key_value_counts(enriched, keys)
+            .groupBy("key_name", F.col("rows").alias("f")).agg(F.count(F.lit(1)).alias("k")))
+    per_key = Window.partitionBy("key_name")
+    higher = per_key.orderBy(F.desc("f")).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.select(
+        "key_name", "f", "k",
+        F.coalesce(F.sum("k").over(higher), F.lit(0)).alias("keys_before"),
+        F.sum("k").over(per_key).alias("n_keys"),
+        F.sum(F.col("f") * F.col("k")).over(per_key).alias("n_rows"),
+    ).withColumn("fraction", F.explode(F.array(*[F.lit(float(x)) for x in fractions])))
+    top = F.ceil(F.col("fraction") * F.col("n_keys")).cast("bigint")
+    # The part of each frequency bucket that falls inside the top ``top`` keys.
+    taken = F.least(F.col("k"), F.greatest(top - F.col("keys_before"), F.lit(0)))
+    return hist.groupBy("key_name", "fraction").agg(
+        F.max(top).alias("top_keys"),
+        (F.sum(taken * F.col("f")) / F.max("n_rows")).alias("share"),
     )
 
 
 def hot_keys(df: DataFrame, keys=("product_id", "user_id"), k: int = 10) -> DataFrame:
     """The ``k`` most frequent values of each key, ties by smaller value.
 
-    ``orderBy().limit()`` becomes a per-task top-k before one small merge.
+    All keys are counted in one scan. ``row_number() <= k`` per key name is
+    cut to ``k`` rows per task before the shuffle (window group limit), and
+    each key's row total is the sum of its value counts.
     """
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
-    out = None
-    for key in keys:
-        top = (df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-               .orderBy(F.desc("rows"), F.asc("key_value")).limit(k))
-        w = Window.orderBy(F.desc("rows"), F.asc("key_value"))
-        ranked = top.select(F.lit(key).alias("key_name"), F.row_number().over(w).cast("int").alias("rank"),
-                            "key_value", "rows")
-        out = ranked if out is None else out.unionByName(ranked)
-    return attach_scalar(out, total).select(
+    counts = key_value_counts(df, keys)
+    totals = counts.groupBy("key_name").agg(F.sum("rows").alias("_all"))
+    w = Window.partitionBy("key_name").orderBy(F.desc("rows"), F.asc("key_value"))
+    top = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return join_null_safe(top, totals, ["key_name"]).select(
         "key_name", "rank", "key_value", "rows", (F.col("rows") / F.col("_all")).alias("share"))
 
 
