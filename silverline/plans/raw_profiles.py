@@ -156,19 +156,17 @@ def orphan_keys(lines: DataFrame, products: DataFrame, users: DataFrame) -> Data
     """Key values of JSON objects missing from their dimension, with line counts.
 
     Lines are first reduced to one row per key value (combined map-side),
-    so the anti-join only sees distinct keys. A missing, null or
-    non-integer key is counted under key_value null.
+    so the anti-join only sees distinct keys; both dimensions' keys form
+    one (key_name, key_value) side, so the lines are scanned once. A
+    missing, null or non-integer key is counted under key_value null.
     """
     counted = (_key_values(lines, ("product_id", "user_id"))
                .groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("lines")))
-    dims = [("product_id", products.select(F.col("product_id").alias("key_value"))),
-            ("user_id", users.select(F.col("user_id").alias("key_value")))]
-    out = None
-    for name, dim in dims:
-        side = F.broadcast(dim) if has_at_most(dim, MAX_BROADCAST_ROWS) else dim
-        part = counted.where(F.col("key_name") == name).join(side, "key_value", "left_anti")
-        out = part if out is None else out.unionByName(part)
-    return out.select("key_name", "key_value", "lines")
+    known = (products.select(F.lit("product_id").alias("key_name"), F.col("product_id").alias("key_value"))
+             .unionByName(users.select(F.lit("user_id").alias("key_name"),
+                                       F.col("user_id").alias("key_value"))))
+    side = F.broadcast(known) if has_at_most(known, MAX_BROADCAST_ROWS) else known
+    return counted.join(side, ["key_name", "key_value"], "left_anti").select("key_name", "key_value", "lines")
 
 
 def duplicate_event_report(lines: DataFrame) -> DataFrame:

@@ -44,10 +44,11 @@ def heavy_hitters(enriched: DataFrame, key: str = "product_id", threshold: float
     Per-key counts are combined map-side, so each task ships one row per
     key it saw and no row-level data; the counts are exact, which keeps
     every key above 1% of rows and none below 0.5% with the default
-    threshold between the two.
+    threshold between the two. The row total is the sum of the counts, so
+    the input is scanned once.
     """
     counts = enriched.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = enriched.agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("approx_rows").alias("_n"))
     return (attach_scalar(counts, total)
             .where(F.col("approx_rows") >= F.lit(threshold) * F.col("_n"))
             .select(key, "approx_rows"))
