@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from silverline.functions.json_fields import PLACEHOLDER_SESSION
 from silverline.functions import json_fields as J
-from silverline.operators.parse import json_objects, non_blank
+from silverline.operators.parse import non_blank, with_json
 from silverline.operators.quantiles import join_null_safe, quantiles_from_counts, value_counts_by
 from silverline.plans.common import CART, PURCHASE, VIEW, attach_scalar, median, share_of_all
 
@@ -195,22 +195,21 @@ def rejection_summary(tagged: DataFrame) -> DataFrame:
 def reconcile_counts(lines: DataFrame, tagged: DataFrame) -> DataFrame:
     """Shows nothing was dropped or invented between raw lines and outputs.
 
-    Input ids are read from the raw lines independently of the build; both
-    sides meet in one aggregation keyed by event_id.
+    Input ids are read from the raw lines independently of the build (one
+    scan gives both the line count and the ids of JSON objects); both sides
+    meet in one aggregation keyed by event_id.
     """
     obj = F.col("_obj")
-    inputs = json_objects(lines).select(
+    inputs = with_json(non_blank(lines)).select(
         J.string_or_null(obj, "$.event_id").alias("event_id"),
-        F.lit(1).alias("i"), F.lit(0).alias("e"), F.lit(0).alias("r"))
-    n_input = non_blank(lines).select(F.lit(None).cast("string").alias("event_id"),
-                                      F.lit(0).alias("i"), F.lit(0).alias("e"), F.lit(0).alias("r"),
-                                      F.lit(1).alias("line"))
+        obj.isNotNull().cast("int").alias("i"), F.lit(0).alias("e"), F.lit(0).alias("r"),
+        F.lit(1).alias("line"))
     outputs = tagged.select(
         "event_id", F.lit(0).alias("i"),
         F.col("rejection_reason").isNull().cast("int").alias("e"),
-        F.col("rejection_reason").isNotNull().cast("int").alias("r"))
-    allrows = inputs.withColumn("line", F.lit(0)).unionByName(outputs.withColumn("line", F.lit(0))) \
-        .unionByName(n_input)
+        F.col("rejection_reason").isNotNull().cast("int").alias("r"),
+        F.lit(0).alias("line"))
+    allrows = inputs.unionByName(outputs)
     per_id = allrows.groupBy("event_id").agg(
         F.sum("i").alias("i"), F.sum("e").alias("e"), F.sum("r").alias("r"), F.sum("line").alias("line"))
     known = F.col("event_id").isNotNull()
