@@ -56,6 +56,16 @@ def over_events(sql: str) -> str:
     return f"WITH events AS ({EVENTS_SQL})\nSELECT * FROM (\n{sql}\n)"
 
 
+def over_enriched(sql: str) -> str:
+    """A statement over ``enriched`` (accepted rows, copies included) made whole."""
+    return f"WITH enriched AS ({ENRICHED_SQL})\nSELECT * FROM (\n{sql}\n)"
+
+
+def over_tagged(sql: str) -> str:
+    """A statement over ``tagged`` (every non-blank line, reason null if accepted) made whole."""
+    return f"WITH tagged AS ({TAGGED_LINES_SQL})\nSELECT * FROM (\n{sql}\n)"
+
+
 def rejection_reason() -> F.Column:
     """Comma-joined reasons of a tagged row; null when the row is accepted."""
     joined = F.concat_ws(

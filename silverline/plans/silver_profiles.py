@@ -223,3 +223,93 @@ def reconcile_counts(lines: DataFrame, tagged: DataFrame) -> DataFrame:
                    F.lit(0)).cast("bigint").alias("invented_ids"),
         F.count_if(known & (F.col("e") > 0) & (F.col("r") > 0)).alias("ids_on_both_sides"),
     )
+
+
+# The same reports stated as DuckDB SQL over the relation ``enriched``
+# (silver_enriched rows, copies included; see ``silver.over_enriched``) or
+# ``tagged`` (every non-blank line with its reason; ``silver.over_tagged``).
+# Tests hold the Spark plans above to them.
+
+def _names(cols: list[str]) -> str:
+    return ", ".join(f"'{c}'" for c in cols)
+
+
+def _as_text(cols: list[str]) -> str:
+    return ", ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+
+
+VALUE_COUNTS_SQL = f"""
+SELECT column_name, value, count(*) AS rows, count(*) / (SELECT count(*) FROM enriched) AS share
+FROM (SELECT unnest([{_names(VALUE_COUNT_COLUMNS)}]) AS column_name,
+             unnest([{_as_text(VALUE_COUNT_COLUMNS)}]) AS value
+      FROM enriched)
+GROUP BY column_name, value
+"""
+
+PARTITION_KEY_PROFILE_SQL = f"""
+SELECT column_name, count(*) AS distinct_values, min(n) AS min_rows,
+       CAST(quantile_cont(n, 0.5) AS DOUBLE) AS median_rows, max(n) AS max_rows
+FROM (SELECT column_name, value, count(*) AS n
+      FROM (SELECT unnest([{_names(PARTITION_CANDIDATES)}]) AS column_name,
+                   unnest([{_as_text(PARTITION_CANDIDATES)}]) AS value
+            FROM enriched)
+      GROUP BY column_name, value)
+GROUP BY column_name
+"""
+
+NUMERIC_PROFILE_SQL = f"""
+SELECT column_name, event_type, count(value) AS non_null, count(*) - count(value) AS nulls,
+       min(value) AS min, avg(value) AS mean, quantile_cont(value, 0.25) AS p25,
+       quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM (SELECT event_type, unnest([{_names(NUMERIC_COLUMNS)}]) AS column_name,
+             unnest([{", ".join(f"CAST({c} AS DOUBLE)" for c in NUMERIC_COLUMNS)}]) AS value
+      FROM enriched)
+GROUP BY column_name, event_type
+"""
+
+ANOMALY_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM (SELECT event_id FROM enriched GROUP BY event_id HAVING count(*) > 1))
+           AS duplicate_event_ids,
+       count(*) - count(DISTINCT event_id) AS extra_copies,
+       count(*) FILTER (WHERE dias_desde_signup < 0) AS events_before_signup,
+       count(*) FILTER (WHERE (event_type = 'view' AND quantity IS NOT NULL)
+                           OR (event_type <> 'purchase' AND price_paid IS NOT NULL)) AS misplaced_fields,
+       count(*) FILTER (WHERE event_type NOT IN ({_names(KNOWN_EVENT_TYPES)})) AS unknown_event_types,
+       count(DISTINCT session_id) AS distinct_session_ids,
+       count(*) FILTER (WHERE session_id = '{PLACEHOLDER_SESSION}') AS placeholder_sessions
+FROM enriched
+"""
+
+_KEY_COUNTS_SQL = """
+SELECT 'product_id' AS key_name, product_id AS key_value, count(*) AS rows FROM enriched GROUP BY product_id
+UNION ALL
+SELECT 'user_id', user_id, count(*) FROM enriched GROUP BY user_id
+"""
+
+HOT_KEYS_SQL = f"""
+SELECT key_name, CAST(rank AS INTEGER) AS rank, key_value, rows, rows / total AS share
+FROM (SELECT key_name, key_value, rows,
+             row_number() OVER (PARTITION BY key_name ORDER BY rows DESC, key_value ASC NULLS FIRST) AS rank,
+             sum(rows) OVER (PARTITION BY key_name) AS total
+      FROM ({_KEY_COUNTS_SQL}))
+WHERE rank <= 10
+"""
+
+KEY_CONCENTRATION_SQL = f"""
+WITH ranked AS (SELECT key_name, rows,
+                       row_number() OVER (PARTITION BY key_name ORDER BY rows DESC) AS pos,
+                       count(*) OVER (PARTITION BY key_name) AS n_keys,
+                       sum(rows) OVER (PARTITION BY key_name) AS n_rows
+                FROM ({_KEY_COUNTS_SQL})),
+     fractions AS (SELECT unnest([0.01, 0.1]) AS fraction)
+SELECT key_name, CAST(fraction AS DOUBLE) AS fraction,
+       CAST(ceil(fraction * max(n_keys)) AS BIGINT) AS top_keys,
+       sum(rows) FILTER (WHERE pos <= ceil(fraction * n_keys)) / max(n_rows) AS share
+FROM ranked, fractions
+GROUP BY key_name, fraction
+"""
+
+REJECTION_SUMMARY_SQL = """
+SELECT rejection_reason, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share_of_input
+FROM tagged GROUP BY rejection_reason
+"""

@@ -17,8 +17,8 @@ import pytest
 from pyspark.sql import types as T
 
 from silverline import jobs
-from silverline.operators.silver import ENRICHED_SQL, REJECTED_SQL, over_events
-from silverline.plans import catalog, consumers, raw_profiles
+from silverline.operators.silver import ENRICHED_SQL, REJECTED_SQL, over_enriched, over_events, over_tagged
+from silverline.plans import catalog, consumers, raw_profiles, silver_profiles
 from silverline.plans.raw_profiles import over_objects
 
 from tests.conftest import data_dir
@@ -61,6 +61,14 @@ CASES = {
     "duplicate_event_report": (jobs.duplicate_event_report,
                                over_objects(raw_profiles.DUPLICATE_EVENT_REPORT_SQL)),
     "late_arrival_report": (jobs.late_arrival_report, over_objects(raw_profiles.LATE_ARRIVAL_REPORT_SQL)),
+    "value_counts": (jobs.value_counts, over_enriched(silver_profiles.VALUE_COUNTS_SQL)),
+    "partition_key_profile": (jobs.partition_key_profile,
+                              over_enriched(silver_profiles.PARTITION_KEY_PROFILE_SQL)),
+    "numeric_profile": (jobs.numeric_profile, over_enriched(silver_profiles.NUMERIC_PROFILE_SQL)),
+    "anomaly_report": (jobs.anomaly_report, over_enriched(silver_profiles.ANOMALY_REPORT_SQL)),
+    "hot_keys": (jobs.hot_keys, over_enriched(silver_profiles.HOT_KEYS_SQL)),
+    "key_concentration": (jobs.key_concentration, over_enriched(silver_profiles.KEY_CONCENTRATION_SQL)),
+    "rejection_summary": (jobs.rejection_summary, over_tagged(silver_profiles.REJECTION_SUMMARY_SQL)),
 }
 
 FOLDERS = ["odd", "sf0.001"]
