@@ -31,13 +31,18 @@ def session_windows(accepted: DataFrame, delay: str = SESSION_DELAY) -> DataFram
     """Half-hour windows per user over an accepted-event stream.
 
     Event time is event_timestamp read as UTC. A copy of an event in the
-    same window adds nothing. Rows whose window ends at or before the
-    watermark (greatest event time of earlier batches minus ``delay``) are
-    dropped as late; state older than that is evicted.
+    same window adds nothing. State whose window ends at or before the
+    watermark (greatest event time of earlier batches minus ``delay``) is
+    evicted. Spark filters incoming rows with the previous batch's
+    watermark, so a row between the two reaches its window once more just
+    before eviction; ``max_event_micros`` lets :func:`read_sessions` discard
+    such updates.
     """
     ev = (accepted.withColumn("event_time", utc_instant("event_timestamp"))
           .withWatermark("event_time", delay)
-          .withColumn("window", F.window("event_time", "30 minutes")))
+          .withColumn("window", F.window("event_time", "30 minutes"))
+          # As plain microseconds: a second event-time column is not allowed.
+          .withColumn("_event_micros", F.unix_micros("event_time")))
     unique = ev.dropDuplicates(["user_id", "window", "event_id"])
     return unique.groupBy("user_id", "window").agg(
         F.count(F.lit(1)).alias("events"),
@@ -45,6 +50,7 @@ def session_windows(accepted: DataFrame, delay: str = SESSION_DELAY) -> DataFram
         count_type(CART).alias("carts"),
         count_type(PURCHASE).alias("purchases"),
         money_sum("price_paid").alias("amount_paid"),
+        F.max("_event_micros").alias("max_event_micros"),
     )
 
 
@@ -64,18 +70,32 @@ def start_session_stream(accepted: DataFrame, updates_dir: str, checkpoint_dir:
     """
     out = session_windows(accepted, delay).select(
         "user_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "events", "views", "carts", "purchases", "amount_paid")
+        "events", "views", "carts", "purchases", "amount_paid", "max_event_micros")
     writer = (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_upsert_batch(updates_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_sessions(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """Current session windows from the change log: latest batch per window."""
+def read_sessions(spark: SparkSession, updates_dir: str, delay: str = SESSION_DELAY) -> DataFrame:
+    """Current session windows from the change log: latest valid batch per window.
+
+    An update is valid when its window ends after the watermark of its
+    batch, W - ``delay``, W being the greatest event time written by
+    earlier batches; a later update of a window that was already late is
+    the transient one Spark makes before evicting it, and is dropped. The
+    watermarks come from one row per batch.
+    """
     log = spark.read.parquet(updates_dir)
+    per_batch = log.groupBy("batch_id").agg(F.max("max_event_micros").alias("_batch_max"))
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(
+        "batch_id",
+        (F.timestamp_micros(F.max("_batch_max").over(earlier)) - F.expr(f"INTERVAL {delay}")).alias("_watermark"))
+    valid = log.join(marks, "batch_id").where(
+        F.col("_watermark").isNull() | (F.col("window_end") > F.col("_watermark")))
     w = Window.partitionBy("user_id", "window_start").orderBy(F.desc("batch_id"))
-    latest = log.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
+    latest = valid.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
     return latest.select(
         "user_id",
         utc_wall_clock("window_start").alias("window_start"),
