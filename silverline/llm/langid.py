@@ -14,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.llm.tables import stored
+from silverline.llm.words import WordNumbers
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -31,9 +32,9 @@ START = "▁"
 # Longer runs of letters are scored in slices of this length.
 LONGEST_WORD = 32
 # Distinct words kept by one Python worker before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 # Words put through the lattice at once.
-LATTICE_WORDS = 50_000
+LATTICE_WORDS = 10_000
 # Share of a language's probability spread evenly over the whole vocabulary.
 SMOOTHING = 0.01
 # Probability of a letter that the vocabulary does not hold.
@@ -224,28 +225,24 @@ class _Scorer:
         self.forget()
 
     def forget(self) -> None:
-        self.row: dict[str, int] = {}
+        self.numbers = WordNumbers()
         self.scores = np.zeros((0, self.model.chances.shape[1]))
 
-    def learn(self, words: list[str]) -> None:
-        """Score words not seen before."""
-        new = [w for w in dict.fromkeys(words) if w not in self.row]
-        tables = [self.scores]
-        for at in range(0, len(new), LATTICE_WORDS):
-            some = new[at : at + LATTICE_WORDS]
-            cut = [list(_slices(w)) for w in some]
+    def learn(self) -> None:
+        """Score the words numbered since the last call."""
+        for words in batched(self.numbers.take_new(), LATTICE_WORDS):
+            cut = [list(_slices(w)) for w in words]
             scores = self.lattice.word_scores([s for parts in cut for s in parts], self.model.chances)
             starts = np.cumsum([0, *map(len, cut[:-1])])
-            tables.append(np.add.reduceat(scores, starts, axis=0))
-        self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
-        self.scores = np.concatenate(tables)
+            self.scores = np.concatenate([self.scores, np.add.reduceat(scores, starts, axis=0)])
 
     def totals(self, texts: list[list[str]]) -> np.ndarray:
-        if len(self.row) > CACHED_WORDS:
+        """Log probability of each text (rows) in each language (columns)."""
+        if len(self.numbers) > CACHED_WORDS:
             self.forget()
-        self.learn([w for words in texts for w in words])
-        row = self.row.__getitem__
-        return np.array([self.scores[list(map(row, words))].sum(axis=0) for words in texts])
+        rows = [np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)) for words in texts]
+        self.learn()
+        return np.array([self.scores[row].sum(axis=0) for row in rows])
 
 
 def predict_language(
@@ -272,7 +269,7 @@ def predict_language(
         for batch in batches:
             found: list[tuple[str, float]] = []
             texts = iter(batch[text_name])
-            while some := [words_of(t) for t in islice(texts, 500)]:
+            while some := [words_of(t) for t in islice(texts, 100)]:
                 logs = scorer.totals(some)
                 odds = np.exp(logs - logs.max(axis=1, keepdims=True))
                 best, share = odds.argmax(axis=1), 1 / odds.sum(axis=1)

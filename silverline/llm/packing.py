@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched, chain, islice
 
 import numpy as np
 import pandas as pd
@@ -18,54 +18,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from silverline.llm.words import WordNumbers
+
 SEQUENCE_TOKENS = 2048
 # Examples side by side in one sequence; attention masks are built per segment.
 SEQUENCE_SEGMENTS = 64
 # Examples packed together by one task.
 BLOCK_ROWS = 4096
 # Distinct words whose ids one Python worker keeps before it starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
+# Words encoded at once; the tokenizer's own results are large.
+ENCODED_WORDS = 8192
 
 
 class WordTokenizer:
     """Token ids of whole texts from a tokenizer whose tokens never cross white space.
 
-    Each distinct word is encoded once and then looked up. Only the four ASCII
-    characters below part words here; the tokenizer deals with all others.
+    Each distinct word is encoded once and then looked up. Only spaces, tabs and
+    line breaks part words here; the tokenizer deals with all other characters.
     """
 
-    PARTING = str.maketrans("\t\n\r", "   ")
-
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
     def forget(self) -> None:
-        self.row: dict[str, int] = {}
+        self.numbers = WordNumbers()
         self.ids = np.empty(0, np.uint32)
-        self.starts = np.empty(0, np.int64)
-        self.sizes = np.empty(0, np.int64)
-
-    def learn(self, words: Iterator[str]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in self.row]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)] if new else []
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.array([i for word in ids for i in word], np.uint32)])
+        self.ends = np.zeros(1, np.int64)
+
+    def learn(self) -> None:
+        """Encode the words numbered since the last call."""
+        for words in batched(self.numbers.take_new(), ENCODED_WORDS):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null one."""
-        if len(self.row) > CACHED_WORDS:
+        if len(self.numbers) > CACHED_WORDS:
             self.forget()
-        split = [(t or "").translate(self.PARTING).split(" ") for t in texts]
-        self.learn(w for words in split for w in words)
-        for words in split:
-            rows = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
-            sizes = self.sizes[rows]
-            ends = np.cumsum(sizes)
-            yield self.ids[np.arange(ends[-1]) + np.repeat(self.starts[rows] - ends + sizes, sizes)]
+        number = self.numbers.__getitem__
+        split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        rows = [np.fromiter(map(number, words), np.int64, len(words)) for words in split]
+        self.learn()
+        for row in rows:
+            starts, ends = self.ends[row], self.ends[row + 1]
+            places = np.cumsum(ends - starts)
+            yield self.ids[np.arange(places[-1]) + np.repeat(ends - places, ends - starts)]
 
 
 def token_pieces(
@@ -91,7 +91,7 @@ def token_pieces(
         tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
             found, pairs = [], iter(zip(batch["doc_id"], batch["text"]))
-            while some := list(islice(pairs, 200)):
+            while some := list(islice(pairs, 50)):
                 for (doc_id, _), ids in zip(some, tokenizer.encode([t for _, t in some])):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for at in range(0, len(ids), piece_tokens):
