@@ -18,11 +18,14 @@ INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 BLANK_LINE = r"(?U)^\s*$"
 
 # Zoneless ISO timestamp with an optional fraction of a second.
-TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
+TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 # Text forms accepted for numbers that arrive quoted.
-DIGITS = r"^[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+
+# Follows a line in the array it is parsed in; see ``parse_object``.
+LINE_END = "end of line 5f0c93"
 
 # Placeholder session id some clients send instead of a real one.
 PLACEHOLDER_SESSION = "sess_0000000000000000"
@@ -34,8 +37,16 @@ def is_blank(value: Column) -> Column:
 
 
 def parse_object(value: Column) -> Column:
-    """The line as a VARIANT when it is one JSON object, else null."""
-    return F.when(value.rlike(r"^\s*\{"), F.try_parse_json(value))
+    """The line as a VARIANT when it is one JSON object and nothing else, else null.
+
+    The parser stops after the first complete value, so the line is parsed as
+    the first item of an array: text after the object breaks the array or puts
+    something before its closing marker. An object that repeats a key counts as
+    broken, because which of the values was meant cannot be told.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{LINE_END}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == LINE_END
+    return F.when(value.rlike(r"^\s*\{") & whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(obj: Column, path: str) -> Column:

@@ -17,17 +17,17 @@ from silverline.operators.parse import json_objects
 from silverline.operators.silver import SilverBuild, build_silver
 from silverline.operators.skew import hot_key_values, salted_left_join
 from silverline.functions import json_fields as J
-from silverline.plans import catalog, consumers, raw_profiles, silver_profiles, sketches
+from silverline.plans import catalog, consumers, marketing, raw_profiles, redelivery, silver_profiles, sketches
 from silverline.plans.churn_model import fit_churn_model, score_churn
 from silverline.plans.loads import (
-    compact_lines, export_event_json as export_json, read_text_days, rewrite_catalog as rewrite,
+    compact_lines, compact_lines_with_origin, export_event_json as export_json, read_text_days, rewrite_catalog as rewrite,
     run_silver,
 )
 from silverline.runtime import work_dir
 from silverline.sources.landing import (
     read_event_lines_table, read_products, read_users, table_path,
 )
-from silverline.sources.silver_tables import read_enriched, read_rejected
+from silverline.sources.silver_tables import read_enriched, read_rejected, write_enriched, write_rejected
 
 from pyspark.sql import functions as F
 
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 CHURN_CUTOFF = "2026-04-23"
 CHURN_TRAIN_CUTOFF = "2026-04-16"
 CHURN_HORIZON_DAYS = 7
+REDELIVERED_START, REDELIVERED_END = "2026-04-10", "2026-04-12"
 RANGE_START, RANGE_END = "2026-04-08", "2026-04-14"
 HOT_KEYS = 10
 SALTS = 16
@@ -88,6 +89,17 @@ def silver_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_rejected(spark, rejected_path)
 
 
+def publish_consumer_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes accepted events without re-sent copies as the table consumers start from.
+
+    The table has the enriched table's columns and layout and replaces the
+    one before it; every function of ``plans.consumers`` accepts it.
+    """
+    path = os.path.join(work_dir(spark, "consumer-events"), "events")
+    write_enriched(events_of(spark, base_dir), path)
+    return read_enriched(spark, path)
+
+
 def read_enriched_range(spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Consumer read of a date range of the written enriched table."""
     enriched_path, _ = _built_tables(spark, base_dir)
@@ -98,8 +110,47 @@ def daily_revenue_by_category_country(spark: SparkSession, base_dir: str) -> Dat
     return consumers.daily_revenue(events_of(spark, base_dir))
 
 
+def silver_from_compacted(spark: SparkSession, base_dir: str, files_per_day: int = 4) -> DataFrame:
+    """Builds both tables from compacted files; returns each line's outcome.
+
+    The lines are first rewritten into at most ``files_per_day`` files per
+    folder day that keep every line's origin, and only those are read.
+    """
+    out = work_dir(spark, "from-compacted")
+    compact_lines_with_origin(lines_of(spark, base_dir), os.path.join(out, "lines"), files_per_day)
+    lines = read_event_lines_table(spark, os.path.join(out, "lines"))
+    build = build_silver(lines, products_of(spark, base_dir), users_of(spark, base_dir))
+    write_enriched(build.enriched(), os.path.join(out, "enriched"))
+    write_rejected(build.rejected(), os.path.join(out, "rejected"))
+    outcome = F.coalesce("rejection_reason", F.lit("accepted")).alias("outcome")
+    return build.tagged.select("source_file", "line_no", "dt", "event_id", outcome)
+
+
 # --- consumer tables --------------------------------------------------------
 
+def purchase_attribution(spark, base_dir):
+    """Each purchase with the marketing touch that last brought its buyer."""
+    return marketing.purchase_attribution(events_of(spark, base_dir))
+
+
+def products_bought_together(spark, base_dir):
+    """Pairs of products bought by one user on one day, with their lift."""
+    return marketing.products_bought_together(events_of(spark, base_dir))
+
+
+def session_key_quality(spark, base_dir):
+    """Placeholder and reused session ids per client version."""
+    return marketing.session_key_quality(silver_of(spark, base_dir).events("user_agent"))
+
+
+def redelivery_impact(spark, base_dir, start=REDELIVERED_START, end=REDELIVERED_END):
+    """What loading the corrected re-send of a range of days would change."""
+    before = read_event_lines_table(spark, table_path(base_dir, "event_lines"), start, end)
+    after = read_event_lines_table(spark, table_path(base_dir, "redelivered_lines"))
+    products, users = products_of(spark, base_dir), users_of(spark, base_dir)
+    return redelivery.redelivery_impact(*(build_silver(x, products, users).tagged for x in (before, after)))
+
+
 def session_summary(spark, base_dir):
     return consumers.sessions(events_of(spark, base_dir))
 
@@ -122,7 +173,7 @@ def churn_features(spark, base_dir):
 
 def churn_model_scores(spark, base_dir):
     """Fits on features at the earlier cutoff, scores users at the later one."""
-    events = events_of(spark, base_dir)
+    events = publish_consumer_events(spark, base_dir)
     train = consumers.churn_features(events, CHURN_TRAIN_CUTOFF, CHURN_HORIZON_DAYS)
     model = fit_churn_model(train)
     score_on = consumers.churn_features(
@@ -210,7 +261,10 @@ def rejection_summary(spark, base_dir):
 
 
 def reconcile_counts(spark, base_dir):
-    return silver_profiles.reconcile_counts(lines_of(spark, base_dir), silver_of(spark, base_dir).tagged)
+    """Raw lines against both tables as written and read back."""
+    enriched_path, rejected_path = _built_tables(spark, base_dir)
+    return silver_profiles.reconcile_counts(
+        lines_of(spark, base_dir), read_enriched(spark, enriched_path), read_rejected(spark, rejected_path))
 
 
 def distinct_users_approx(spark, base_dir):
@@ -314,8 +368,8 @@ def compact_event_files(spark, base_dir, files_per_day: int = 4):
     return read_text_days(spark, dst)
 
 
-def export_event_json(spark, base_dir, files_per_day: int = 4):
+def export_event_json(spark, base_dir):
     """Exports accepted events as JSON Lines by day; returns the lines read back."""
     dst = work_dir(spark, "export")
-    export_json(enriched_of(spark, base_dir), dst, files_per_day)
+    export_json(enriched_of(spark, base_dir), dst)
     return read_text_days(spark, dst)

@@ -101,8 +101,8 @@ class SilverBuild:
         """The quarantine table: every non-accepted line with its reasons."""
         return self.tagged.where(F.col("rejection_reason").isNotNull()).select(*REJECTED_COLUMNS)
 
-    def events(self) -> DataFrame:
-        """Accepted events, one per event_id.
+    def events(self, *more: str) -> DataFrame:
+        """Accepted events, one per event_id, with ``more`` columns of ``tagged`` after the contract's.
 
         Copies of an event are normally identical; when they are not, the
         copy from the least (source_file, line_no) line wins. The filter on
@@ -114,7 +114,7 @@ class SilverBuild:
             self.accepted()
             .withColumn("_copy", F.row_number().over(w))
             .where(F.col("_copy") == 1)
-            .select(*ENRICHED_COLUMNS)
+            .select(*ENRICHED_COLUMNS, *more)
         )
 
 

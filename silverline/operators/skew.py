@@ -44,9 +44,10 @@ def salted_left_join(
     """
     hot = list(hot)
     is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    # Null keys match nothing, so they may go to any salt and are spread too.
     salted_facts = facts.withColumn(
         "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts))).otherwise(F.lit(0)).cast("int"),
+        F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*spread_by), F.lit(n_salts))).otherwise(F.lit(0)).cast("int"),
     )
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(n_salts - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dim.withColumn(marker, F.lit(True)).withColumn("_salt", F.explode(salts))

@@ -14,7 +14,7 @@ def dimension_key_check(products: DataFrame, users: DataFrame) -> DataFrame:
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         return per_key.agg(
             F.lit(name).alias("dimension"),
-            F.sum("n").cast("bigint").alias("rows"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(key).alias("distinct_keys"),
             F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
             F.count_if(F.col(key).isNotNull() & (F.col("n") >= 2)).alias("repeated_keys"),

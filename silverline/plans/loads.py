@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators.silver import build_silver
@@ -86,11 +86,11 @@ def reload_days(spark: SparkSession, lines: DataFrame, products: DataFrame, user
     build = build_silver(window, products, users, **build_options)
     enriched = build.enriched().where(F.col("event_date").between(F.lit(first_event_day), F.lit(end)))
     rejected = build.rejected().where(F.col("dt").between(F.lit(start), F.lit(end)))
-    write_enriched(enriched, enriched_path, dynamic=True)
-    write_rejected(rejected, rejected_path, dynamic=True)
-    # At most one row per day of the range comes back to the driver.
-    got_e = {r[0] for r in enriched.select("event_date").distinct().collect()}
-    got_r = {r[0] for r in rejected.select("dt").distinct().collect()}
+    # Each write also notes the days it writes, so that nothing is built again to list them.
+    seen_e, seen_r = Observation(), Observation()
+    write_enriched(enriched.observe(seen_e, F.collect_set("event_date").alias("days")), enriched_path, dynamic=True)
+    write_rejected(rejected.observe(seen_r, F.collect_set("dt").alias("days")), rejected_path, dynamic=True)
+    got_e, got_r = set(seen_e.get["days"]), set(seen_r.get["days"])
     clear_partitions(spark, enriched_path, ENRICHED_SCHEMA, "event_date",
                      [d for d in _days(first_event_day, end) if d not in got_e])
     clear_partitions(spark, rejected_path, REJECTED_SCHEMA, "dt",
@@ -120,12 +120,25 @@ def compact_lines(lines: DataFrame, dst: str, files_per_day: int = DEFAULT_FILES
     bucket = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(files_per_day))
     (lines.select("dt", "value", bucket.alias("_b"))
      .repartition("dt", "_b").drop("_b")
-     .write.mode("overwrite").partitionBy("dt").text(dst))
+     .write.mode("overwrite").partitionBy("dt").option("lineSep", "\n").text(dst))
+
+
+def compact_lines_with_origin(lines: DataFrame, dst: str, files_per_day: int = DEFAULT_FILES_PER_DAY) -> None:
+    """Rewrites landed lines into at most ``files_per_day`` Parquet files per day.
+
+    Unlike text files these keep each line's source file, number and landing
+    time, and any character in it, so the silver build can read them with
+    :func:`silverline.sources.landing.read_event_lines_table`.
+    """
+    bucket = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(files_per_day))
+    (lines.withColumn("_b", bucket).repartition("dt", "_b").drop("_b")
+     .write.mode("overwrite").partitionBy("dt").parquet(dst))
 
 
 def read_text_days(spark: SparkSession, path: str) -> DataFrame:
-    """Text files under ``dt=`` folders as (dt, value) rows."""
-    return spark.read.schema("value string, dt date").format("text").load(path).select("dt", "value")
+    """Text files under ``dt=`` folders as (dt, value) rows; only a line feed ends a line."""
+    return (spark.read.schema("value string, dt date").option("lineSep", "\n").format("text").load(path)
+            .select("dt", "value"))
 
 
 def event_json(enriched: DataFrame) -> F.Column:
@@ -135,10 +148,8 @@ def event_json(enriched: DataFrame) -> F.Column:
     and ``price_paid`` are omitted when null; the timestamp carries a
     fraction only when it is not zero.
     """
-    ts = F.col("event_timestamp")
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    ts_text = F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    # As text a zoneless timestamp never passes through the session's time zone.
+    ts_text = F.translate(F.col("event_timestamp").cast("string"), " ", "T")
     marketing = F.when(
         F.col("utm_source").isNotNull() | F.col("utm_campaign").isNotNull(),
         F.struct("utm_source", "utm_campaign"),
@@ -158,12 +169,14 @@ def event_json(enriched: DataFrame) -> F.Column:
     )
 
 
-def export_event_json(enriched: DataFrame, dst: str, files_per_day: int = DEFAULT_FILES_PER_DAY) -> None:
-    """Writes enriched events back as nested JSON Lines under ``dt=`` folders."""
-    bucket = F.pmod(F.xxhash64("event_id", "event_timestamp"), F.lit(files_per_day))
-    (enriched.select(F.col("event_date").alias("dt"), event_json(enriched).alias("value"), bucket.alias("_b"))
-     .repartition("dt", "_b").drop("_b")
-     .write.mode("overwrite").partitionBy("dt").text(dst))
+def export_event_json(enriched: DataFrame, dst: str) -> None:
+    """Writes enriched events back as nested JSON Lines under ``dt=`` folders.
+
+    The rebalance gives each day as many files of the advisory size as its
+    volume needs.
+    """
+    lines = enriched.select(F.col("event_date").alias("dt"), event_json(enriched).alias("value"))
+    lines.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").option("lineSep", "\n").text(dst)
 
 
 def rewrite_catalog(products: DataFrame, dst: str) -> None:

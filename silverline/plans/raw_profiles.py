@@ -172,23 +172,21 @@ def orphan_keys(lines: DataFrame, products: DataFrame, users: DataFrame) -> Data
 def duplicate_event_report(lines: DataFrame) -> DataFrame:
     """event_ids on two or more JSON-object lines: copies, texts, files, days.
 
-    Only ids seen more than once (a small fraction) reach the distinct
-    counts: the ids are found with a cheap combined count first and the
-    lines semi-joined to them.
+    One scan. Texts are told apart by a hash, so no line text is shuffled, and
+    lines of one event, text and file are counted before the shuffle.
     """
     obj = F.col("_obj")
     ids = json_objects(lines).select(
-        J.string_or_null(obj, "$.event_id").alias("event_id"), "value", "source_file", "dt",
+        J.string_or_null(obj, "$.event_id").alias("event_id"), F.sha2("value", 256).alias("text_hash"), "source_file", "dt",
     ).where(F.col("event_id").isNotNull())
-    repeated = ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    copies = ids.join(repeated.select("event_id"), "event_id", "left_semi")
-    return copies.groupBy("event_id").agg(
+    per_event = ids.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("value").alias("distinct_texts"),
+        F.count_distinct("text_hash").alias("distinct_texts"),
         F.count_distinct("source_file").alias("files"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
     )
+    return per_event.where(F.col("copies") >= 2)
 
 
 def late_arrival_report(lines: DataFrame, late_file_hours: int = 30) -> DataFrame:

@@ -192,31 +192,28 @@ def rejection_summary(tagged: DataFrame) -> DataFrame:
     return share_of_all(counts, "rows", "share_of_input")
 
 
-def reconcile_counts(lines: DataFrame, tagged: DataFrame) -> DataFrame:
-    """Shows nothing was dropped or invented between raw lines and outputs.
+def reconcile_counts(lines: DataFrame, enriched: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Shows nothing was dropped or invented between raw lines and the written tables.
 
-    Input ids are read from the raw lines independently of the build (one
-    scan gives both the line count and the ids of JSON objects); both sides
-    meet in one aggregation keyed by event_id.
+    ``enriched`` and ``rejected`` are the two tables as read back. Input ids
+    come from the raw lines (one scan gives both the line count and the ids
+    of JSON objects); all sides meet in one aggregation keyed by event_id.
     """
     obj = F.col("_obj")
     inputs = with_json(non_blank(lines)).select(
         J.string_or_null(obj, "$.event_id").alias("event_id"),
         obj.isNotNull().cast("int").alias("i"), F.lit(0).alias("e"), F.lit(0).alias("r"),
         F.lit(1).alias("line"))
-    outputs = tagged.select(
-        "event_id", F.lit(0).alias("i"),
-        F.col("rejection_reason").isNull().cast("int").alias("e"),
-        F.col("rejection_reason").isNotNull().cast("int").alias("r"),
-        F.lit(0).alias("line"))
-    allrows = inputs.unionByName(outputs)
+    allrows = inputs
+    for table, e, r in ((enriched, 1, 0), (rejected, 0, 1)):
+        allrows = allrows.unionByName(table.select(
+            "event_id", F.lit(0).alias("i"), F.lit(e).alias("e"), F.lit(r).alias("r"), F.lit(0).alias("line")))
     per_id = allrows.groupBy("event_id").agg(
         F.sum("i").alias("i"), F.sum("e").alias("e"), F.sum("r").alias("r"), F.sum("line").alias("line"))
     known = F.col("event_id").isNotNull()
     return per_id.agg(
-        F.sum("line").cast("bigint").alias("input_lines"),
-        F.sum("e").cast("bigint").alias("enriched_rows"),
-        F.sum("r").cast("bigint").alias("rejected_rows"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+          for c, name in (("line", "input_lines"), ("e", "enriched_rows"), ("r", "rejected_rows"))],
         F.coalesce(F.sum(F.when(known, F.greatest(F.col("i") - F.col("e") - F.col("r"), F.lit(0)))),
                    F.lit(0)).cast("bigint").alias("lost_ids"),
         F.coalesce(F.sum(F.when(known, F.greatest(F.col("e") + F.col("r") - F.col("i"), F.lit(0)))),

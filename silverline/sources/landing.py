@@ -40,12 +40,13 @@ def split_landed_files(files: DataFrame) -> DataFrame:
     ``files`` has ``path``, ``mtime`` and ``content`` (a file's full text).
     ``source_file`` is the path from the ``dt=`` folder on, ``dt`` the folder
     day, ``line_no`` the 1-based line number and ``landed_at`` the file's
-    modification time. A final newline does not start another line. Works
+    modification time. Only a line feed ends a line, and a final one does not
+    start another. Works
     unchanged on a streaming frame: it is a stateless per-row explode.
     """
     rel = F.regexp_extract("path", r"(dt=[^/]+/[^/]+)$", 1)
     day = F.regexp_extract("path", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1)
-    parts = F.split(F.col("content"), r"\r?\n")
+    parts = F.split(F.col("content"), "\n")
     exploded = files.select(
         rel.alias("source_file"),
         day.cast("date").alias("dt"),

@@ -11,9 +11,9 @@ import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-TS = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$")
-DIGITS = re.compile(r"^[0-9]+$")
-DEC = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+TS = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\Z")
+DIGITS = re.compile(r"^[0-9]+\Z")
+DEC = re.compile(r"^-?[0-9]+(\.[0-9]+)?\Z")
 CENT = Decimal("0.01")
 
 

@@ -310,7 +310,7 @@ def test_round_trips(spark, raw):
     got = jobs.compact_event_files(spark, data_dir(BASE), 4)
     assert Counter((r["dt"], r["value"]) for r in got.collect()) == Counter((x["dt"], x["value"]) for x in lines)
 
-    exported = jobs.export_event_json(spark, data_dir(BASE), 4).collect()
+    exported = jobs.export_event_json(spark, data_dir(BASE)).collect()
     assert len(exported) == len(raw["enriched"])
     flat = Counter()
     for r in exported:
