@@ -17,6 +17,7 @@ from silverline.llm.langid import fit_languages, in_held_out_fold, predict_langu
 from silverline.llm.lines import repeated_lines
 from silverline.llm.main_text import extract_main_text
 from silverline.llm.packing import pack_documents
+from silverline.llm.repeats import repeated_passages
 from silverline.llm.sharding import sharded_documents
 from silverline.llm.simhash import fingerprint_hex, near_duplicates
 from silverline.llm.templates import benchmark_leaks
@@ -55,6 +56,11 @@ def repeated_document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_lines(_table(spark, base_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one holds."""
+    return repeated_passages(_table(spark, base_dir, "documents")).drop("spans")
+
+
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from four of five folds of the labels."""
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
