@@ -31,7 +31,7 @@ WORD = re.compile(r"[^\W\d_]+")
 START = "▁"
 # Longer runs of letters are scored in slices of this length.
 LONGEST_WORD = 32
-# Distinct words kept by one Python worker before it starts afresh.
+# Distinct words whose scores one task keeps.
 CACHED_WORDS = 300_000
 # Words put through the lattice at once.
 LATTICE_WORDS = 10_000
@@ -222,9 +222,6 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model, self.lattice = model, Lattice(model.pieces)
-        self.forget()
-
-    def forget(self) -> None:
         self.numbers = WordNumbers()
         self.scores = np.zeros((0, self.model.chances.shape[1]))
 
@@ -239,7 +236,8 @@ class _Scorer:
     def totals(self, texts: list[list[str]]) -> np.ndarray:
         """Log probability of each text (rows) in each language (columns)."""
         if len(self.numbers) > CACHED_WORDS:
-            self.forget()
+            self.numbers.keep_first(CACHED_WORDS)
+            self.scores = self.scores[:CACHED_WORDS]
         rows = [np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)) for words in texts]
         self.learn()
         return np.array([self.scores[row].sum(axis=0) for row in rows])

@@ -8,8 +8,10 @@ sequence still has in each dimension, fit best.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import batched, chain, islice
 
 import numpy as np
@@ -24,15 +26,23 @@ SEQUENCE_TOKENS = 2048
 # Examples side by side in one sequence; attention masks are built per segment.
 SEQUENCE_SEGMENTS = 64
 # Examples packed together by one task.
-BLOCK_ROWS = 4096
-# Distinct words whose ids one Python worker keeps before it starts afresh.
+BLOCK_ROWS = 2048
+# Distinct words whose ids one Python worker keeps.
 CACHED_WORDS = 400_000
-# Words encoded at once; the tokenizer's own results are large.
+# Words encoded at once.
 ENCODED_WORDS = 8192
 
 
+# Letters, then marks, that the tokenizer only lower-cases before it merges them.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?*#$%&|()-]*)")
+# The character that stands for each byte in a byte-level vocabulary: visible
+# ones for themselves, all others for those from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer whose tokens never cross white space.
+    """Token ids of whole texts from a lower-casing byte-level BPE that drops white space.
 
     Each distinct word is encoded once and then looked up. Only spaces, tabs and
     line breaks part words here; the tokenizer deals with all other characters.
@@ -40,24 +50,32 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
+        self.merges = self.tokenizer.model
         self.numbers = WordNumbers()
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def word_ids(self, word: str) -> list[int]:
+        """Ids of one word; plain words go straight to the merges, which is several times faster."""
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        parts = (p.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS) for p in plain.groups() if p)
+        return [token.id for part in parts for token in self.merges.tokenize(part)]
+
     def learn(self) -> None:
         """Encode the words numbered since the last call."""
         for words in batched(self.numbers.take_new(), ENCODED_WORDS):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            ids = list(map(self.word_ids, words))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null one."""
         if len(self.numbers) > CACHED_WORDS:
-            self.forget()
+            self.numbers.keep_first(CACHED_WORDS)
+            self.ends = self.ends[: CACHED_WORDS + 1]
+            self.ids = self.ids[: self.ends[-1]]
         number = self.numbers.__getitem__
         split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         rows = [np.fromiter(map(number, words), np.int64, len(words)) for words in split]
@@ -68,6 +86,12 @@ class WordTokenizer:
             yield self.ids[np.arange(places[-1]) + np.repeat(ends - places, ends - starts)]
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(path)
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -88,7 +112,7 @@ def token_pieces(
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             found, pairs = [], iter(zip(batch["doc_id"], batch["text"]))
             while some := list(islice(pairs, 50)):

@@ -8,7 +8,7 @@ suffixes again, and after 50 rounds the suffixes that still share a block
 share 50 bytes.
 
 Merging all text at once would not fit any machine, so text that may repeat is
-first brought together. The least hash among a window's 20-byte strings is the
+first brought together. The least hash among a window's 26-byte strings is the
 same wherever the window occurs; neighbouring windows with one least hash form
 a stretch. Stretches whose hash occurs in one document only repeat nothing.
 Equal stretches are decided by their equality; all others meet in one task per
@@ -28,14 +28,17 @@ from pyspark.sql import functions as F
 from silverline.llm.tables import stored
 
 LEAST_BYTES = 50
-SEED_BYTES = 20
+SEED_BYTES = 26
 # Windows in one stretch; longer ones (periodic text) are cut.
 STRETCH_WINDOWS = 64
 # Bytes hashed at once, and symbols whose transforms are merged at once.
 BLOCK_BYTES = 1 << 20
 MERGED_SYMBOLS = 1 << 18
+# Stretches handed on at once.
+YIELDED_ROWS = 20_000
 
 
+@np.errstate(over="ignore")
 def _least_hashes(data: np.ndarray) -> np.ndarray:
     """For each window of ``LEAST_BYTES`` bytes the least hash of the seeds inside."""
     base = np.uint64(0x9E3779B97F4A7C15)
@@ -126,10 +129,10 @@ def repeated_windows(strings: list[bytes], docs: np.ndarray) -> list[np.ndarray]
     return np.split(inside[hit], np.searchsorted(owner[hit], np.arange(1, len(strings))))
 
 
-def _ranges(windows: np.ndarray) -> list[list[int]]:
-    """Runs of consecutive windows as ``[first, last]``."""
+def _runs(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last window of each run of consecutive ones."""
     cuts = np.flatnonzero(np.diff(windows) > 1)
-    return np.stack([windows[np.r_[0, cuts + 1]], windows[np.r_[cuts, len(windows) - 1]]], axis=1).tolist() if len(windows) else []
+    return windows[np.r_[0, cuts + 1]], windows[np.r_[cuts, len(windows) - 1]]
 
 
 def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,9 +141,10 @@ def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows[rows["seed"].duplicated(keep=False)]
         if not len(rows):
-            return pd.DataFrame({"seed": [], "digest": [], "ranges": []})
+            return pd.DataFrame({"seed": [], "digest": [], "firsts": [], "lasts": []})
         hits = repeated_windows(rows["stretch"].tolist(), rows["first_doc"].to_numpy())
-        return pd.DataFrame({"seed": rows["seed"], "digest": rows["digest"], "ranges": [_ranges(h) for h in hits]})[[len(h) > 0 for h in hits]]
+        found = [(seed, digest, *_runs(h)) for seed, digest, h in zip(rows["seed"], rows["digest"], hits) if len(h)]
+        return pd.DataFrame(found, columns=["seed", "digest", "firsts", "lasts"])
 
     held, size = [], 0
     for batch in batches:
@@ -196,23 +200,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def cut_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found: list[tuple[int, int, int, bytes]] = []
             for doc, text, seeds in zip(batch["doc_id"], batch["data"], batch["seeds"]):
                 seed, start, windows = stretches(text)
                 keep = np.isin(seed, seeds)
-                seed, start, windows = seed[keep], start[keep], windows[keep]
-                parts = [text[s : s + n + LEAST_BYTES - 1] for s, n in zip(start.tolist(), windows.tolist())]
-                yield pd.DataFrame({"seed": seed, "doc_id": doc, "start": start, "stretch": parts})
+                found += [(k, doc, s, text[s : s + n + LEAST_BYTES - 1]) for k, s, n in zip(*(x[keep].tolist() for x in (seed, start, windows)))]
+                if len(found) > YIELDED_ROWS:
+                    yield pd.DataFrame(found, columns=["seed", "doc_id", "start", "stretch"])
+                    found = []
+            yield pd.DataFrame(found, columns=["seed", "doc_id", "start", "stretch"])
 
     found = originals.join(wanted, "doc_id").mapInPandas(cut_stretches, "seed long, doc_id long, start long, stretch binary")
     found = stored(found.withColumn("digest", F.xxhash64("stretch")), "stretches")
     distinct = found.groupBy("seed", "digest", "stretch").agg(F.min("doc_id").alias("first_doc"))
-    solved = distinct.repartition("seed").sortWithinPartitions("seed").mapInPandas(_solve, "seed long, digest long, ranges array<array<int>>")
+    solved = distinct.repartition("seed").sortWithinPartitions("seed").mapInPandas(_solve, "seed long, digest long, firsts array<int>, lasts array<int>")
+    solved = solved.select("seed", "digest", F.arrays_zip("firsts", "lasts").alias("ranges"))
     firsts = found.groupBy("seed", "digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first(F.octet_length("stretch")).alias("size"))
     known = firsts.join(solved, ["seed", "digest"], "left").where("last_doc > first_doc or ranges is not null")
-    whole = F.array(F.array(F.lit(0), F.col("size") - LEAST_BYTES))
+    whole = F.array(F.struct(F.lit(0).alias("firsts"), (F.col("size") - LEAST_BYTES).alias("lasts")))
     ranges = F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("ranges"))
     spans = found.select("seed", "digest", "doc_id", "start").join(known, ["seed", "digest"]).select("doc_id", "start", F.explode(ranges).alias("r"))
-    span = F.struct((F.col("start") + F.col("r")[0]).alias("start"), (F.col("start") + F.col("r")[1] + LEAST_BYTES).alias("stop"))
+    span = F.struct((F.col("start") + F.col("r.firsts")).alias("start"), (F.col("start") + F.col("r.lasts") + LEAST_BYTES).alias("stop"))
     spans = spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     spans = stored(spans.unionByName(copies.select("doc_id", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))).withColumn("repeats", F.lit(True)), "passage-spans")
 

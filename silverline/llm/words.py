@@ -15,6 +15,11 @@ class WordNumbers(dict):
         self.new.append(word)
         return number
 
+    def keep_first(self, count: int) -> None:
+        """Forget all words but the first ``count``; common words come early."""
+        while len(self) > count:
+            self.popitem()
+
     def take_new(self) -> list[str]:
         """The words numbered since the last call, in order."""
         new, self.new = self.new, []
