@@ -141,10 +141,10 @@ def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows[rows["seed"].duplicated(keep=False)]
         if not len(rows):
-            return pd.DataFrame({"seed": [], "digest": [], "firsts": [], "lasts": []})
+            return pd.DataFrame(columns=["seed", "digest", "firsts", "lasts"], dtype=object)
         hits = repeated_windows(rows["stretch"].tolist(), rows["first_doc"].to_numpy())
         found = [(seed, digest, *_runs(h)) for seed, digest, h in zip(rows["seed"], rows["digest"], hits) if len(h)]
-        return pd.DataFrame(found, columns=["seed", "digest", "firsts", "lasts"])
+        return pd.DataFrame(found, columns=["seed", "digest", "firsts", "lasts"], dtype=object)
 
     held, size = [], 0
     for batch in batches:
