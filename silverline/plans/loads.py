@@ -149,7 +149,8 @@ def event_json(enriched: DataFrame) -> F.Column:
     fraction only when it is not zero.
     """
     # As text a zoneless timestamp never passes through the session's time zone.
-    ts_text = F.translate(F.col("event_timestamp").cast("string"), " ", "T")
+    text = F.translate(F.col("event_timestamp").cast("string"), " ", "T")
+    ts_text = F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
     marketing = F.when(
         F.col("utm_source").isNotNull() | F.col("utm_campaign").isNotNull(),
         F.struct("utm_source", "utm_campaign"),

@@ -305,6 +305,10 @@ def test_skew_join_plan_spreads_hot_keys(spark):
     assert joined.count() == 1000
 
 
+def _cents(amount):
+    return None if amount is None else round(float(amount) * 100)
+
+
 def test_round_trips(spark, raw):
     lines = raw["lines"]
     got = jobs.compact_event_files(spark, data_dir(BASE), 4)
@@ -318,9 +322,9 @@ def test_round_trips(spark, raw):
         assert ("quantity" in o) == (o.get("quantity") is not None)
         assert re.match(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?$", o["event_timestamp"])
         m = o["marketing"] or {}
-        flat[(o["event_id"], r["dt"], o["event_timestamp"][:19], o["user_id"], o["product_id"],
+        flat[(o["event_id"], r["dt"], o["event_timestamp"], o["session_id"], _cents(o.get("price_paid")), o["user_id"], o["product_id"],
               o["context"]["device"], m.get("utm_source"), m.get("utm_campaign"), o.get("quantity"))] += 1
-    want = Counter((e["event_id"], e["event_date"], e["event_timestamp"].isoformat()[:19], e["user_id"],
+    want = Counter((e["event_id"], e["event_date"], e["event_timestamp"].isoformat(), e["session_id"], _cents(e["price_paid"]), e["user_id"],
                     e["product_id"], e["device"], e["utm_source"], e["utm_campaign"], e["quantity"])
                    for e in raw["enriched"])
     assert flat == want
