@@ -21,7 +21,7 @@ from silverline.llm.repeats import repeated_passages
 from silverline.llm.sharding import sharded_documents
 from silverline.llm.simhash import fingerprint_hex, near_duplicates
 from silverline.llm.templates import benchmark_leaks
-from silverline.llm.toxicity import fit_toxicity, score_toxicity
+from silverline.llm.toxicity import fit_toxicity, sampled_labels, score_toxicity
 from silverline.runtime import work_dir
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -64,7 +64,8 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from four of five folds of the labels."""
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
-    learned = docs.join(labels.where(~in_held_out_fold("doc_id")).select("doc_id", "toxic"), "doc_id")
+    sample = sampled_labels(labels.where(~in_held_out_fold("doc_id")).select("doc_id", "toxic"))
+    learned = docs.join(F.broadcast(sample), "doc_id")
     scores = score_toxicity(docs, fit_toxicity(learned))
     return scores.select("doc_id", in_held_out_fold("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

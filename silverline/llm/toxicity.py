@@ -143,6 +143,19 @@ def _fit_weights(table: pd.DataFrame) -> np.ndarray:
     return weights
 
 
+def sampled_labels(labels: DataFrame, rows_per_label: int = 4000, id_col: str = "doc_id", label_col: str = "toxic") -> DataFrame:
+    """About ``rows_per_label`` rows of each label, 0 and 1, chosen by a hash of the id.
+
+    The sample's size does not grow with the table, so it may be broadcast.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1))
+    counts = {r[label_col]: r["count"] for r in known.groupBy(label_col).count().collect()}
+    if not counts:
+        return known
+    share = F.coalesce(*[F.when(F.col(label_col) == t, F.lit(min(1.0, rows_per_label / n))) for t, n in counts.items()])
+    return known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < 1_000_000 * share)
+
+
 def fit_toxicity(
     labelled: DataFrame, rows_per_label: int = 4000, least_texts: int = 8, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> ToxicityGrammar:
