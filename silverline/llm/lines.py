@@ -4,8 +4,9 @@ Lines within a few edits of each other are found by a segment-partition join.
 A line is cut into one segment more than the edits allowed, so at least one
 segment of it occurs unchanged in any line that close, and near its own place.
 Segments are indexed with their number and the line's length; longer and equal
-lines probe that index with the few substrings that can match. Shared keys
-give candidates, which a banded edit distance then verifies.
+lines probe that index with the few substrings that can match. Of the lines
+that share a key, those whose characters differ too much for so few edits are
+never paired; a banded edit distance then verifies the others.
 
 All work is done by DataFrame expressions.
 """
@@ -27,7 +28,9 @@ MOST_BROADCAST_IDS = 5_000_000
 
 def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc_id, line_no, line)`` of every line, numbered from 0."""
-    return docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
+    # The outer form spares a filter that would split every text a second time.
+    lines = F.posexplode_outer(F.split(F.col(text_col), "\n")).alias("line_no", "line")
+    return docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), lines)
 
 
 def _long(lines: DataFrame) -> DataFrame:
@@ -54,6 +57,17 @@ def _signature_keys(line: Column, length: Column, max_edits: int) -> tuple[list[
     return index, probes
 
 
+def _odd_characters(line: Column) -> Column:
+    """64 bits, one for each class of characters, set where the line holds an odd number of them.
+
+    An edit adds, removes or replaces one character, so it flips at most two bits.
+    """
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    bits = F.aggregate(F.split(line, ""), none, lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(c))))
+    # Never null, or Spark would work it out once more to filter out nulls.
+    return F.coalesce(bits, none)
+
+
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Links ``(a, b)`` between the ids of different lines within ``max_edits`` edits.
 
@@ -62,11 +76,12 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """
     length = F.char_length("line")
     index, probes = _signature_keys(F.col("line"), length, max_edits)
-    keys = [F.struct(k.alias("key"), F.lit(role).alias("indexed")) for role, some in ((True, index), (False, probes)) for k in some]
-    signed = lines.select(F.xxhash64("line").alias("id"), F.explode(F.array(*keys)).alias("k")).select("k.key", "k.indexed", "id").repartition("key")
-    # Equal lengths match by the index keys alone or by one side's shifted probe.
-    pairs = signed.where("indexed").select("key", F.col("id").alias("a")).join(signed.select("key", F.col("id").alias("b"), "indexed"), "key")
-    pairs = pairs.where("a < b or (a <> b and not indexed)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    signed = lines.select(F.xxhash64("line").alias("id"), _odd_characters(F.col("line")).alias("odd"), F.array(*index, *probes).alias("keys"))
+    signed = signed.select("id", "odd", F.posexplode_outer("keys").alias("nth", "key")).repartition("key")
+    # A condition on both sides keeps them alike, so Spark signs and shuffles the lines once.
+    pairs = signed.toDF("a", "odd_a", "nth_a", "key").join(signed.toDF("b", "odd_b", "nth_b", "key"), "key")
+    pairs = pairs.where((F.col("a") < F.col("b")) & (F.least("nth_a", "nth_b") < len(index)))
+    pairs = pairs.where(F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * max_edits).select("a", "b")
     pairs = stored(pairs.distinct(), "line-candidates")
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
