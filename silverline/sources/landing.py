@@ -89,6 +89,17 @@ def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: i
     return split_landed_files(_whole_files(reader, path))
 
 
+def stream_event_lines_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed lines stored as a table, as a stream of the table's own files.
+
+    ``path`` is the table's folder, or a pattern where the table is a single file.
+    """
+    reader = spark.readStream.schema(EVENT_LINES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def _day_range(df: DataFrame, col: str, start, end) -> DataFrame:
     if start is not None:
         df = df.where(F.col(col) >= F.lit(start).cast("date"))

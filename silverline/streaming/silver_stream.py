@@ -20,11 +20,15 @@ from silverline.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, REJECTED_COLUM
 from silverline.sources.landing import stream_landed_files
 
 
-def tagged_stream(spark: SparkSession, landing_dir: str, products: DataFrame, users: DataFrame,
+def tagged_stream(spark: SparkSession, landing: str | DataFrame, products: DataFrame, users: DataFrame,
                   max_files_per_trigger: int | None = None) -> SilverBuild:
-    """The tagged silver frame over the landing zone as a stream."""
+    """The tagged silver frame as a stream.
+
+    ``landing`` is the landing zone's folder or a stream of lines
+    (``sources.landing.stream_event_lines_table``), which sets its own pace.
+    """
     b_products, b_users = checked_dimensions(products, users)
-    lines = stream_landed_files(spark, landing_dir, max_files_per_trigger)
+    lines = landing if isinstance(landing, DataFrame) else stream_landed_files(spark, landing, max_files_per_trigger)
     return SilverBuild(tag_lines(lines, products, users, broadcast=b_products, broadcast_users=b_users))
 
 
@@ -35,7 +39,7 @@ def _start(df: DataFrame, path: str, checkpoint: str, part_col: str, available_n
     return writer.start()
 
 
-def stream_silver(spark: SparkSession, landing_dir: str, products: DataFrame, users: DataFrame,
+def stream_silver(spark: SparkSession, landing: str | DataFrame, products: DataFrame, users: DataFrame,
                   enriched_dir: str, rejected_dir: str, checkpoint_dir: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None,
                   ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -44,7 +48,7 @@ def stream_silver(spark: SparkSession, landing_dir: str, products: DataFrame, us
     With ``available_now`` the queries process what has landed and stop.
     Restarting with the same checkpoint folder resumes where they stopped.
     """
-    build = tagged_stream(spark, landing_dir, products, users, max_files_per_trigger)
+    build = tagged_stream(spark, landing, products, users, max_files_per_trigger)
     enriched = build.accepted().select(*ENRICHED_COLUMNS)
     rejected = build.tagged.where(F.col("rejection_reason").isNotNull()).select(*REJECTED_COLUMNS)
     q1 = _start(enriched, enriched_dir, os.path.join(checkpoint_dir, "enriched"), "event_date", available_now)
