@@ -6,6 +6,9 @@ of template words are joined by their hashes, so a question is also found when
 only its numbers or names were changed. The values behind the placeholders
 must then agree: whatever stood in for one value of the item must do so
 throughout.
+
+The first word of a sentence is capitalised whether it is a name or not, so
+each text has two templates: one keeps such a word, one takes it for a name.
 """
 
 from __future__ import annotations
@@ -68,12 +71,14 @@ def _hash(word: str) -> int:
     return code ^ (code >> 29)
 
 
-def template_windows(text: str | None, codes: _Codes, wanted: np.ndarray | None = None) -> list[tuple[int, int, list[str]]]:
-    """``(position, hash, values)`` of each window of template words in a text.
+def template_windows(text: str | None, codes: _Codes, wanted: np.ndarray | None = None) -> list[tuple[int, int, int, int, list[str]]]:
+    """``(form, position, word, hash, values)`` of each window of template words in a text.
 
     A capitalised word inside a sentence is a name, and neighbouring names are
-    one. ``values`` are the texts behind the window's placeholders. With
-    ``wanted``, a bit map of hashes, only windows whose bit is set are built.
+    one. Form 0 keeps a sentence's first word as it is, form 1 treats it like
+    any other. ``position`` counts the words of the window's own form, ``word``
+    those of form 0. ``values`` are the texts behind the window's placeholders.
+    With ``wanted``, a bit map of hashes, only windows whose bit is set are built.
     """
     tokens = TOKEN.findall(text or "")
     if not tokens:
@@ -81,27 +86,29 @@ def template_windows(text: str | None, codes: _Codes, wanted: np.ndarray | None
     code = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
     kind = (code & np.uint64(3)).astype(np.int8)
     code = code & ~np.uint64(3)
-    end = kind == codes.END
-    name = (kind == codes.CAPITAL) & ~np.r_[True, end[:-1]]
-    code[name] = np.uint64(_hash(NAME) & ~3)
-    keep = np.flatnonzero(~end & ~(name & np.r_[False, name[:-1]]))
-    code, slot = code[keep], (name | (kind == codes.MARKED))[keep]
-    count = len(code) - WINDOW_WORDS + 1
-    if count < 1:
-        return []
-    window, literal = np.zeros(count, np.uint64), np.zeros(count, np.int8)
-    for k in range(WINDOW_WORDS):
-        window = (window ^ code[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
-        window ^= window >> np.uint64(32)
-        literal += ~slot[k : k + count]
-    fits = literal >= LITERAL_WORDS
-    if wanted is not None:
-        place = window % np.uint64(MAP_BITS)
-        fits &= (wanted[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    found, ends = [], np.r_[keep[1:], len(tokens)]
-    for at in np.flatnonzero(fits).tolist():
-        values = [" ".join(t for t in tokens[keep[k] : ends[k]] if t not in SENTENCE_END) for k in range(at, at + WINDOW_WORDS) if slot[k]]
-        found.append((at, int(window[at].astype(np.int64)), values))
+    end, capital = kind == codes.END, kind == codes.CAPITAL
+    found, words = [], None
+    for form, name in enumerate((capital & ~np.r_[True, end[:-1]], capital)):
+        kept = ~end & ~(name & np.r_[False, name[:-1]])
+        words = np.cumsum(kept) - 1 if words is None else words
+        keep = np.flatnonzero(kept)
+        count = len(keep) - WINDOW_WORDS + 1
+        if count < 1:
+            continue
+        word, slot = np.where(name, np.uint64(_hash(NAME) & ~3), code)[keep], (name | (kind == codes.MARKED))[keep]
+        window, literal = np.full(count, form, np.uint64), np.zeros(count, np.int8)
+        for k in range(WINDOW_WORDS):
+            window = (window ^ word[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
+            window ^= window >> np.uint64(32)
+            literal += ~slot[k : k + count]
+        fits = literal >= LITERAL_WORDS
+        if wanted is not None:
+            place = window % np.uint64(MAP_BITS)
+            fits &= (wanted[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        ends = np.r_[keep[1:], len(tokens)]
+        for at in np.flatnonzero(fits).tolist():
+            values = [" ".join(t for t in tokens[keep[k] : ends[k]] if t not in SENTENCE_END) for k in range(at, at + WINDOW_WORDS) if slot[k]]
+            found.append((form, at, int(words[keep[at]]), int(window[at].astype(np.int64)), values))
     return found
 
 
@@ -113,9 +120,9 @@ def _windows(rows: DataFrame, id_name: str, wanted: np.ndarray | None = None) ->
         codes = _Codes()
         for batch in batches:
             found = [(key, *w) for key, text in zip(batch[id_name], batch["text"]) for w in template_windows(text, codes, wanted)]
-            yield pd.DataFrame(found, columns=[id_name, "position", "window", "values"])
+            yield pd.DataFrame(found, columns=[id_name, "form", "position", "word", "window", "values"])
 
-    return rows.mapInPandas(run, f"{id_name} {id_type}, position int, window long, values array<string>")
+    return rows.mapInPandas(run, f"{id_name} {id_type}, form int, position int, word int, window long, values array<string>")
 
 
 def _bit_map(windows: DataFrame) -> np.ndarray:
@@ -147,23 +154,25 @@ def benchmark_leaks(
     id stands for one text.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).distinct()
-    known = stored(_windows(items, "item_id").withColumnRenamed("position", "item_position").withColumnRenamed("values", "item_values"), "item-windows")
+    known = stored(_windows(items, "item_id").select("item_id", "form", "window", F.col("values").alias("item_values")), "item-windows")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    hits = stored(_windows(rows, "doc_id", _bit_map(known)), "window-hits")
-    sizes = known.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+    hits = stored(_windows(rows, "doc_id", _bit_map(known)).drop("form"), "window-hits")
+    sizes = known.groupBy("item_id", "form").agg(F.count_distinct("window").alias("windows"))
     pairs = hits.join(known, "window")
     # One row per value: what each value of the item became in the document.
-    became = pairs.select("doc_id", "item_id", F.explode(F.arrays_zip("item_values", "values")).alias("v"))
-    votes = became.groupBy("doc_id", "item_id", F.col("v.item_values").alias("was"), F.col("v.values").alias("now")).count()
-    agreed = votes.groupBy("doc_id", "item_id", "was").agg(F.max_by("now", F.struct("count", "now")).alias("now"))
-    agreed = agreed.groupBy("doc_id", "item_id").agg(F.map_from_entries(F.collect_list(F.struct("was", "now"))).alias("agreed"))
-    matched = pairs.join(agreed, ["doc_id", "item_id"], "left").where(
+    became = pairs.select("doc_id", "item_id", "form", F.explode(F.arrays_zip("item_values", "values")).alias("v"))
+    votes = became.groupBy("doc_id", "item_id", "form", F.col("v.item_values").alias("was"), F.col("v.values").alias("now")).count()
+    agreed = votes.groupBy("doc_id", "item_id", "form", "was").agg(F.max_by("now", F.struct("count", "now")).alias("now"))
+    agreed = agreed.groupBy("doc_id", "item_id", "form").agg(F.map_from_entries(F.collect_list(F.struct("was", "now"))).alias("agreed"))
+    matched = pairs.join(agreed, ["doc_id", "item_id", "form"], "left").where(
         F.forall(F.arrays_zip("item_values", "values"), lambda v: F.col("agreed")[v["item_values"]] == v["values"])
     )
-    found = matched.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("found"), F.min("position").alias("first_word"))
+    found = matched.groupBy("doc_id", "item_id", "form").agg(F.count_distinct("window").alias("found"), F.min("word").alias("first_word"))
     return (
-        found.join(sizes, "item_id")
+        found.join(sizes, ["item_id", "form"])
         .withColumn("share", F.col("found") / F.col("windows"))
         .where(F.col("share") >= least_share)
-        .select("doc_id", "item_id", "share", "first_word")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max_by(F.struct("share", "first_word"), F.struct("share", -F.col("form"))).alias("best"))
+        .select("doc_id", "item_id", "best.share", "best.first_word")
     )

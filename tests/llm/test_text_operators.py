@@ -203,6 +203,15 @@ def test_leaks_are_found_with_changed_values(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in templates.benchmark_leaks(table, items).collect()) == [(1, 7), (2, 7)]
 
 
+def test_leaks_are_found_when_sentences_start_with_the_name(spark):
+    # Questions made up for the test; the last one has the same words but no consistent names and numbers.
+    item = "Tom has 5 apples. Tom buys 7 more apples. How many apples does Tom have?"
+    texts = [item, item.replace("Tom", "Ann"), item.lower(), "Ann has 5 apples. Bob buys 7 more apples. How many apples does Eve have?"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in templates.benchmark_leaks(table, items).collect()) == [0, 1, 2]
+
+
 def test_main_text_leaves_out_everything_else(spark):
     # A page made up for the test.
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header>
