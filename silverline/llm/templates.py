@@ -5,7 +5,7 @@ units become typed placeholders, all other words stay in lower case. Windows
 of template words are joined by their hashes, so a question is also found when
 only its numbers or names were changed. The values behind the placeholders
 must then agree: whatever stood in for one value of the item must do so
-throughout.
+throughout the same occurrence.
 
 The first word of a sentence is capitalised whether it is a name or not, so
 each text has two templates: one keeps such a word, one takes it for a name.
@@ -149,30 +149,40 @@ def benchmark_leaks(
     ``share`` is the part of the item's distinct windows (five template words)
     found in the document, at least ``least_share``; ``first_word`` is where
     they start, counted in template words. A window counts only if its values
-    agree with the other windows'. Null texts and items of under five template
-    words match nothing. Repeated rows of either table are reported once. Each
-    id stands for one text.
+    agree with the other windows' of the same occurrence; of several
+    occurrences the fullest is reported. Null texts and items of under five
+    template words match nothing. Repeated rows of either table are reported
+    once. Each id stands for one text.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).distinct()
-    known = stored(_windows(items, "item_id").select("item_id", "form", "window", F.col("values").alias("item_values")), "item-windows")
+    known = _windows(items, "item_id").select("item_id", "form", F.col("position").alias("item_position"), "window", F.col("values").alias("item_values"))
+    known = stored(known, "item-windows")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     hits = stored(_windows(rows, "doc_id", _bit_map(known)).drop("form"), "window-hits")
-    sizes = known.groupBy("item_id", "form").agg(F.count_distinct("window").alias("windows"))
-    pairs = hits.join(known, "window")
-    # One row per value: what each value of the item became in the document.
-    became = pairs.select("doc_id", "item_id", "form", F.explode(F.arrays_zip("item_values", "values")).alias("v"))
-    votes = became.groupBy("doc_id", "item_id", "form", F.col("v.item_values").alias("was"), F.col("v.values").alias("now")).count()
-    agreed = votes.groupBy("doc_id", "item_id", "form", "was").agg(F.max_by("now", F.struct("count", "now")).alias("now"))
-    agreed = agreed.groupBy("doc_id", "item_id", "form").agg(F.map_from_entries(F.collect_list(F.struct("was", "now"))).alias("agreed"))
-    matched = pairs.join(agreed, ["doc_id", "item_id", "form"], "left").where(
+    # Wrapped, a null id equals itself in joins.
+    pairs = hits.withColumn("doc_id", F.struct("doc_id")).join(known, "window")
+    sizes = known.groupBy("item_id", "form").agg(F.count_distinct("window").alias("windows"), (F.max("item_position") + WINDOW_WORDS).alias("length"))
+    # Only where enough windows occur at all can enough of them agree.
+    likely = pairs.groupBy("doc_id", "item_id", "form").agg(F.count_distinct("window").alias("found")).join(sizes, ["item_id", "form"])
+    likely = likely.where(F.col("found") / F.col("windows") >= least_share).drop("found")
+    pairs = stored(pairs.join(likely, ["doc_id", "item_id", "form"]), "likely-leaks")
+
+    # Windows of one occurrence start equally far from their places in the item, or nearly so where words were
+    # added or left out. Copies are at least an item's length apart; ranges that overlap by half cut no copy in two.
+    # An item that is scattered over the document is found by all its windows together.
+    shift, length = F.col("position") - F.col("item_position"), F.col("length")
+    ranges = [shift, F.floor(shift / length), F.floor(shift / length + 0.5), F.lit(0)]
+    pairs = pairs.select("*", F.posexplode(F.array(*[r.cast("long") for r in ranges])).alias("width", "nth"))
+    place = ["doc_id", "item_id", "form", "width", "nth"]
+    # One row per value: what each value of the item became in the occurrence.
+    became = pairs.select(*place, F.explode(F.arrays_zip("item_values", "values")).alias("v"))
+    votes = became.groupBy(*place, F.col("v.item_values").alias("was"), F.col("v.values").alias("now")).count()
+    agreed = votes.groupBy(*place, "was").agg(F.max_by("now", F.struct("count", "now")).alias("now"))
+    agreed = agreed.groupBy(*place).agg(F.map_from_entries(F.collect_list(F.struct("was", "now"))).alias("agreed"))
+    matched = pairs.join(agreed, place, "left").where(
         F.forall(F.arrays_zip("item_values", "values"), lambda v: F.col("agreed")[v["item_values"]] == v["values"])
     )
-    found = matched.groupBy("doc_id", "item_id", "form").agg(F.count_distinct("window").alias("found"), F.min("word").alias("first_word"))
-    return (
-        found.join(sizes, ["item_id", "form"])
-        .withColumn("share", F.col("found") / F.col("windows"))
-        .where(F.col("share") >= least_share)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max_by(F.struct("share", "first_word"), F.struct("share", -F.col("form"))).alias("best"))
-        .select("doc_id", "item_id", "best.share", "best.first_word")
-    )
+    found = matched.groupBy(*place, "windows").agg(F.count_distinct("window").alias("found"), F.min("word").alias("first_word"))
+    found = found.withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= least_share)
+    fullest = F.max_by(F.struct("share", "first_word"), F.struct("share", -F.col("width"), -F.col("form"), -F.col("first_word")))
+    return found.groupBy("doc_id", "item_id").agg(fullest.alias("best")).select("doc_id.doc_id", "item_id", "best.share", "best.first_word")

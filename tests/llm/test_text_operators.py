@@ -212,6 +212,18 @@ def test_leaks_are_found_when_sentences_start_with_the_name(spark):
     assert sorted(r["doc_id"] for r in templates.benchmark_leaks(table, items).collect()) == [0, 1, 2]
 
 
+def test_leaks_are_found_beside_their_variants(spark):
+    # A worksheet made up for the test: one question with several sets of values.
+    item = "Then Tom has 3 apples and then Tom buys 5 more apples at the store for 2 dollars each."
+    other = item.replace("Tom", "Ann").replace("3", "8").replace("5", "9")
+    longer = other.replace("at the store", "at the very old store")
+    texts = [(1, f"{item} {other}"), (2, f"{other} Some words between them. {item}"), (None, f"{item} {other} {longer}"), (3, "Only trees.")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r["doc_id"]: r["share"] for r in templates.benchmark_leaks(table, items).collect()}
+    assert found == {1: 1.0, 2: 1.0, None: 1.0}
+
+
 def test_main_text_leaves_out_everything_else(spark):
     # A page made up for the test.
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header>
