@@ -6,7 +6,8 @@ segment of it occurs unchanged in any line that close, and near its own place.
 Segments are indexed with their number and the line's length; longer and equal
 lines probe that index with the few substrings that can match. Of the lines
 that share a key, those whose characters differ too much for so few edits are
-never paired; a banded edit distance then verifies the others.
+never paired; a banded edit distance then verifies the others. In short lines
+a few edits change the meaning, so only their exact copies are repeats.
 
 All work is done by DataFrame expressions.
 """
@@ -20,7 +21,7 @@ from silverline.llm.components import connected_components
 from silverline.llm.tables import stored
 
 MAX_EDITS = 2
-# Shorter lines are headings, list items and the like; they are never removed.
+# Shorter lines repeat only lines that equal them.
 LEAST_CHARS = 20
 # Line ids (8 bytes each) that may be broadcast to pick the candidates' texts.
 MOST_BROADCAST_IDS = 5_000_000
@@ -101,7 +102,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "d
     included. Only its first line stays: in the document with the least id,
     at its least line number. ``repeats`` tells for each line, in order,
     whether it goes; ``lines`` and ``removed`` count them. Lines of under 20
-    characters always stay. Rows that repeat a ``doc_id`` and a text count as
+    characters are in a class with their exact copies only; blank ones always
+    stay, as they part paragraphs. Rows that repeat a ``doc_id`` and a text count as
     one document; each id should stand for one text.
     """
     every = _occurrences(docs, id_col, text_col)
@@ -109,8 +111,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "d
     classes = connected_components(links)
 
     # One row for each document and distinct line, so no frequent line is gathered in one task.
-    short = F.char_length("line") < LEAST_CHARS
-    by_doc = every.select("doc_id", "line_no", F.when(~short, F.xxhash64("line")).alias("id"))
+    compared = (F.char_length("line") >= LEAST_CHARS) | F.col("line").rlike(r"(?U)\S")
+    by_doc = every.select("doc_id", "line_no", F.when(compared, F.xxhash64("line")).alias("id"))
     by_doc = stored(by_doc.groupBy("doc_id", "id").agg(F.sort_array(F.collect_set("line_no")).alias("places")), "document-lines")
     first = by_doc.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("first_doc"), F.sum(F.size("places")).alias("uses"))
     first = first.join(classes.withColumnRenamed("node", "id"), "id", "left").where("uses > 1 or component is not null")

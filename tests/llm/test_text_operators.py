@@ -79,10 +79,17 @@ def test_repeated_lines_keep_the_first(spark):
     rows = [(2, f"{long_a}!\nshort\n{long_b}"), (1, f"{long_a}\n{long_a}\nshort"), (3, None), (4, ""), (5, long_b)]
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lines", F.lit(7))
     kept = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(table).collect()}
-    assert kept == {1: f"{long_a}\nshort", 2: f"short\n{long_b}", 3: None, 4: "", 5: ""}
+    assert kept == {1: f"{long_a}\nshort", 2: long_b, 3: None, 4: "", 5: ""}
     assert lines.without_repeated_lines(table).columns == table.columns
 
 
+def test_short_lines_repeat_exact_copies_only(spark):
+    rows = [(1, "Read more\n\nPage 1\n  "), (2, "Read more\n\nPage 2\n  "), (3, "Page 1\nRead more\nPage 3")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(table).collect()}
+    assert kept == {1: "Read more\n\nPage 1\n  ", 2: "\nPage 2\n  ", 3: "Page 3"}
+
+
 def test_repeated_passages_match_brute_force(docs):
     found = {r["doc_id"]: r for r in repeats.repeated_passages(docs).collect()}
     seen = set()
