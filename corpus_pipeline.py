@@ -3,7 +3,8 @@
 Each stage takes the session, the documents its predecessor kept and the
 folder of source tables. Its result is stored before the next one starts, so a
 run survives lost executors. All stages but the last return the columns of
-``documents``.
+``documents``; the first one adds ``row_key``, by which the others tell rows
+apart, as ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -21,6 +22,19 @@ from silverline.llm.templates import benchmark_leaks
 
 # Documents whose language is less certain than this are rejected.
 LEAST_CERTAINTY = 0.5
+ROW_KEY = "row_key"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a distinct ``row_key`` for each row, in the order of their ids, null ids last."""
+    # Texts part rows with equal ids, so that many null ids don't meet in one task.
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with row keys that stay the same however often they are read."""
+    return docs if ROW_KEY in docs.columns else stored(numbered(docs), "numbered-documents")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,26 +43,29 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Texts that are null or hold no letter are rejected.
     """
     model = fit_languages(docs, tokenizer_file(PIECE_VOCABULARY))
-    found = predict_language(docs, model, keep_columns=True)
+    rows = docs if ROW_KEY in docs.columns else numbered(docs)
+    found = predict_language(rows, model, keep_columns=True)
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
-    return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return kept.withColumn("lang", F.col("lang_pred")).select(*rows.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier line of the corpus; every document stays."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return without_repeated_lines(_with_keys(docs), id_col=ROW_KEY).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each near-duplicate group."""
-    heads = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(heads, "doc_id", "left_semi").select(*docs.columns)
+    rows = _with_keys(docs)
+    heads = near_duplicates(rows, id_col=ROW_KEY).where("doc_id = component_id").select(F.col("doc_id").alias(ROW_KEY))
+    return rows.join(heads, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_keys(docs)
+    leaks = benchmark_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW_KEY)
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW_KEY)).distinct(), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -267,3 +267,21 @@ def test_pipeline_runs_whole(spark):
     docs = spark.read.parquet(f"{base}/documents.parquet")
     packed = corpus_pipeline.run(spark, base)
     assert 0.8 * docs.count() < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_pipeline_tells_documents_without_ids_apart(spark, tmp_path):
+    import corpus_pipeline
+
+    # Texts and the benchmark item are made up for the test.
+    first, second, item = made_up_texts(3, seed=8)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    line = "a line that is long enough to repeat"
+    rows = [(None, f"{first}\n{line}"), (None, f"{line}\n{second}"), (None, item), (5, line)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    cut = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in cut.collect()) == sorted([first, second, item, line])
+    twice = docs.unionByName(docs.where("doc_id is null"))
+    heads = corpus_pipeline.drop_near_duplicates(spark, twice, str(tmp_path))
+    assert sorted(r["text"] for r in heads.collect()) == sorted(text for _, text in rows)
+    clean = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in clean.collect()) == sorted(text for _, text in rows if text != item)
