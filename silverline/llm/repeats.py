@@ -12,7 +12,9 @@ first brought together. The least hash among a window's 26-byte strings is the
 same wherever the window occurs; neighbouring windows with one least hash form
 a stretch. Stretches whose hash occurs in one document only repeat nothing.
 Equal stretches are decided by their equality; all others meet in one task per
-hash, which merges their transforms.
+hash, which merges their transforms. A phrase that stands in very many documents
+gives one hash more stretches than a task can hold; their windows are compared
+one by one instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ LEAST_BYTES = 50
 SEED_BYTES = 26
 # Windows in one stretch; longer ones (periodic text) are cut.
 STRETCH_WINDOWS = 64
-# Bytes hashed at once, and symbols whose transforms are merged at once.
+# Bytes hashed at once, and symbols whose transforms are merged at once; a hash with more of them is not merged.
 BLOCK_BYTES = 1 << 20
 MERGED_SYMBOLS = 1 << 18
 # Stretches handed on at once.
@@ -159,6 +161,17 @@ def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield merged(pd.concat(held, ignore_index=True))
 
 
+def _equal_windows(distinct: DataFrame) -> DataFrame:
+    """What ``_solve`` finds, by one row for each window of each stretch."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("stretch") - LEAST_BYTES)).alias("at")
+    windows = distinct.select("seed", "digest", "first_doc", "stretch", at)
+    window = F.unhex(F.md5(F.substring("stretch", F.col("at") + 1, F.lit(LEAST_BYTES))))
+    windows = windows.select("seed", "digest", "first_doc", "at", window.alias("window"))
+    least = windows.groupBy("seed", "window").agg(F.min("first_doc").alias("low"), F.max("first_doc").alias("high")).where("low < high")
+    hits = windows.join(least, ["seed", "window"]).where("first_doc > low").groupBy("seed", "digest").agg(F.sort_array(F.collect_list("at")).alias("firsts"))
+    return hits.withColumn("lasts", F.col("firsts"))
+
+
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, str]:
     """Bytes and runs removed, and the digest of what is left."""
     digest, at, removed, runs = hashlib.sha256(), 0, 0, 0
@@ -213,9 +226,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = originals.join(wanted, "doc_id").mapInPandas(cut_stretches, "seed long, doc_id long, start long, stretch binary")
     found = stored(found.withColumn("digest", F.xxhash64("stretch")), "stretches")
     distinct = found.groupBy("seed", "digest", "stretch").agg(F.min("doc_id").alias("first_doc"))
-    solved = distinct.repartition("seed").sortWithinPartitions("seed").mapInPandas(_solve, "seed long, digest long, firsts array<int>, lasts array<int>")
-    solved = solved.select("seed", "digest", F.arrays_zip("firsts", "lasts").alias("ranges"))
     firsts = found.groupBy("seed", "digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first(F.octet_length("stretch")).alias("size"))
+    crowded = firsts.groupBy("seed").agg(F.sum("size").alias("symbols")).where(F.col("symbols") > MERGED_SYMBOLS).select("seed")
+    crowded = F.broadcast(stored(crowded, "crowded-seeds"))
+    merged = distinct.join(crowded, "seed", "left_anti").repartition("seed").sortWithinPartitions("seed")
+    solved = merged.mapInPandas(_solve, "seed long, digest long, firsts array<int>, lasts array<int>")
+    if not crowded.isEmpty():
+        solved = solved.unionByName(_equal_windows(distinct.join(crowded, "seed", "left_semi")))
+    solved = solved.select("seed", "digest", F.arrays_zip("firsts", "lasts").alias("ranges"))
     known = firsts.join(solved, ["seed", "digest"], "left").where("last_doc > first_doc or ranges is not null")
     whole = F.array(F.struct(F.lit(0).alias("firsts"), (F.col("size") - LEAST_BYTES).alias("lasts")))
     ranges = F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("ranges"))

@@ -108,6 +108,26 @@ def test_repeated_passages_match_brute_force(docs):
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_frequent_phrases_are_not_merged_in_one_task(spark, monkeypatch):
+    limit, solve = 3000, repeats._solve
+
+    def bounded(batches):
+        for batch in batches:
+            assert batch.groupby("seed")["stretch"].agg(lambda s: s.map(len).sum()).max() <= limit
+            yield from solve(iter([batch]))
+
+    phrase = "all rights to this text are reserved by us"
+    texts = [f"{a} {phrase} {b}" for a, b in zip(made_up_texts(120, seed=9), made_up_texts(120, seed=10))]
+    texts += [t[20:] for t in texts[:30]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    columns = ["doc_id", "n_removed", "n_spans", "kept_sha256"]
+    merged = sorted(repeats.repeated_passages(table).select(columns).collect())
+    monkeypatch.setattr(repeats, "MERGED_SYMBOLS", limit)
+    monkeypatch.setattr(repeats, "_solve", bounded)
+    assert sorted(repeats.repeated_passages(table).select(columns).collect()) == merged
+    assert sum(r["n_removed"] > 0 for r in merged) >= 30
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [[float(x) for x in rng.normal(size=6)] for _ in range(150)]
