@@ -48,9 +48,15 @@ LIKELY_OUTSIDE_NAMES = frozenset(
     "alert banner breadcrumb breadcrumbs footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo recommended related replies search share sharing sidebar signup social subscribe toolbar widget".split()
 )
+# Those of them whose parts list other articles.
+TEASER_NAMES = frozenset("footer menu nav navbar navigation promo recommended related replies search sidebar widget".split())
+# A class name that starts so tells what the page's layout has, as in "has-sidebar".
+LAYOUT_STARTS = frozenset("has no with without".split())
 WRAPPER_NAMES = frozenset("article body container content entry layout main page post story text wrapper".split())
 
 IN_ARTICLE, UNMARKED, OUTSIDE = 1, 0, -1
+# Outside as well: <article> is only a teaser in the first, and nothing in the second is the page's own text.
+TEASERS, CLOSED = -2, -3
 FEATURES = ("region", "words", "links", "words_before", "links_before", "words_after", "links_after")
 # Labelled blocks: the features above (links is the share of words inside links), then 1 for article text.
 LABELLED_BLOCKS = """
@@ -142,28 +148,45 @@ def block_tree() -> Node:
 
 @cache
 def _region_of_names(names: str) -> int:
-    parts = {p.lower() for p in NAME_PART.findall(names)}
-    if parts & OUTSIDE_NAMES or (parts & LIKELY_OUTSIDE_NAMES and not parts & WRAPPER_NAMES):
-        return OUTSIDE
+    named = [[p.lower() for p in NAME_PART.findall(name)] for name in names.split()]
+    parts = {p for name in named if name and name[0] not in LAYOUT_STARTS for p in name}
+    if parts & OUTSIDE_NAMES:
+        return CLOSED
+    if parts & LIKELY_OUTSIDE_NAMES and not parts & WRAPPER_NAMES:
+        return TEASERS if parts & TEASER_NAMES else OUTSIDE
     return UNMARKED
 
 
-def _region(tag: str, attributes: str, within: int) -> int:
-    """Region of an element that stands in region ``within``."""
-    if within == OUTSIDE or tag in OUTSIDE_TAGS or (tag == "header" and within != IN_ARTICLE):
-        return OUTSIDE
+def _region(tag: str, attributes: str, within: int, wrapper: bool = False) -> int:
+    """Region of an element that stands in region ``within``; a ``wrapper`` is no page part of its own.
+
+    ``<article>`` and ``<main>`` start the article even in a part that is otherwise outside.
+    """
+    if within == CLOSED:
+        return CLOSED
+    if tag == "main" or (tag == "article" and within != TEASERS):
+        within = IN_ARTICLE
+    own = UNMARKED
+    if tag in OUTSIDE_TAGS:
+        own = OUTSIDE if tag == "form" else TEASERS
+    elif tag == "header" and within != IN_ARTICLE:
+        own = OUTSIDE
     if attributes and tag not in ("html", "body", "main"):
         for name, *values in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values)
-            if (
-                (name in ("class", "id") and len(value) < 500 and _region_of_names(value) == OUTSIDE)
-                or (name == "role" and value.lower() in OUTSIDE_ROLES)
-                or (name == "hidden" and not value)
+            if name in ("class", "id") and len(value) < 500:
+                own = min(own, _region_of_names(value))
+            elif name == "role" and value.lower() in OUTSIDE_ROLES:
+                own = min(own, OUTSIDE if value.lower() == "form" else TEASERS)
+            elif (
+                (name == "hidden" and not value)
                 or (name == "aria-hidden" and value.lower() == "true")
                 or (name == "style" and re.search(r"display\s*:\s*none", value, re.I))
             ):
-                return OUTSIDE
-    return IN_ARTICLE if tag in MAIN_TAGS else within
+                own = CLOSED
+    if own == UNMARKED or (wrapper and own != CLOSED):
+        return within
+    return min(own, within)
 
 
 @dataclass
@@ -178,16 +201,26 @@ class Block:
         return " ".join(unescape("".join(self.parts)).split())
 
 
-def text_blocks(html: str) -> list[tuple[str, int, float]]:
-    """``(text, region, share of words in links)`` of each non-empty block, in page order."""
+def text_blocks(html: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str, int, float]]:
+    """``(text, region, share of words in links)`` of each non-empty block, in page order.
+
+    A form that holds most of the page's words is a plain wrapper; ``wrappers`` are the places of those known.
+    """
     blocks, block = [], Block(UNMARKED)
     stack: list[tuple[str, int]] = []
     open_tags: Counter[str] = Counter()
+    words = 0
+    # Place of each form, and the words before it; then the words inside.
+    forms: list[tuple[int, int]] = []
+    held: dict[int, int] = {}
 
     def close(tag: str) -> None:
         while stack:
             name, _ = stack.pop()
             open_tags[name] -= 1
+            if name == "form":
+                place, before = forms.pop()
+                held[place] = words - before
             if name == tag:
                 break
 
@@ -197,6 +230,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float]]:
     for mark in [*MARKUP.finditer(html, 0, whole), None]:
         if piece := html[at : mark.start() if mark else len(html)]:
             block.parts.append(piece)
+            words += len(piece.split())
             if open_tags["a"]:
                 block.linked += len(unescape(piece).split())
         if mark is None:
@@ -213,7 +247,9 @@ def text_blocks(html: str) -> list[tuple[str, int, float]]:
             if tag in CLOSED_BY_NEXT and open_tags[tag] and any(name == tag for name, _ in stack[-8:]):
                 close(tag)
                 within = stack[-1][1] if stack else UNMARKED
-            stack.append((tag, _region(tag, mark["attributes"], within)))
+            if tag == "form":
+                forms.append((mark.start(), words))
+            stack.append((tag, _region(tag, mark["attributes"], within, mark.start() in wrappers)))
             open_tags[tag] += 1
         region = stack[-1][1] if stack else UNMARKED
         if tag == "br" or (tag in INLINE and region == block.region):
@@ -222,8 +258,11 @@ def text_blocks(html: str) -> list[tuple[str, int, float]]:
             blocks.append(block)
             block = Block(region)
     blocks.append(block)
+    held |= {place: words - before for place, before in forms}
+    if wide := {place for place, inside in held.items() if 2 * inside > words} - wrappers:
+        return text_blocks(html, wrappers | wide)
     texts = ((b, b.text()) for b in blocks if b.parts)
-    return [(text, b.region, min(1.0, b.linked / len(text.split()))) for b, text in texts if text]
+    return [(text, max(b.region, OUTSIDE), min(1.0, b.linked / len(text.split()))) for b, text in texts if text]
 
 
 def main_text(html: str | None) -> str:

@@ -264,6 +264,25 @@ def test_main_text_leaves_out_everything_else(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_main_text_is_found_in_wrappers():
+    # Pages made up for the test.
+    story = "<p>" + "The river runs past old stones while quiet birds watch from tall trees. " * 4 + "</p>"
+    text = main_text.main_text(f"<body>{story}</body>")
+    assert text.startswith("The river")
+    login = "<form><p>Please enter your name and your secret word here to go on.</p></form>"
+    for page in (
+        f"<form id='form1'><nav><a href='/'>Home</a></nav><div>{story}</div></form>",
+        f"<div class='has-sidebar'>{story}</div>",
+        f"<div class='login'><article>{story}</article></div>",
+        f"<aside><main>{story}</main></aside>",
+        f"{story}{login}",
+        f"{story}<div class='related'><article><p>Another story that you may like to read as well.</p></article></div>",
+    ):
+        assert main_text.main_text(page) == text, page
+    for part in ("class='comments'", "class='ad'", "hidden"):
+        assert main_text.main_text(f"<div {part}><form><article>{story}</article></form></div>") == ""
+
+
 def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
