@@ -25,9 +25,12 @@ from silverline.plans.loads import (
 )
 from silverline.runtime import work_dir
 from silverline.sources.landing import (
-    read_event_lines_table, read_products, read_users, table_path,
+    read_event_lines_table, read_products, read_users, stream_event_lines_table, table_path,
 )
-from silverline.sources.silver_tables import read_enriched, read_rejected, write_enriched, write_rejected
+from silverline.sources.silver_pair import SilverPair
+from silverline.sources.silver_tables import read_enriched, write_enriched
+from silverline.streaming.monitors import read_sessions, start_rejection_monitor, start_session_stream
+from silverline.streaming.silver_stream import read_stream_output, stream_silver, tagged_stream
 
 from pyspark.sql import functions as F
 
@@ -69,24 +72,20 @@ def enriched_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- the flagship job and its outputs -------------------------------------
 
-def _built_tables(spark: SparkSession, base_dir: str) -> tuple[str, str]:
-    out = work_dir(spark, "silver")
-    enriched_path, rejected_path = os.path.join(out, "enriched"), os.path.join(out, "rejected")
-    run_silver(lines_of(spark, base_dir), products_of(spark, base_dir), users_of(spark, base_dir),
-               enriched_path, rejected_path)
-    return enriched_path, rejected_path
+def _built_tables(spark: SparkSession, base_dir: str) -> SilverPair:
+    tables = SilverPair(spark, work_dir(spark, "silver"))
+    run_silver(lines_of(spark, base_dir), products_of(spark, base_dir), users_of(spark, base_dir), tables)
+    return tables
 
 
 def silver_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the flagship job and returns the enriched table it wrote."""
-    enriched_path, _ = _built_tables(spark, base_dir)
-    return read_enriched(spark, enriched_path)
+    return _built_tables(spark, base_dir).enriched()
 
 
 def silver_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the flagship job and returns the quarantine table it wrote."""
-    _, rejected_path = _built_tables(spark, base_dir)
-    return read_rejected(spark, rejected_path)
+    return _built_tables(spark, base_dir).rejected()
 
 
 def publish_consumer_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,8 +101,7 @@ def publish_consumer_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_enriched_range(spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Consumer read of a date range of the written enriched table."""
-    enriched_path, _ = _built_tables(spark, base_dir)
-    return read_enriched(spark, enriched_path, start, end)
+    return _built_tables(spark, base_dir).enriched(start, end)
 
 
 def daily_revenue_by_category_country(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,8 +118,7 @@ def silver_from_compacted(spark: SparkSession, base_dir: str, files_per_day: int
     compact_lines_with_origin(lines_of(spark, base_dir), os.path.join(out, "lines"), files_per_day)
     lines = read_event_lines_table(spark, os.path.join(out, "lines"))
     build = build_silver(lines, products_of(spark, base_dir), users_of(spark, base_dir))
-    write_enriched(build.enriched(), os.path.join(out, "enriched"))
-    write_rejected(build.rejected(), os.path.join(out, "rejected"))
+    SilverPair(spark, os.path.join(out, "silver")).write(build.tagged)
     outcome = F.coalesce("rejection_reason", F.lit("accepted")).alias("outcome")
     return build.tagged.select("source_file", "line_no", "dt", "event_id", outcome)
 
@@ -262,9 +259,8 @@ def rejection_summary(spark, base_dir):
 
 def reconcile_counts(spark, base_dir):
     """Raw lines against both tables as written and read back."""
-    enriched_path, rejected_path = _built_tables(spark, base_dir)
-    return silver_profiles.reconcile_counts(
-        lines_of(spark, base_dir), read_enriched(spark, enriched_path), read_rejected(spark, rejected_path))
+    tables = _built_tables(spark, base_dir)
+    return silver_profiles.reconcile_counts(lines_of(spark, base_dir), tables.enriched(), tables.rejected())
 
 
 def distinct_users_approx(spark, base_dir):
@@ -373,3 +369,35 @@ def export_event_json(spark, base_dir):
     dst = work_dir(spark, "export")
     export_json(enriched_of(spark, base_dir), dst)
     return read_text_days(spark, dst)
+
+
+# --- streams ------------------------------------------------------------------
+
+def _line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    # A pattern, as a file stream takes a table that is a single file only that way.
+    return stream_event_lines_table(spark, table_path(base_dir, "event_lines") + "*")
+
+
+def silver_stream(spark, base_dir):
+    """The flagship job as a stream over all that has landed; returns the enriched side."""
+    out = work_dir(spark, "stream")
+    for query in stream_silver(spark, _line_stream(spark, base_dir), products_of(spark, base_dir), users_of(spark, base_dir),
+                               os.path.join(out, "enriched"), os.path.join(out, "rejected"), os.path.join(out, "checkpoints")):
+        query.awaitTermination()
+    return read_stream_output(spark, os.path.join(out, "enriched"), "enriched")
+
+
+def stream_sessions(spark, base_dir):
+    """Half-hour sessions counted over the event stream, late events left out."""
+    out = work_dir(spark, "sessions")
+    build = tagged_stream(spark, _line_stream(spark, base_dir), products_of(spark, base_dir), users_of(spark, base_dir))
+    start_session_stream(build.accepted(), os.path.join(out, "state"), os.path.join(out, "checkpoint")).awaitTermination()
+    return read_sessions(spark, os.path.join(out, "state"))
+
+
+def stream_rejection_monitor(spark, base_dir):
+    """Rejected lines per folder day and reason, counted over the event stream."""
+    out = work_dir(spark, "monitor")
+    build = tagged_stream(spark, _line_stream(spark, base_dir), products_of(spark, base_dir), users_of(spark, base_dir))
+    start_rejection_monitor(build.tagged, os.path.join(out, "table"), os.path.join(out, "checkpoint")).awaitTermination()
+    return spark.read.parquet(os.path.join(out, "table"))

@@ -1,112 +1,89 @@
-"""Jobs that write tables: full build, reloads, compaction, export, catalog.
+"""Jobs that write tables: full build, reloads, replays, compaction, export, catalog.
 
-Each job takes its input frames and output paths as arguments. Writes use
+Each job takes its input frames and its output as arguments. Writes use
 Spark's own overwrite modes; nothing here deletes files by itself.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.operators.parse import MAX_LAG_DAYS
 from silverline.operators.silver import build_silver
-from silverline.schemas import ENRICHED_SCHEMA, REJECTED_SCHEMA, partition_last, without
-from silverline.sources.silver_tables import write_enriched, write_rejected
+from silverline.sources.silver_pair import EVENT_DAY, FOLDER_DAY, SilverPair, as_date
 
 DEFAULT_FILES_PER_DAY = 4
 
 
-def run_silver(lines: DataFrame, products: DataFrame, users: DataFrame,
-               enriched_path: str, rejected_path: str, **build_options) -> None:
+def run_silver(lines: DataFrame, products: DataFrame, users: DataFrame, tables: SilverPair, **build_options) -> None:
     """The flagship job: builds both tables from landed lines, replacing them.
 
     Refuses dimensions with null or repeated keys before writing anything.
-    The lines are read once per output; the dimensions are broadcast when
-    provably small, so the only shuffle is the rebalance before each write.
+    The lines are read and parsed once for both tables; the dimensions are
+    broadcast when provably small, so the only shuffle is the rebalance
+    before the write.
     """
-    build = build_silver(lines, products, users, **build_options)
-    write_enriched(build.enriched(), enriched_path)
-    write_rejected(build.rejected(), rejected_path)
+    tables.write(build_silver(lines, products, users, **build_options).tagged)
 
 
-def _as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+def _days(part_col: str, start: dt.date, end: dt.date) -> list[tuple[str, dt.date]]:
+    return [(part_col, start + dt.timedelta(days=i)) for i in range((end - start).days + 1)]
 
 
-def _days(start: dt.date, end: dt.date) -> list[dt.date]:
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-
-
-def clear_partitions(spark: SparkSession, path: str, schema, part_col: str, days) -> None:
-    """Empties the given date partitions of a Parquet table at ``path``.
-
-    Uses a static-partition ``INSERT OVERWRITE`` of no rows through a
-    temporary external table over the same location; dropping that table
-    afterwards leaves the data alone.
-    """
-    days = list(days)
-    if not days:
-        return
-    name = f"silverline_tmp_{uuid.uuid4().hex[:12]}"
-    data_schema = without(schema, part_col)
-    full = partition_last(schema, part_col)
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in full.fields)
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({part_col}) "
-              f"LOCATION '{path}'")
-    try:
-        spark.createDataFrame([], data_schema).createOrReplaceTempView(f"{name}_empty")
-        for day in days:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({part_col} = DATE'{day.isoformat()}') "
-                      f"SELECT * FROM {name}_empty")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.dropTempView(f"{name}_empty")
-
-
-def reload_days(spark: SparkSession, lines: DataFrame, products: DataFrame, users: DataFrame,
-                enriched_path: str, rejected_path: str, start, end, **build_options) -> None:
+def reload_days(lines: DataFrame, products: DataFrame, users: DataFrame, tables: SilverPair, start, end, **build_options) -> None:
     """Rebuilds folder days ``start..end`` in both tables, idempotently.
 
     A line of folder day d can hold an event of day d or d - 1, so the
     range reaches enriched partitions ``start - 1 .. end``; rebuilding
     partition x needs folder days x and x + 1, so lines are read for
     ``start - 1 .. end + 1``. Exactly those enriched partitions and the
-    rejected partitions ``start .. end`` are replaced (dynamic overwrite);
-    any of them left without rows is emptied. Other partitions keep their
-    files. Running it twice gives the same tables as once.
+    rejected partitions ``start .. end`` are replaced; any of them left
+    without rows is emptied. Other partitions keep their files. Both tables
+    switch to the new days in one step. Running it twice gives the same
+    tables as once.
     """
-    start, end = _as_date(start), _as_date(end)
-    lag = build_options.get("max_lag_days", 1)
-    first_event_day = start - dt.timedelta(days=lag)
-    read_from, read_to = first_event_day, end + dt.timedelta(days=lag)
-    window = lines.where(F.col("dt").between(F.lit(read_from), F.lit(read_to)))
-    build = build_silver(window, products, users, **build_options)
-    enriched = build.enriched().where(F.col("event_date").between(F.lit(first_event_day), F.lit(end)))
-    rejected = build.rejected().where(F.col("dt").between(F.lit(start), F.lit(end)))
-    # Each write also notes the days it writes, so that nothing is built again to list them.
-    seen_e, seen_r = Observation(), Observation()
-    write_enriched(enriched.observe(seen_e, F.collect_set("event_date").alias("days")), enriched_path, dynamic=True)
-    write_rejected(rejected.observe(seen_r, F.collect_set("dt").alias("days")), rejected_path, dynamic=True)
-    got_e, got_r = set(seen_e.get["days"]), set(seen_r.get["days"])
-    clear_partitions(spark, enriched_path, ENRICHED_SCHEMA, "event_date",
-                     [d for d in _days(first_event_day, end) if d not in got_e])
-    clear_partitions(spark, rejected_path, REJECTED_SCHEMA, "dt",
-                     [d for d in _days(start, end) if d not in got_r])
-
-
-def run_day(spark: SparkSession, lines: DataFrame, products: DataFrame, users: DataFrame,
-            enriched_path: str, rejected_path: str, day, **build_options) -> None:
+    start, end = as_date(start), as_date(end)
+    lag = dt.timedelta(days=build_options.get("max_lag_days", MAX_LAG_DAYS))
+    window = lines.where(F.col("dt").between(F.lit(start - lag), F.lit(end + lag)))
+    accepted = F.col("rejection_reason").isNull()
+    reached = F.when(accepted, F.col("event_date").between(F.lit(start - lag), F.lit(end))).otherwise(F.col("dt").between(F.lit(start), F.lit(end)))
+    tagged = build_silver(window, products, users, **build_options).tagged.where(reached)
+    tables.write(tagged, replaces=_days(EVENT_DAY, start - lag, end) + _days(FOLDER_DAY, start, end))
+
+
+def run_day(lines: DataFrame, products: DataFrame, users: DataFrame, tables: SilverPair, day, **build_options) -> None:
     """Adds one newly landed folder day to both tables (a one-day reload).
 
     Touches only the enriched partitions the day's lines can reach (the day
     and the day before) and the day's rejected partition; rerunning the
     same day changes nothing.
     """
-    reload_days(spark, lines, products, users, enriched_path, rejected_path, day, day,
-                **build_options)
+    reload_days(lines, products, users, tables, day, day, **build_options)
+
+
+def replay_quarantine(products: DataFrame, users: DataFrame, tables: SilverPair, **build_options) -> DataFrame:
+    """Moves rejected lines that are acceptable by now to the enriched table.
+
+    Run it when catalog or register rows arrived late. Each rejected line is
+    judged again from its stored text; the landed files are not read. Lines
+    that are accepted now join their event day; the others stay, with the
+    reasons that hold now. Only folder days where a line moved or changed its
+    reasons are rewritten, and a second run changes nothing. Both tables
+    switch in one step.
+
+    Returns the moved events with their ``source_file`` and ``line_no``.
+    """
+    held = tables.rejected().select("source_file", "line_no", "dt", F.col("raw_line").alias("value"), F.col("rejection_reason").alias("old_reason"))
+    changed = ~F.col("rejection_reason").eqNullSafe(F.col("old_reason"))
+    judged = build_silver(held, products, users, **build_options).tagged
+    days = [r["dt"] for r in judged.where(changed).select("dt").distinct().collect()]
+    if not days:
+        return tables.enriched_by(None)
+    run = tables.write(judged.where(F.col("dt").isin(days)), replaces=[(FOLDER_DAY, day) for day in days], adds_events=True)
+    return tables.enriched_by(run)
 
 
 def compact_lines(lines: DataFrame, dst: str, files_per_day: int = DEFAULT_FILES_PER_DAY) -> None:

@@ -12,12 +12,17 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silverline.schemas import EVENT_LINES_SCHEMA
 
+# Landed files up to this size are read whole, by one task each.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+# Rows of about 200 bytes, one for each split of a large file, that may be broadcast.
+MOST_BROADCAST_SPLITS = 1_000_000
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of a Parquet table named ``name`` under ``base_dir``."""
@@ -34,6 +39,14 @@ def read_event_lines_table(spark: SparkSession, path: str, start=None, end=None)
     return _day_range(df, "dt", start, end)
 
 
+def _source_file() -> Column:
+    return F.regexp_extract("path", r"(dt=[^/]+/[^/]+)$", 1)
+
+
+def _folder_day() -> Column:
+    return F.regexp_extract("path", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1).cast("date")
+
+
 def split_landed_files(files: DataFrame) -> DataFrame:
     """One row per physical line of whole landed files.
 
@@ -44,12 +57,10 @@ def split_landed_files(files: DataFrame) -> DataFrame:
     start another. Works
     unchanged on a streaming frame: it is a stateless per-row explode.
     """
-    rel = F.regexp_extract("path", r"(dt=[^/]+/[^/]+)$", 1)
-    day = F.regexp_extract("path", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1)
     parts = F.split(F.col("content"), "\n")
     exploded = files.select(
-        rel.alias("source_file"),
-        day.cast("date").alias("dt"),
+        _source_file().alias("source_file"),
+        _folder_day().alias("dt"),
         F.col("mtime").cast("timestamp_ntz").alias("landed_at"),
         F.size(parts).alias("_n"),
         F.col("content").endswith("\n").alias("_eol"),
@@ -59,22 +70,50 @@ def split_landed_files(files: DataFrame) -> DataFrame:
         "source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "dt", "landed_at", "value")
 
 
-def _whole_files(reader, path: str) -> DataFrame:
-    return (reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-            .load(path)
-            .select(F.col("_metadata.file_path").alias("path"),
-                    F.col("_metadata.file_modification_time").alias("mtime"),
-                    F.col("value").alias("content")))
+def _whole_files(reader, path: str, most_bytes: int | None = None) -> DataFrame:
+    files = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(path)
+    if most_bytes is not None:
+        files = files.where(F.col("_metadata.file_size") <= most_bytes)
+    return files.select(F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_modification_time").alias("mtime"),
+                        F.col("value").alias("content"))
+
 
+def _split_files(spark: SparkSession, path: str, over_bytes: int) -> DataFrame:
+    """One row per line of the files larger than ``over_bytes``, each read by as many tasks as it has splits.
 
-def read_landed_files(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    A task sees the lines of a split in order but not how many precede them.
+    So the lines of each split are counted first, and a running sum over the
+    splits of a file gives the number its first line has.
+    """
+    lines = (spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(path)
+             .where(F.col("_metadata.file_size") > over_bytes)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split_start"),
+                     F.col("_metadata.file_modification_time").alias("mtime"), "value",
+                     # Consecutive within a split, as a task reads it in one piece.
+                     F.monotonically_increasing_id().alias("row_id")))
+    splits = lines.groupBy("path", "split_start").agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "split_start", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first_id")).alias("shift"))
+    # A file of this size has at most three splits for each full one, so the task count bounds the table's size.
+    if 3 * lines.rdd.getNumPartitions() <= MOST_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return lines.join(splits, ["path", "split_start"]).select(
+        _source_file().alias("source_file"), (F.col("row_id") + F.col("shift")).cast("int").alias("line_no"),
+        _folder_day().alias("dt"), F.col("mtime").cast("timestamp_ntz").alias("landed_at"), "value")
+
+
+def read_landed_files(spark: SparkSession, path: str, start=None, end=None, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Landed JSON Lines files under ``dt=`` folders, one row per line.
 
-    No schema inference pass: files are read as text and parsed later.
-    Each landed file is read whole (landed micro-batch files are small), so
-    line numbers come from the file itself with no shuffle.
+    No schema inference pass: files are read as text and parsed later. Files
+    of up to ``whole_file_bytes``, as micro-batches leave them, are read
+    whole, so their line numbers need no second look. Larger ones are read in
+    splits, twice: once to count lines, once for the lines. Rows and numbers
+    are the same either way.
     """
-    return _day_range(split_landed_files(_whole_files(spark.read, path)), "dt", start, end)
+    small = split_landed_files(_whole_files(spark.read, path, whole_file_bytes))
+    return _day_range(small.unionByName(_split_files(spark, path, whole_file_bytes)), "dt", start, end)
 
 
 def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

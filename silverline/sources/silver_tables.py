@@ -1,11 +1,10 @@
-"""Writers and readers of the two silver tables.
+"""Writer and reader of a single table with the enriched columns.
 
-The enriched table is partitioned by ``event_date`` (consumers read date
-ranges); the rejected table by the folder day ``dt``, since a rejected
-line may have no valid timestamp. Writes go through a rebalance on the
-partition column, which adaptive execution splits into partitions of the
-advisory size: each day gets a few large files instead of one file per
-task and day, and no day is forced through a single task.
+The table is partitioned by ``event_date``, as its readers ask for date
+ranges. Writes go through a rebalance on that column, which adaptive
+execution splits into partitions of the advisory size: each day gets a few
+large files instead of one file per task and day, and no day is forced
+through a single task.
 """
 
 from __future__ import annotations
@@ -13,70 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.schemas import (
-    ENRICHED_COLUMNS, ENRICHED_SCHEMA, REJECTED_COLUMNS, REJECTED_SCHEMA, partition_last,
-)
+from silverline.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, partition_last
 
 
-def _write(df: DataFrame, path: str, part_col: str, dynamic: bool,
-           max_records_per_file: int | None) -> None:
-    writer = (df.hint("rebalance", part_col).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic" if dynamic else "static"))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.partitionBy(part_col).parquet(path)
-
-
-def write_enriched(df: DataFrame, path: str, dynamic: bool = False,
-                   max_records_per_file: int | None = None) -> None:
-    """Writes the enriched table; replaces it whole unless ``dynamic``.
-
-    With ``dynamic`` only the event_date partitions present in ``df`` are
-    replaced.
-    """
-    _write(df.select(*ENRICHED_COLUMNS), path, "event_date", dynamic, max_records_per_file)
-
-
-def write_rejected(df: DataFrame, path: str, dynamic: bool = False,
-                   max_records_per_file: int | None = None) -> None:
-    """Writes the quarantine table partitioned by ``dt``."""
-    _write(df.select(*REJECTED_COLUMNS), path, "dt", dynamic, max_records_per_file)
-
-
-def _range(df: DataFrame, col: str, start, end) -> DataFrame:
-    if start is not None:
-        df = df.where(F.col(col) >= F.lit(start).cast("date"))
-    if end is not None:
-        df = df.where(F.col(col) <= F.lit(end).cast("date"))
-    return df
-
-
-def _read(spark: SparkSession, path: str, schema, part_col: str):
-    """Reads a partitioned table with an explicit schema.
-
-    The partition column comes from folder names; the explicit schema makes
-    an empty or missing table read as zero rows of the right shape.
-    """
-    full = partition_last(schema, part_col)
-    try:
-        return spark.read.schema(full).option("basePath", path).parquet(path)
-    except Exception as err:  # a table that was never written has no folder
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], full)
+def write_enriched(df: DataFrame, path: str) -> None:
+    """Writes ``df`` as the table at ``path``, replacing it whole."""
+    df.select(*ENRICHED_COLUMNS).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def read_enriched(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
-    """The enriched rows with event_date in [start, end], columns in order.
+    """The rows with event_date in [start, end], columns in order.
 
     The date filter is on the partition column, so only that range's
     folders are listed and read.
     """
-    df = _read(spark, path, ENRICHED_SCHEMA, "event_date")
-    return _range(df, "event_date", start, end).select(*ENRICHED_COLUMNS)
-
-
-def read_rejected(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
-    """The rejected rows with folder day in [start, end], columns in order."""
-    df = _read(spark, path, REJECTED_SCHEMA, "dt")
-    return _range(df, "dt", start, end).select(*REJECTED_COLUMNS)
+    df = spark.read.schema(partition_last(ENRICHED_SCHEMA, "event_date")).parquet(path)
+    if start is not None:
+        df = df.where(F.col("event_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.where(F.col("event_date") <= F.lit(end).cast("date"))
+    return df.select(*ENRICHED_COLUMNS)

@@ -11,96 +11,129 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from silverline.operators.silver import over_tagged
 from silverline.plans.common import CART, PURCHASE, VIEW, count_type, money_sum
 
 SESSION_DELAY = "49 hours"
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def utc_instant(ntz_col: str) -> F.Column:
-    """A zoneless timestamp read as UTC, as an instant (no session zone)."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, {ntz_col})"))
-
-
-def utc_wall_clock(instant_col: str) -> F.Column:
-    """The UTC wall clock of an instant, as a zoneless timestamp."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant_col}), {_EPOCH_NTZ})")
-
-
-def session_windows(accepted: DataFrame, delay: str = SESSION_DELAY) -> DataFrame:
-    """Half-hour windows per user over an accepted-event stream.
-
-    Event time is event_timestamp read as UTC. A copy of an event in the
-    same window adds nothing. State whose window ends at or before the
-    watermark (greatest event time of earlier batches minus ``delay``) is
-    evicted. Spark filters incoming rows with the previous batch's
-    watermark, so a row between the two reaches its window once more just
-    before eviction; ``max_event_micros`` lets :func:`read_sessions` discard
-    such updates.
+_ARRIVAL = ["landed_at", "source_file", "line_no"]
+_ARRIVALS_SCHEMA = ("event_id string, user_id bigint, event_timestamp timestamp_ntz, event_type string, price_paid decimal(12,2), "
+                    "landed_at timestamp_ntz, source_file string, line_no int, batch_id bigint")
+_MARKS_SCHEMA = "landed_at timestamp_ntz, greatest timestamp_ntz, batch_id bigint"
+
+# The session stream's rule as one DuckDB statement over the relations
+# event_lines and tagged. The first copy of an event to arrive stands for it.
+# It is late when its half-hour window ended 49 hours or more before the
+# greatest accepted event time among files that landed strictly earlier.
+STREAM_SESSIONS_SQL = over_tagged("""
+WITH accepted AS (SELECT t.*, l.landed_at, time_bucket(INTERVAL 30 MINUTE, t.event_timestamp) AS window_start
+                  FROM tagged t JOIN event_lines l USING (source_file, line_no) WHERE t.rejection_reason IS NULL),
+     landings AS (SELECT landed_at, max(event_timestamp) AS greatest FROM accepted GROUP BY landed_at),
+     marks AS (SELECT landed_at, max(greatest) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+               FROM landings),
+     first_copies AS (SELECT * FROM accepted
+                      QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY landed_at, source_file, line_no) = 1),
+     kept AS (SELECT c.* FROM first_copies c JOIN marks m USING (landed_at)
+              WHERE m.w IS NULL OR c.window_start + INTERVAL 30 MINUTE > m.w - INTERVAL 49 HOUR)
+SELECT user_id, window_start, window_start + INTERVAL 30 MINUTE AS window_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(price_paid), 0) AS DECIMAL(22, 2)) AS amount_paid
+FROM kept GROUP BY user_id, window_start
+""")
+
+
+def late_marks(landings: DataFrame) -> DataFrame:
+    """``(landed_at, mark)``: the greatest event time among files that landed strictly earlier, null for the first.
+
+    ``landings`` has one or more rows ``(landed_at, greatest)`` per landing time.
     """
-    ev = (accepted.withColumn("event_time", utc_instant("event_timestamp"))
-          .withWatermark("event_time", delay)
-          .withColumn("window", F.window("event_time", "30 minutes"))
-          # As plain microseconds: a second event-time column is not allowed.
-          .withColumn("_event_micros", F.unix_micros("event_time")))
-    unique = ev.dropDuplicates(["user_id", "window", "event_id"])
-    return unique.groupBy("user_id", "window").agg(
-        F.count(F.lit(1)).alias("events"),
-        count_type(VIEW).alias("views"),
-        count_type(CART).alias("carts"),
-        count_type(PURCHASE).alias("purchases"),
-        money_sum("price_paid").alias("amount_paid"),
-        F.max("_event_micros").alias("max_event_micros"),
-    )
-
-
-def _upsert_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    return write
-
-
-def start_session_stream(accepted: DataFrame, updates_dir: str, checkpoint_dir: str,
-                         delay: str = SESSION_DELAY, available_now: bool = True) -> StreamingQuery:
-    """Maintains session windows; each batch writes its changed windows.
-
-    The sink is a change log partitioned by batch id; :func:`read_sessions`
-    keeps the latest version of each window.
+    each = landings.groupBy("landed_at").agg(F.max("greatest").alias("greatest"))
+    # One row per landing time, so the single ordered partition stays small.
+    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    return each.select("landed_at", F.max("greatest").over(earlier).alias("mark"))
+
+
+def session_counts(events: DataFrame) -> DataFrame:
+    """Events per user and half hour, with counts by type and the amount paid."""
+    window = F.window("event_timestamp", "30 minutes")
+    return events.groupBy("user_id", window.alias("window")).agg(
+        F.count(F.lit(1)).alias("events"), count_type(VIEW).alias("views"), count_type(CART).alias("carts"),
+        count_type(PURCHASE).alias("purchases"), money_sum("price_paid").alias("amount_paid"),
+    ).select("user_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+             "events", "views", "carts", "purchases", "amount_paid")
+
+
+def _count_batch(path: str, delay: str, remember: str | None):
+    """Adds one micro-batch to the tables under ``path``; doing it again with the same batch changes nothing."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def part(table: str) -> str:
+            return f"{path}/{table}/batch_id={batch_id}"
+
+        batch.select("event_id", "user_id", "event_timestamp", "event_type", "price_paid", *_ARRIVAL).write.mode("overwrite").parquet(part("arrivals"))
+        arrivals = spark.read.schema(_ARRIVALS_SCHEMA).parquet(f"{path}/arrivals")
+        now = arrivals.where(F.col("batch_id") == batch_id)
+        now.groupBy("landed_at").agg(F.max("event_timestamp").alias("greatest")).write.mode("overwrite").parquet(part("landings"))
+        landings = spark.read.schema(_MARKS_SCHEMA).parquet(f"{path}/landings").where(F.col("batch_id") <= batch_id)
+        start = landings.where(F.col("batch_id") == batch_id).agg(F.min("landed_at")).first()[0]
+        if start is None:
+            return
+        # All that landed before this batch counts as one earlier landing.
+        before = F.lit(start) - F.expr("INTERVAL 1 MICROSECOND")
+        marks = late_marks(landings.withColumn("landed_at", F.greatest("landed_at", before)))
+
+        copy = F.row_number().over(Window.partitionBy("event_id").orderBy(*_ARRIVAL))
+        first = now.withColumn("copy", copy).where("copy = 1")
+        known = arrivals.where(F.col("batch_id") < batch_id)
+        if remember:
+            known = known.where(F.col("landed_at") >= F.lit(start) - F.expr(f"INTERVAL {remember}"))
+        first = first.join(known.select("event_id"), "event_id", "left_anti").join(marks, "landed_at")
+        window_end = F.window("event_timestamp", "30 minutes")["end"]
+        in_time = F.col("mark").isNull() | (window_end > F.col("mark") - F.expr(f"INTERVAL {delay}"))
+        session_counts(first.where(in_time)).write.mode("overwrite").parquet(part("sessions"))
+    return count
+
+
+def start_session_stream(accepted: DataFrame, path: str, checkpoint_dir: str, delay: str = SESSION_DELAY,
+                         remember: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Counts half-hour sessions over a stream of accepted events, whatever files a micro-batch holds.
+
+    Files must arrive in the order of ``landed_at``. Each file is judged by a
+    mark of its own: the greatest event time among files that landed strictly
+    earlier. An event whose window ended ``delay`` or more before that mark is
+    late and not counted. Spark's watermark can't say this, as it is one mark
+    for all files of a micro-batch.
+
+    The first copy of an event to arrive stands for it. Later copies are
+    looked up among all earlier arrivals, or only among those that landed at
+    most ``remember`` (such as ``"7 days"``) before, which bounds that search.
+
+    Each micro-batch keeps its arrivals, landing marks and counts in
+    partitions of its own under ``path``, so one that is repeated after a
+    restart replaces what its first attempt wrote.
     """
-    out = session_windows(accepted, delay).select(
-        "user_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "events", "views", "carts", "purchases", "amount_paid", "max_event_micros")
-    writer = (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_upsert_batch(updates_dir)))
+    writer = accepted.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_count_batch(path, delay, remember))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_sessions(spark: SparkSession, updates_dir: str, delay: str = SESSION_DELAY) -> DataFrame:
-    """Current session windows from the change log: latest valid batch per window.
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Current sessions of a session stream: the counts of all its micro-batches, summed."""
+    schema = ("user_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, events bigint, views bigint, carts bigint, "
+              "purchases bigint, amount_paid decimal(22,2)")
+    counts = ("events", "views", "carts", "purchases")
+    return spark.read.schema(schema).parquet(f"{path}/sessions").groupBy("user_id", "window_start", "window_end").agg(
+        *(F.sum(c).alias(c) for c in counts), F.sum("amount_paid").cast("decimal(22,2)").alias("amount_paid"))
 
-    An update is valid when its window ends after the watermark of its
-    batch, W - ``delay``, W being the greatest event time written by
-    earlier batches; a later update of a window that was already late is
-    the transient one Spark makes before evicting it, and is dropped. The
-    watermarks come from one row per batch.
-    """
-    log = spark.read.parquet(updates_dir)
-    per_batch = log.groupBy("batch_id").agg(F.max("max_event_micros").alias("_batch_max"))
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch_id",
-        (F.timestamp_micros(F.max("_batch_max").over(earlier)) - F.expr(f"INTERVAL {delay}")).alias("_watermark"))
-    valid = log.join(marks, "batch_id").where(
-        F.col("_watermark").isNull() | (F.col("window_end") > F.col("_watermark")))
-    w = Window.partitionBy("user_id", "window_start").orderBy(F.desc("batch_id"))
-    latest = valid.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-    return latest.select(
-        "user_id",
-        utc_wall_clock("window_start").alias("window_start"),
-        utc_wall_clock("window_end").alias("window_end"),
-        "events", "views", "carts", "purchases", "amount_paid")
+
+# The monitor's rows over the relation tagged: days and reasons with their line counts.
+REJECTION_MONITOR_SQL = """
+SELECT dt, rejection_reason, count(*) AS rejected, any_value(n) AS input_lines
+FROM tagged JOIN (SELECT dt, count(*) AS n FROM tagged GROUP BY dt) USING (dt)
+WHERE rejection_reason IS NOT NULL GROUP BY dt, rejection_reason
+"""
 
 
 def rejection_counts(tagged: DataFrame) -> DataFrame:

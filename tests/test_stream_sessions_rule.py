@@ -3,9 +3,10 @@
 Landing files are made up for the test: a handful of events per file, with
 arrival order fixed by modification times. The rule: a file's events are
 judged against W, the greatest accepted event time of files that landed
-before it; an event whose half-hour window ends at or before W - 49 hours
-is dropped; a copy of a kept event adds nothing. A restart on the same
-checkpoint resumes from the saved state.
+strictly earlier; an event whose half-hour window ends at or before W - 49
+hours is dropped; the first copy of an event to arrive stands for it. The
+result does not depend on how files are grouped into micro-batches, and a
+restart on the same checkpoint resumes from the saved state.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pandas as pd
+import pytest
 
 from silverline.sources.landing import read_products, read_users
 from silverline.streaming.monitors import read_sessions, start_session_stream
@@ -45,9 +47,16 @@ FIRST = [
                                            _event("a2", "2026-04-01T10:20:00", 1, "purchase", 10.5)]),
     ("2026-04-04", "2026-04-04 14:00:00", [_event("b1", "2026-04-04T00:10:00", 2),      # copy
                                            _event("d1", "2026-04-04T00:15:00", 2, "add_to_cart")]),
+    # Two files that land together: neither moves the mark of the other.
+    ("2026-04-06", "2026-04-06 09:00:00", [_event("f1", "2026-04-06T03:00:00", 1)]),
+    ("2026-04-02", "2026-04-06 09:00:00", [_event("f2", "2026-04-02T20:00:00", 1),      # kept
+                                           _event("f3", "2026-04-01T22:00:00", 1)]),    # late
+    # A changed copy of an event, in another window and of another user, adds nothing.
+    ("2026-04-06", "2026-04-06 10:00:00", [_event("f1", "2026-04-06T08:00:00", 2, "purchase", 9.0)]),
 ]
 AFTER_RESTART = [
-    ("2026-04-02", "2026-04-04 15:00:00", [_event("e1", "2026-04-01T23:25:00", 3, "purchase", 4.25),
+    ("2026-04-05", "2026-04-06 15:00:00", [_event("e1", "2026-04-04T23:25:00", 3, "purchase", 4.25),
+                                           _event("d1", "2026-04-05T00:15:00", 2, "add_to_cart"),  # changed copy
                                            _event("e2", "2026-04-01T20:00:00", 3)]),   # late
 ]
 
@@ -64,21 +73,16 @@ def _land(folder, files, start_index):
 
 
 def _expected(files):
-    w = None
     kept, seen = [], set()
-    for _, _, events in files:
-        file_max = None
+    for _, landed, events in files:
+        earlier = [dt.datetime.fromisoformat(e["event_timestamp"]) for _, at, es in files if at < landed for e in es]
         for e in events:
             ts = dt.datetime.fromisoformat(e["event_timestamp"])
             start = ts.replace(minute=ts.minute - ts.minute % 30, second=0)
-            file_max = ts if file_max is None else max(file_max, ts)
-            if w is not None and start + HALF_HOUR <= w - DELAY:
-                continue
-            if e["event_id"] in seen:
-                continue
+            late = earlier and start + HALF_HOUR <= max(earlier) - DELAY
+            if e["event_id"] not in seen and not late:
+                kept.append((e, start))
             seen.add(e["event_id"])
-            kept.append((e, start))
-        w = file_max if w is None else max(w, file_max)
     rows = defaultdict(lambda: [0, 0, 0, 0, Decimal("0.00")])
     for e, start in kept:
         r = rows[(e["user_id"], start)]
@@ -101,19 +105,34 @@ def _dimensions(spark, folder):
             read_users(spark, os.path.join(folder, "users.parquet")))
 
 
-def _run(spark, landing, products, users, out):
-    build = tagged_stream(spark, landing, products, users, max_files_per_trigger=1)
-    start_session_stream(build.accepted(), os.path.join(out, "updates"),
-                         os.path.join(out, "checkpoint")).awaitTermination()
-    return {tuple(r) for r in read_sessions(spark, os.path.join(out, "updates")).collect()}
+def _run(spark, landing, products, users, out, files_per_batch, remember=None):
+    build = tagged_stream(spark, landing, products, users, max_files_per_trigger=files_per_batch)
+    start_session_stream(build.accepted(), os.path.join(out, "state"), os.path.join(out, "checkpoint"), remember=remember).awaitTermination()
+    return {tuple(r) for r in read_sessions(spark, os.path.join(out, "state")).collect()}
 
 
-def test_late_files_copies_and_restart(spark, tmp_path):
+@pytest.mark.parametrize("files_per_batch, remember", [(1, None), (3, "10 days"), (None, None)])
+def test_late_files_copies_and_restart(spark, tmp_path, files_per_batch, remember):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     products, users = _dimensions(spark, str(tmp_path))
+    run = lambda: _run(spark, landing, products, users, out, files_per_batch, remember)
     _land(landing, FIRST, 0)
-    assert _run(spark, landing, products, users, out) == _expected(FIRST)
+    assert run() == _expected(FIRST)
     # A restart with nothing new changes nothing; new files continue from the state.
-    assert _run(spark, landing, products, users, out) == _expected(FIRST)
+    assert run() == _expected(FIRST)
     _land(landing, AFTER_RESTART, len(FIRST))
-    assert _run(spark, landing, products, users, out) == _expected(FIRST + AFTER_RESTART)
+    assert run() == _expected(FIRST + AFTER_RESTART)
+
+
+def test_repeating_a_batch_changes_nothing(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    products, users = _dimensions(spark, str(tmp_path))
+    _land(landing, FIRST, 0)
+    once = _run(spark, landing, products, users, out, 2)
+    # Without its commit the last micro-batch counts as unfinished, as after a crash.
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert _run(spark, landing, products, users, out, 2) == once
