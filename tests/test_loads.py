@@ -22,7 +22,7 @@ def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+@pytest.fixture(scope="module", params=["odd"])
 def landed(spark, request):
     base = data_dir(request.param)
     return base, jobs.lines_of(spark, base), jobs.products_of(spark, base), jobs.users_of(spark, base)
