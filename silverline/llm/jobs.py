@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.llm.clusters import cluster_vectors, whole_vectors
+from silverline.llm.collocations import collocations
 from silverline.llm.knn import top_inner_products, whole_numbers
 from silverline.llm.langid import fit_languages, in_held_out_fold, predict_language
 from silverline.llm.lines import repeated_lines
 from silverline.llm.main_text import extract_main_text
 from silverline.llm.packing import pack_documents
+from silverline.llm.personal_data import KINDS, personal_data, spans_text
 from silverline.llm.repeats import repeated_passages
 from silverline.llm.sharding import sharded_documents
 from silverline.llm.simhash import fingerprint_hex, near_duplicates
@@ -29,6 +32,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 SHARDS = 16
 # One vector in so many is a query.
 QUERY_STEP = 50
+VECTOR_SIZE = 64
+CLUSTER_SCALE = 1024
+CLUSTER_SEED = 3
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -106,3 +112,20 @@ def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(_table(spark, base_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding of full length, with its distance and the sums of distances."""
+    return cluster_vectors(whole_vectors(_table(spark, base_dir, "embeddings"), VECTOR_SIZE, CLUSTER_SCALE), CLUSTER_SEED)
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of strict formats, and all spans."""
+    found = personal_data(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("strict", lambda m, kind=kind: m["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(spans_text(F.col("strict")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations(_table(spark, base_dir, "documents"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from silverline.runtime import work_dir
 
@@ -13,7 +13,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: later steps survive the loss of any executor and
     never repeat the work behind ``df``.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
+    return stored_at(df, work_dir(df.sparkSession, name))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path``, a new folder that the caller made up with ``work_dir``, and read back."""
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a table that the same job stored and no longer reads. Never call it with a path from elsewhere."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
