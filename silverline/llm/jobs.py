@@ -122,7 +122,8 @@ def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of strict formats, and all spans."""
     found = personal_data(_table(spark, base_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("strict", lambda m, kind=kind: m["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    count = lambda kind: F.size(F.filter("strict", lambda m: m["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(spans_text(F.col("strict")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
 
 

@@ -4,17 +4,17 @@ Lines within a few edits of each other are found by a segment-partition join.
 A line is cut into one segment more than the edits allowed, so at least one
 segment of it occurs unchanged in any line that close, and near its own place.
 Segments are indexed with their number and the line's length; longer and equal
-lines probe that index with the few substrings that can match. Of the lines
-that share a key, those whose characters differ too much for so few edits are
-never paired; a banded edit distance then verifies the others. In short lines
-a few edits change the meaning, so only their exact copies are repeats.
+lines probe that index with the few substrings that can match. A banded edit distance
+verifies lines that share a key, first against a few lines that stand for the
+group, so that a group of near copies has few links. In short lines a few edits
+change the meaning, so only their exact copies are repeats.
 
 All work is done by DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.llm.components import connected_components
@@ -23,6 +23,8 @@ from silverline.llm.tables import stored
 MAX_EDITS = 2
 # Shorter lines repeat only lines that equal them.
 LEAST_CHARS = 20
+# Lines that stand for the group of lines under one key.
+HEADS = 12
 # Line ids (8 bytes each) that may be broadcast to pick the candidates' texts.
 MOST_BROADCAST_IDS = 5_000_000
 
@@ -58,41 +60,55 @@ def _signature_keys(line: Column, length: Column, max_edits: int) -> tuple[list[
     return index, probes
 
 
-def _odd_characters(line: Column) -> Column:
-    """64 bits, one for each class of characters, set where the line holds an odd number of them.
-
-    An edit adds, removes or replaces one character, so it flips at most two bits.
-    """
-    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    bits = F.aggregate(F.split(line, ""), none, lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(c))))
-    # Never null, or Spark would work it out once more to filter out nulls.
-    return F.coalesce(bits, none)
+def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``(key, probe, id)`` of all lines that share a key with another line, where one of them is indexed under it."""
+    index, probes = _signature_keys(F.col("line"), F.char_length("line"), max_edits)
+    signed = lines.select(F.xxhash64("line").alias("id"), F.posexplode_outer(F.array(*index, *probes)).alias("nth", "key"))
+    signed = signed.select("key", (F.col("nth") >= len(index)).alias("probe"), "id").repartition("key")
+    group = Window.partitionBy("key").orderBy("probe", "id")
+    met = signed.select("*", F.first("probe").over(group).alias("only_probes"), F.lag("id").over(group).alias("last"), F.lead("id").over(group).alias("next"))
+    other = lambda name: F.coalesce(F.col(name) != F.col("id"), F.lit(False))
+    return met.where(~F.col("only_probes") & (other("last") | other("next"))).select("key", "probe", "id")
 
 
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Links ``(a, b)`` between the ids of different lines within ``max_edits`` edits.
-
-    ``lines`` has one column ``line`` of distinct texts; a line's id is its
-    64-bit hash. Every such pair is found.
+    """Links ``(a, b)`` between the ids of different lines that connect all those within ``max_edits`` edits.
+
+    ``lines`` has one column ``line``, repeats allowed; a line's id is its
+    64-bit hash. Lines under one key form a group, and a few of them, each far
+    from the others, are its heads. Lines near a head are linked to it. Two
+    lines are compared only if no head is near both or shows, by its distance
+    to each, that they are too far apart. So near copies, however many, have a
+    few links each.
     """
-    length = F.char_length("line")
-    index, probes = _signature_keys(F.col("line"), length, max_edits)
-    signed = lines.select(F.xxhash64("line").alias("id"), _odd_characters(F.col("line")).alias("odd"), F.array(*index, *probes).alias("keys"))
-    signed = signed.select("id", "odd", F.posexplode_outer("keys").alias("nth", "key")).repartition("key")
-    # A condition on both sides keeps them alike, so Spark signs and shuffles the lines once.
-    pairs = signed.toDF("a", "odd_a", "nth_a", "key").join(signed.toDF("b", "odd_b", "nth_b", "key"), "key")
-    pairs = pairs.where((F.col("a") < F.col("b")) & (F.least("nth_a", "nth_b") < len(index)))
-    pairs = pairs.where(F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * max_edits).select("a", "b")
-    pairs = stored(pairs.distinct(), "line-candidates")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    shared = stored(_shared_segments(lines.distinct(), max_edits), "shared-segments")
+    needed = shared.select("id").distinct()
     if needed.count() <= MOST_BROADCAST_IDS:
         needed = F.broadcast(needed)
-    texts = lines.withColumn("id", F.xxhash64("line")).join(needed, "id", "left_semi")
-    texts = stored(texts.select("id", "line"), "candidate-lines")
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-    return both.where(F.levenshtein("line_a", "line_b", max_edits) >= 0).select("a", "b")
+    texts = lines.withColumn("id", F.xxhash64("line")).join(needed, "id", "left_semi").dropDuplicates(["id"])
+
+    rows, headed = shared.join(texts, "id"), F.lit(False)
+    group = Window.partitionBy("key").orderBy("probe", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for k in range(HEADS):
+        rows = rows.withColumn("head", F.first(F.when(~headed, F.struct("id", "line")), ignorenulls=True).over(group))
+        apart = F.levenshtein("line", "head.line", 2 * max_edits)
+        rows = rows.withColumn(f"apart_{k}", F.when(apart < 0, 2 * max_edits + 1).otherwise(apart)).withColumn(f"head_{k}", F.col("head.id")).drop("head")
+        headed = headed | (F.col(f"apart_{k}") <= max_edits)
+    rows = stored(rows, "segment-groups")
+
+    near_heads = F.array_compact(F.array(*(F.when(F.col(f"apart_{k}") <= max_edits, F.col(f"head_{k}")) for k in range(HEADS))))
+    to_heads = rows.select("id", F.explode(near_heads).alias("head")).where("id <> head").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
+
+    def settled(k: int) -> Column:
+        a, b = F.col(f"a.apart_{k}"), F.col(f"b.apart_{k}")
+        return F.coalesce((F.greatest(a, b) <= max_edits) | (F.abs(a - b) > max_edits), F.lit(False))
+
+    pairs = rows.where(F.col("apart_0") > max_edits).alias("a").join(rows.alias("b"), "key").where(~F.col("a.probe") | ~F.col("b.probe"))
+    once = (F.col("b.apart_0") <= max_edits) | (F.col("a.id") < F.col("b.id"))
+    for condition in (once, *(~settled(k) for k in range(HEADS)), F.levenshtein("a.line", "b.line", max_edits) >= 0):
+        pairs = pairs.where(condition)
+    between = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).where("a <> b")
+    return to_heads.unionByName(between).distinct()
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,7 +123,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "d
     one document; each id should stand for one text.
     """
     every = _occurrences(docs, id_col, text_col)
-    links = near_lines(_long(every).select("line").distinct(), max_edits)
+    links = near_lines(_long(every).select("line"), max_edits)
     classes = connected_components(links)
 
     # One row for each document and distinct line, so no frequent line is gathered in one task.

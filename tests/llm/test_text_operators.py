@@ -58,20 +58,52 @@ def test_signature_masks_miss_no_link():
             assert any(difference & mask == 0 for mask in masks)
 
 
-def test_near_lines_match_brute_force(spark):
+def parted(nodes, links):
+    """The parts that links leave of a set of nodes."""
+    parts = {n: {n} for n in nodes}
+    for a, b in links:
+        if parts[a] is not parts[b]:
+            small, large = sorted((parts[a], parts[b]), key=len)
+            large |= small
+            parts |= dict.fromkeys(small, large)
+    return {frozenset(part) for part in parts.values()}
+
+
+def edited_lines():
     rng = random.Random(3)
     base = ["".join(rng.choice("abc ") for _ in range(rng.randrange(22, 40))) for _ in range(15)]
-    made = {b for b in base}
-    for b in base * 4:
+    for b in base * 5:
         chars = list(b)
-        for _ in range(rng.randrange(1, 4)):
+        for _ in range(rng.randrange(4)):
             chars[rng.randrange(len(chars))] = rng.choice(["", "x", "yz"])
-        made.add("".join(chars))
-    table = spark.createDataFrame([(m,) for m in sorted(made)], "line string")
+        yield "".join(chars)
+
+
+def numbered_lines():
+    return (f"This is copy number {k:03} of one and the same line" for k in range(1000))
+
+
+def reworded_lines():
+    """Copies of a line, each with other words replaced, so that most are far apart and some are near."""
+    rng = random.Random(4)
+    words = made_up_texts(1, 5)[0].split() * 3
+    for _ in range(300):
+        copy = list(words)
+        for _ in range(rng.randrange(1, 3)):
+            copy[rng.randrange(8)] += rng.choice(["s", "ed", "ing"])
+        yield " ".join(copy)
+
+
+@pytest.mark.parametrize("made", [edited_lines, numbered_lines, reworded_lines])
+def test_near_lines_match_brute_force(spark, made):
+    table = spark.createDataFrame([(m,) for m in sorted(set(made()))], "line string").repartition(4)
     ids = dict(table.select("line", F.xxhash64("line")).collect())
-    pairs = table.alias("p").join(table.alias("q"), F.expr("p.line < q.line and levenshtein(p.line, q.line) <= 2")).select("p.line", "q.line")
+    pairs = table.alias("p").join(table.alias("q"), F.expr("p.line < q.line and levenshtein(p.line, q.line, 2) >= 0")).select("p.line", "q.line")
     want = {tuple(sorted((ids[a], ids[b]))) for a, b in pairs.collect()}
-    assert want and {tuple(r) for r in lines.near_lines(table).collect()} == want
+    found = {tuple(r) for r in lines.near_lines(table.union(table.limit(3))).collect()}
+    assert found and found <= want
+    assert parted(ids.values(), found) == parted(ids.values(), want)
+    assert len(found) <= 12 * len(ids)
 
 
 def test_repeated_lines_keep_the_first(spark):
