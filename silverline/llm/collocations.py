@@ -7,16 +7,22 @@ everything: a stripe's entries count phrases, its sum counts the prefix, and
 its greatest entry tells whether a longer phrase subsumes the prefix. Stripes
 are cut by a hash of the next word, so the stripe of a very frequent prefix is
 spread over many tasks.
+
+One-word prefixes are counted first. A phrase of three words can only be
+frequent if both pairs in it are, so tasks then leave out most others, using a
+bitmap of the frequent pairs. The bitmap has a bounded size; once it is full it
+leaves out fewer, and the result stays the same.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +34,19 @@ LEAST_COUNT = 10
 # A phrase is dropped if a longer one makes up this many percent of its occurrences.
 SUBSUMED_PERCENT = 50
 MOST_PHRASES = 2000
-STRIPE_PARTS = 32
+STRIPE_PARTS = 8
 
 # Words counted before a task hands out its stripes, which bounds its memory.
-_CHUNK_WORDS = 1_000_000
+_CHUNK_WORDS = 2_000_000
 _SLICE_BYTES = 1 << 20
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes(ord(".") if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Bits of the bitmap of frequent pairs: so many for each pair, 32 MB at most.
+_BITS_PER_PAIR = 16
+_MOST_BITS = 1 << 28
+_HASH_SEED = 42
+# Bits in one value of Spark's bitmap_construct_agg.
+_BUCKET_BITS = 1 << 15
 _STRIPES = "lang string, prefix string, prefix_words int, part int, words array<string>, counts array<bigint>"
 
 
@@ -53,78 +65,115 @@ def _words(text: str) -> Iterator[list[bytes]]:
         yield part.replace(b".", b" . ").split() + [b"."]
 
 
-def _stripes(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """Stripes of one- and two-word prefixes in a run of word numbers; 0 ends a piece."""
-    size, names = len(words), pa.array([w.decode("utf-8", "surrogatepass") for w in words], pa.string())
-    parts = np.fromiter((zlib.crc32(w) % STRIPE_PARTS for w in words), np.int64, size)
-
-    def batch(prefixes: np.ndarray, texts: pa.Array, n_words: int, nexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        key = prefixes * STRIPE_PARTS + parts[nexts]
-        order = np.argsort(key, kind="stable")
-        key, nexts, counts = key[order], nexts[order], counts[order]
-        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        offsets = pa.array(np.r_[starts, len(key)].astype(np.int32))
-        ended = pa.array(nexts == 0)
-        following = pc.if_else(ended, pa.scalar(None, pa.string()), names.take(pa.array(nexts)))
-        n = len(starts)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * n, pa.string()), texts.take(pa.array(key[starts] // STRIPE_PARTS)), pa.array(np.full(n, n_words, np.int32)),
-             pa.array((key[starts] % STRIPE_PARTS).astype(np.int32)), pa.ListArray.from_arrays(offsets, following),
-             pa.ListArray.from_arrays(offsets, pa.array(counts))],
-            names=["lang", "prefix", "prefix_words", "part", "words", "counts"])
-
-    first = np.flatnonzero(ids[:-1])
-    if not len(first):
-        return
-    pairs, pair_of, counts = np.unique(ids[first] * size + ids[first + 1], return_inverse=True, return_counts=True)
-    yield batch(pairs // size, names, 1, pairs % size, counts)
-
-    whole = np.flatnonzero(ids[first + 1])
-    if not len(whole):
-        return
-    triples, counts = np.unique(pair_of[whole] * size + ids[first[whole] + 2], return_counts=True)
-    of_pair, pairs_used = np.unique(triples // size, return_inverse=True)[::-1]
-    used = pairs[pairs_used]
-    texts = pc.binary_join_element_wise(names.take(pa.array(used // size)), names.take(pa.array(used % size)), " ")
-    yield batch(of_pair, texts, 2, triples % size, counts)
-
-
-def _count_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    open_runs: dict[str, tuple[WordNumbers, list[int]]] = {}
-
-    def hand_out(lang: str) -> Iterator[pa.RecordBatch]:
-        numbers, ids = open_runs.pop(lang)
-        yield from _stripes(lang, np.array(ids, np.int64), list(numbers))
-
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            for words in _words(text.as_py()):
-                if lang not in open_runs:
-                    open_runs[lang] = WordNumbers(), [0]
-                    open_runs[lang][0][b"."]  # numbered 0
-                numbers, ids = open_runs[lang]
-                ids.extend(map(numbers.__getitem__, words))
-                if sum(len(run) for _, run in open_runs.values()) > _CHUNK_WORDS:
-                    yield from hand_out(max(open_runs, key=lambda k: len(open_runs[k][1])))
-    for lang in list(open_runs):
-        yield from hand_out(lang)
+def _batch(lang: str, words: list[bytes], names: pa.Array, prefixes: np.ndarray, texts: pa.Array, n_words: int, nexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Stripes of the prefixes numbered as in ``texts``, from counts of each prefix and next word; word 0 ends a piece."""
+    parts = np.fromiter((zlib.crc32(w) % STRIPE_PARTS for w in words), np.int64, len(words))
+    key = prefixes * STRIPE_PARTS + parts[nexts]
+    order = np.argsort(key, kind="stable")
+    key, nexts, counts = key[order], nexts[order], counts[order]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    offsets = pa.array(np.r_[starts, len(key)].astype(np.int32))
+    following = pc.if_else(pa.array(nexts == 0), pa.scalar(None, pa.string()), names.take(pa.array(nexts)))
+    n = len(starts)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * n, pa.string()), texts.take(pa.array(key[starts] // STRIPE_PARTS)), pa.array(np.full(n, n_words, np.int32)),
+         pa.array((key[starts] % STRIPE_PARTS).astype(np.int32)), pa.ListArray.from_arrays(offsets, following),
+         pa.ListArray.from_arrays(offsets, pa.array(counts))],
+        names=["lang", "prefix", "prefix_words", "part", "words", "counts"])
+
+
+def _names(words: list[bytes]) -> pa.Array:
+    return pa.array([w.decode("utf-8", "surrogatepass") for w in words], pa.string())
+
+
+def _word_stripes(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Stripes of one-word prefixes in a run of word numbers."""
+    first, size, names = np.flatnonzero(ids[:-1]), len(words), _names(words)
+    if len(first):
+        pairs, counts = np.unique(ids[first] * size + ids[first + 1], return_counts=True)
+        yield _batch(lang, words, names, pairs // size, names, 1, pairs % size, counts)
+
+
+def _pair_stripes(bitmap: np.ndarray) -> Callable[[str, np.ndarray, list[bytes]], Iterator[pa.RecordBatch]]:
+    """Stripes of two-word prefixes, where the bitmap has both pairs of a phrase."""
+
+    def stripes(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, _HASH_SEED) for w in words), np.uint64, len(words))[ids]
+        places = (hashes[:-1] ^ hashes[1:] << np.uint64(1)) & np.uint64(8 * len(bitmap) - 1)
+        frequent = (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool) & (ids[:-1] > 0) & (ids[1:] > 0)
+        first = np.flatnonzero(frequent[:-1] & frequent[1:])
+        if not len(first):
+            return
+        size, names = len(words), _names(words)
+        pairs, pair_of = np.unique(ids[first] * size + ids[first + 1], return_inverse=True)
+        triples, counts = np.unique(pair_of * size + ids[first + 2], return_counts=True)
+        texts = pc.binary_join_element_wise(names.take(pa.array(pairs // size)), names.take(pa.array(pairs % size)), " ")
+        yield _batch(lang, words, names, triples // size, texts, 2, triples % size, counts)
+
+    return stripes
+
+
+def _count_stripes(stripes: Callable[[str, np.ndarray, list[bytes]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts texts into stripes, a bounded run of words at a time."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_runs: dict[str, tuple[WordNumbers, list[int]]] = {}
+
+        def hand_out(lang: str) -> Iterator[pa.RecordBatch]:
+            numbers, ids = open_runs.pop(lang)
+            yield from stripes(lang, np.array(ids, np.int64), list(numbers))
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                for words in _words(text.as_py()):
+                    if lang not in open_runs:
+                        open_runs[lang] = WordNumbers(), [0]
+                        open_runs[lang][0][b"."]  # numbered 0
+                    numbers, ids = open_runs[lang]
+                    ids.extend(map(numbers.__getitem__, words))
+                    if sum(len(run) for _, run in open_runs.values()) > _CHUNK_WORDS:
+                        yield from hand_out(max(open_runs, key=lambda k: len(open_runs[k][1])))
+        for lang in list(open_runs):
+            yield from hand_out(lang)
+
+    return count
+
+
+def _merged(stripes: DataFrame, least_count: int) -> DataFrame:
+    """Stripes with equal keys added up word by word; ``entries`` keeps the words seen ``least_count`` times."""
+    # Equal keys are in one task after this, so the sums below move no rows.
+    counts = stripes.repartition("lang", "prefix", "part").select("lang", "prefix", "prefix_words", "part", F.explode(F.arrays_zip("words", "counts")).alias("e"))
+    counts = counts.groupBy("lang", "prefix", "prefix_words", "part", F.col("e.words").alias("word")).agg(F.sum("e.counts").alias("n"))
+    frequent = F.when(F.col("word").isNotNull() & (F.col("n") >= least_count), F.struct("word", "n"))
+    merged = counts.groupBy("lang", "prefix", "prefix_words", "part").agg(F.sum("n").alias("total"), F.collect_list(frequent).alias("entries"))
+    return merged.where((F.col("prefix_words") == 1) | (F.size("entries") > 0)).drop("part")
+
+
+def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
+    """Bytes with a bit set for each row of ``(prefix, word)``, at a place that only depends on the two."""
+    bits = min(max(_BITS_PER_PAIR * pairs.count(), _BUCKET_BITS), _MOST_BITS)
+    bits = 1 << (bits - 1).bit_length()
+    place = F.xxhash64("prefix").bitwiseXOR(F.shiftleft(F.xxhash64("word"), 1)).bitwiseAND(F.lit(bits - 1).cast("long"))
+    buckets = pairs.select(place.alias("at")).groupBy(F.floor(F.col("at") / _BUCKET_BITS).alias("bucket"))
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for bucket, part in buckets.agg(F.call_function("bitmap_construct_agg", F.col("at") % _BUCKET_BITS)).collect():
+        bitmap[bucket * len(part) : (bucket + 1) * len(part)] = np.frombuffer(part, np.uint8)
+    return bitmap
 
 
 def merged_stripes(docs: DataFrame, least_count: int = LEAST_COUNT, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``(lang, prefix, prefix_words, total, entries)``: stripes added up over all texts.
 
-    ``total`` counts the prefix; ``entries`` holds the next words that follow
-    it at least ``least_count`` times. A prefix has a row for each part of its
-    stripe, whose totals add up.
+    ``entries`` holds the next words that follow a prefix at least
+    ``least_count`` times; a prefix of two words without any has no row.
+    ``total`` counts a prefix of one word. A prefix has a row for each part of
+    its stripe, whose totals add up.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).cast("string").alias("lang"), F.col(text_col).alias("text")).where("text <> ''")
-    stripes = texts.mapInArrow(_count_stripes, _STRIPES).repartition("lang", "prefix", "part")
-    # Equal keys are in one task already, so the sums below move no rows.
-    counts = stripes.select("lang", "prefix", "prefix_words", "part", F.explode(F.arrays_zip("words", "counts")).alias("e"))
-    counts = counts.groupBy("lang", "prefix", "prefix_words", "part", F.col("e.words").alias("word")).agg(F.sum("e.counts").alias("n"))
-    frequent = F.when(F.col("word").isNotNull() & (F.col("n") >= least_count), F.struct("word", "n"))
-    merged = counts.groupBy("lang", "prefix", "prefix_words", "part").agg(F.sum("n").alias("total"), F.collect_list(frequent).alias("entries"))
-    return merged.where((F.col("prefix_words") == 1) | (F.size("entries") > 0)).drop("part")
+    of_words = stored(_merged(texts.mapInArrow(_count_stripes(_word_stripes), _STRIPES), least_count), "word-stripes")
+    bitmap = _pair_bitmap(of_words.select("prefix", F.explode("entries.word").alias("word")))
+    of_pairs = stored(_merged(texts.mapInArrow(_count_stripes(_pair_stripes(bitmap)), _STRIPES), least_count), "pair-stripes")
+    return of_words.unionByName(of_pairs)
 
 
 def _score(a: str, left: Column, right: Column) -> Column:
@@ -158,7 +207,7 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, subsumed_perce
     line ends. Null texts count as empty and a null language as ``und``;
     repeated rows count again; no words give no rows.
     """
-    stripes = stored(merged_stripes(docs, least_count, text_col, lang_col), "stripes")
+    stripes = merged_stripes(docs, least_count, text_col, lang_col)
     words = stripes.where("prefix_words = 1").groupBy("lang", F.col("prefix").alias("word")).agg(F.sum("total").alias("f"))
     phrases = stripes.select("lang", "prefix_words", "prefix", F.explode("entries").alias("e")).select("lang", "prefix_words", "prefix", "e.word", F.col("e.n").alias("a"))
     phrases = phrases.withColumn("phrase", F.concat_ws(" ", "prefix", "word"))
