@@ -4,10 +4,11 @@ Lines within a few edits of each other are found by a segment-partition join.
 A line is cut into one segment more than the edits allowed, so at least one
 segment of it occurs unchanged in any line that close, and near its own place.
 Segments are indexed with their number and the line's length; longer and equal
-lines probe that index with the few substrings that can match. A banded edit distance
-verifies lines that share a key, first against a few lines that stand for the
-group, so that a group of near copies has few links. In short lines a few edits
-change the meaning, so only their exact copies are repeats.
+lines probe that index with the few substrings that can match. A banded,
+bit-parallel edit distance verifies lines that share a key, in large groups
+first against a few lines that stand for the group, so that near copies have
+few links. In short lines a few edits change the meaning, so only their exact
+copies are repeats.
 
 All work is done by DataFrame expressions.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.llm.components import connected_components
+from silverline.llm.edits import MOST_EDITS, edit_distance
 from silverline.llm.tables import stored
 
 MAX_EDITS = 2
@@ -25,6 +27,8 @@ MAX_EDITS = 2
 LEAST_CHARS = 20
 # Lines that stand for the group of lines under one key.
 HEADS = 12
+# Lines under one key that are compared pair by pair.
+SMALL_GROUP = 8
 # Line ids (8 bytes each) that may be broadcast to pick the candidates' texts.
 MOST_BROADCAST_IDS = 5_000_000
 
@@ -71,28 +75,28 @@ def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     return met.where(~F.col("only_probes") & (other("last") | other("next"))).select("key", "probe", "id")
 
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Links ``(a, b)`` between the ids of different lines that connect all those within ``max_edits`` edits.
+def _links_in_small_groups(rows: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """Links between lines that share a key with few others; each pair is compared once, whatever keys it shares."""
+    a, b = (rows.select("key", F.col("id").alias(name), F.col("probe").alias(f"probe_{name}")) for name in "ab")
+    pairs = a.join(b, "key").where((F.col("a") < F.col("b")) & (~F.col("probe_a") | ~F.col("probe_b"))).select("a", "b").distinct()
+    for name in "ab":
+        pairs = pairs.join(texts.toDF(name, f"line_{name}"), name)
+    return pairs.where(edit_distance(F.col("line_a"), F.col("line_b"), max_edits) <= max_edits).select("a", "b")
 
-    ``lines`` has one column ``line``, repeats allowed; a line's id is its
-    64-bit hash. Lines under one key form a group, and a few of them, each far
-    from the others, are its heads. Lines near a head are linked to it. Two
-    lines are compared only if no head is near both or shows, by its distance
-    to each, that they are too far apart. So near copies, however many, have a
-    few links each.
-    """
-    shared = stored(_shared_segments(lines.distinct(), max_edits), "shared-segments")
-    needed = shared.select("id").distinct()
-    if needed.count() <= MOST_BROADCAST_IDS:
-        needed = F.broadcast(needed)
-    texts = lines.withColumn("id", F.xxhash64("line")).join(needed, "id", "left_semi").dropDuplicates(["id"])
 
-    rows, headed = shared.join(texts, "id"), F.lit(False)
+def _links_in_large_groups(rows: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """Links that connect the lines of groups of any size.
+
+    A few lines of a group, each far from the others, are its heads. Lines near
+    a head are linked to it. Two lines are compared only if no head is near
+    both or shows, by its distance to each, that they are too far apart.
+    """
+    rows, headed, most = rows.join(texts, "id"), F.lit(False), min(2 * max_edits, MOST_EDITS)
     group = Window.partitionBy("key").orderBy("probe", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for k in range(HEADS):
         rows = rows.withColumn("head", F.first(F.when(~headed, F.struct("id", "line")), ignorenulls=True).over(group))
-        apart = F.levenshtein("line", "head.line", 2 * max_edits)
-        rows = rows.withColumn(f"apart_{k}", F.when(apart < 0, 2 * max_edits + 1).otherwise(apart)).withColumn(f"head_{k}", F.col("head.id")).drop("head")
+        apart = F.when(F.col("head").isNotNull(), edit_distance(F.col("line"), F.col("head.line"), most))
+        rows = rows.withColumn(f"apart_{k}", apart).withColumn(f"head_{k}", F.col("head.id")).drop("head")
         headed = headed | (F.col(f"apart_{k}") <= max_edits)
     rows = stored(rows, "segment-groups")
 
@@ -104,11 +108,27 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         return F.coalesce((F.greatest(a, b) <= max_edits) | (F.abs(a - b) > max_edits), F.lit(False))
 
     pairs = rows.where(F.col("apart_0") > max_edits).alias("a").join(rows.alias("b"), "key").where(~F.col("a.probe") | ~F.col("b.probe"))
-    once = (F.col("b.apart_0") <= max_edits) | (F.col("a.id") < F.col("b.id"))
-    for condition in (once, *(~settled(k) for k in range(HEADS)), F.levenshtein("a.line", "b.line", max_edits) >= 0):
+    once = (F.col("a.id") != F.col("b.id")) & ((F.col("b.apart_0") <= max_edits) | (F.col("a.id") < F.col("b.id")))
+    for condition in (once, *(~settled(k) for k in range(HEADS)), edit_distance(F.col("a.line"), F.col("b.line"), max_edits) <= max_edits):
         pairs = pairs.where(condition)
-    between = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).where("a <> b")
-    return to_heads.unionByName(between).distinct()
+    return to_heads.unionByName(pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")))
+
+
+def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Links ``(a, b)`` between the ids of different lines that connect all those within ``max_edits`` edits.
+
+    ``lines`` has one column ``line``, repeats allowed; a line's id is its
+    64-bit hash. Near copies, however many, have a few links each.
+    """
+    shared = _shared_segments(lines.distinct(), max_edits)
+    shared = stored(shared.withColumn("size", F.count("*").over(Window.partitionBy("key"))), "shared-segments")
+    needed = shared.select("id").distinct()
+    if needed.count() <= MOST_BROADCAST_IDS:
+        needed = F.broadcast(needed)
+    texts = lines.withColumn("id", F.xxhash64("line")).join(needed, "id", "left_semi").dropDuplicates(["id"])
+    texts = stored(texts.select("id", "line"), "candidate-lines")
+    small, large = (shared.where(condition).drop("size") for condition in (F.col("size") <= SMALL_GROUP, F.col("size") > SMALL_GROUP))
+    return _links_in_small_groups(small, texts, max_edits).unionByName(_links_in_large_groups(large, texts, max_edits)).distinct()
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,13 +12,13 @@ expressions, so texts are read once and only by DataFrame expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.llm.edits import let
+
 KINDS = ("email", "ip", "card", "phone")
 
 # Possessive repeats and the lookbehinds leave the matches as they are but keep long runs from being tried at every place.
@@ -73,11 +73,6 @@ _LEFT, _RIGHT = 32, 8
 _BLOCK = 256
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is worked out once however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def matches(text: Column, pattern: str) -> Column:
     """Matches of a pattern, leftmost and not overlapping, as an array of ``(start, end, value, before, after)``.
 
@@ -95,14 +90,14 @@ def matches(text: Column, pattern: str) -> Column:
             start = total(F.slice(blocks, 1, block)) + total(F.slice(sizes, block * _BLOCK + 1, i % _BLOCK)) + F.char_length(gaps[i])
             return F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value"),
                             F.right(gaps[i], F.lit(_LEFT)).alias("before"), F.left(gaps[i + 1], F.lit(_RIGHT)).alias("after"))
-        return _let(blocks, lambda b: F.transform(values, lambda v, i: at(v, i, b)))
+        return let(blocks, lambda b: F.transform(values, lambda v, i: at(v, i, b)))
 
     def sized(x: Column) -> Column:
         sizes = F.zip_with(F.slice(x["gaps"], 1, F.size(x["values"])), x["values"], lambda g, v: (F.char_length(g) + F.char_length(v)).cast("bigint"))
         return F.struct(x["gaps"].alias("gaps"), x["values"].alias("values"), sizes.alias("sizes"))
 
     found = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"))
-    return _let(found, lambda x: _let(sized(x), located))
+    return let(found, lambda x: let(sized(x), located))
 
 
 def _digits(value: Column) -> Column:
@@ -202,7 +197,7 @@ def personal_data(docs: DataFrame, model: SpanModel | None = None, text_col: str
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def judged(kind: str) -> Column:
-        score = lambda m: _let(F.array(*_features(kind, m)), model.score)
+        score = lambda m: let(F.array(*_features(kind, m)), model.score)
         rated = F.transform(matches(text, LOOSE[kind]), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), score(m).alias("score"), F.lit(KINDS.index(kind)).alias("kind")))
         return F.filter(rated, lambda m: m["score"] >= model.threshold)
 
@@ -218,9 +213,9 @@ def personal_data(docs: DataFrame, model: SpanModel | None = None, text_col: str
         names = F.array(*map(F.lit, KINDS))
         return F.transform(by_kind, lambda m: F.struct(names[m["kind"]].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
-    found = _let(F.concat(*(strict(k) for k in KINDS)), lambda s: F.struct(
+    found = let(F.concat(*(strict(k) for k in KINDS)), lambda s: F.struct(
         named(s).alias("strict"),
-        _let(F.array_sort(F.concat(s, *(judged(k) for k in KINDS))), lambda x: named(without_overlaps(x))).alias("spans")))
+        let(F.array_sort(F.concat(s, *(judged(k) for k in KINDS))), lambda x: named(without_overlaps(x))).alias("spans")))
     kept = [c for c in docs.columns if c not in ("strict", "spans")]
     # Through an array that is exploded, so that later columns don't search the texts again.
     return docs.select(*kept, F.explode(F.array(found)).alias("__found")).select(*kept, "__found.strict", "__found.spans")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from silverline.llm import knn, langid, lines, main_text, packing, repeats, sharding, simhash, templates, toxicity
+from silverline.llm.edits import edit_distance
 from silverline.llm.jobs import PIECE_VOCABULARY, WORD_TOKENIZER, tokenizer_file
 
 WORDS = "the river runs past old stones while quiet birds watch from tall green trees near town".split()
@@ -94,6 +95,16 @@ def reworded_lines():
         yield " ".join(copy)
 
 
+def test_edit_distance_of_all_pairs(spark):
+    rng = random.Random(6)
+    texts = ["", "a", "é😀", "ab" * 40] + ["".join(rng.choice("ab😀") for _ in range(rng.randrange(12))) for _ in range(60)]
+    table = spark.createDataFrame([(t,) for t in texts], "t string")
+    pairs = table.toDF("a").crossJoin(table.toDF("b"))
+    for most in (0, 2, 4):
+        wrong = pairs.where(edit_distance(F.col("a"), F.col("b"), most) != F.least(F.levenshtein("a", "b"), F.lit(most + 1)))
+        assert wrong.collect() == []
+
+
 @pytest.mark.parametrize("made", [edited_lines, numbered_lines, reworded_lines])
 def test_near_lines_match_brute_force(spark, made):
     table = spark.createDataFrame([(m,) for m in sorted(set(made()))], "line string").repartition(4)
