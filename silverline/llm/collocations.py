@@ -8,10 +8,11 @@ its greatest entry tells whether a longer phrase subsumes the prefix. Stripes
 are cut by a hash of the next word, so the stripe of a very frequent prefix is
 spread over many tasks.
 
-One-word prefixes are counted first. A phrase of three words can only be
-frequent if both pairs in it are, so tasks then leave out most others, using a
-bitmap of the frequent pairs. The bitmap has a bounded size; once it is full it
-leaves out fewer, and the result stays the same.
+Most pairs of words are rare, and a phrase of three words can only be frequent
+if both pairs in it are. So pairs are first counted by their hashes, and a
+bitmap of the frequent ones tells the tasks which next words to name; the others
+are counted together. The bitmap has a bounded size; once it is full, tasks
+name more words and the result stays the same.
 """
 
 from __future__ import annotations
@@ -82,46 +83,50 @@ def _batch(lang: str, words: list[bytes], names: pa.Array, prefixes: np.ndarray,
         names=["lang", "prefix", "prefix_words", "part", "words", "counts"])
 
 
-def _names(words: list[bytes]) -> pa.Array:
-    return pa.array([w.decode("utf-8", "surrogatepass") for w in words], pa.string())
+def _pair_hashes(ids: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """A hash of each word in a run and the next one."""
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, _HASH_SEED) for w in words), np.uint64, len(words))[ids]
+    return hashes[:-1] ^ hashes[1:] << np.uint64(1)
 
 
-def _word_stripes(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """Stripes of one-word prefixes in a run of word numbers."""
-    first, size, names = np.flatnonzero(ids[:-1]), len(words), _names(words)
-    if len(first):
-        pairs, counts = np.unique(ids[first] * size + ids[first + 1], return_counts=True)
-        yield _batch(lang, words, names, pairs // size, names, 1, pairs % size, counts)
+def _pair_counts(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Counts of the hashes of all pairs in a run of word numbers."""
+    hashes, counts = np.unique(_pair_hashes(ids, words)[(ids[:-1] > 0) & (ids[1:] > 0)], return_counts=True)
+    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["pair", "n"])
 
 
-def _pair_stripes(bitmap: np.ndarray) -> Callable[[str, np.ndarray, list[bytes]], Iterator[pa.RecordBatch]]:
-    """Stripes of two-word prefixes, where the bitmap has both pairs of a phrase."""
+def _stripes(bitmap: np.ndarray) -> Callable[[str, np.ndarray, list[bytes]], Iterator[pa.RecordBatch]]:
+    """Stripes of one- and two-word prefixes in a run of word numbers; next words are named if the bitmap has all pairs."""
 
     def stripes(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, _HASH_SEED) for w in words), np.uint64, len(words))[ids]
-        places = (hashes[:-1] ^ hashes[1:] << np.uint64(1)) & np.uint64(8 * len(bitmap) - 1)
+        places = _pair_hashes(ids, words) & np.uint64(8 * len(bitmap) - 1)
         frequent = (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool) & (ids[:-1] > 0) & (ids[1:] > 0)
+        size, names = len(words), pa.array([w.decode("utf-8", "surrogatepass") for w in words], pa.string())
+
+        first = np.flatnonzero(ids[:-1])
+        pairs, counts = np.unique(ids[first] * size + np.where(frequent[first], ids[first + 1], 0), return_counts=True)
+        if len(first):
+            yield _batch(lang, words, names, pairs // size, names, 1, pairs % size, counts)
+
         first = np.flatnonzero(frequent[:-1] & frequent[1:])
-        if not len(first):
-            return
-        size, names = len(words), _names(words)
         pairs, pair_of = np.unique(ids[first] * size + ids[first + 1], return_inverse=True)
         triples, counts = np.unique(pair_of * size + ids[first + 2], return_counts=True)
-        texts = pc.binary_join_element_wise(names.take(pa.array(pairs // size)), names.take(pa.array(pairs % size)), " ")
-        yield _batch(lang, words, names, triples // size, texts, 2, triples % size, counts)
+        if len(first):
+            texts = pc.binary_join_element_wise(names.take(pa.array(pairs // size)), names.take(pa.array(pairs % size)), " ")
+            yield _batch(lang, words, names, triples // size, texts, 2, triples % size, counts)
 
     return stripes
 
 
-def _count_stripes(stripes: Callable[[str, np.ndarray, list[bytes]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts texts into stripes, a bounded run of words at a time."""
+def _in_runs(counted: Callable[[str, np.ndarray, list[bytes]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts of a language counted a bounded run of words at a time."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_runs: dict[str, tuple[WordNumbers, list[int]]] = {}
 
         def hand_out(lang: str) -> Iterator[pa.RecordBatch]:
             numbers, ids = open_runs.pop(lang)
-            yield from stripes(lang, np.array(ids, np.int64), list(numbers))
+            yield from counted(lang, np.array(ids, np.int64), list(numbers))
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -150,11 +155,10 @@ def _merged(stripes: DataFrame, least_count: int) -> DataFrame:
 
 
 def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
-    """Bytes with a bit set for each row of ``(prefix, word)``, at a place that only depends on the two."""
+    """Bytes with the bit set that the low digits of each hash in ``pairs`` name."""
     bits = min(max(_BITS_PER_PAIR * pairs.count(), _BUCKET_BITS), _MOST_BITS)
     bits = 1 << (bits - 1).bit_length()
-    place = F.xxhash64("prefix").bitwiseXOR(F.shiftleft(F.xxhash64("word"), 1)).bitwiseAND(F.lit(bits - 1).cast("long"))
-    buckets = pairs.select(place.alias("at")).groupBy(F.floor(F.col("at") / _BUCKET_BITS).alias("bucket"))
+    buckets = pairs.select(F.col("pair").bitwiseAND(F.lit(bits - 1).cast("long")).alias("at")).groupBy(F.floor(F.col("at") / _BUCKET_BITS).alias("bucket"))
     bitmap = np.zeros(bits // 8, np.uint8)
     for bucket, part in buckets.agg(F.call_function("bitmap_construct_agg", F.col("at") % _BUCKET_BITS)).collect():
         bitmap[bucket * len(part) : (bucket + 1) * len(part)] = np.frombuffer(part, np.uint8)
@@ -170,10 +174,9 @@ def merged_stripes(docs: DataFrame, least_count: int = LEAST_COUNT, text_col: st
     its stripe, whose totals add up.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).cast("string").alias("lang"), F.col(text_col).alias("text")).where("text <> ''")
-    of_words = stored(_merged(texts.mapInArrow(_count_stripes(_word_stripes), _STRIPES), least_count), "word-stripes")
-    bitmap = _pair_bitmap(of_words.select("prefix", F.explode("entries.word").alias("word")))
-    of_pairs = stored(_merged(texts.mapInArrow(_count_stripes(_pair_stripes(bitmap)), _STRIPES), least_count), "pair-stripes")
-    return of_words.unionByName(of_pairs)
+    pairs = texts.mapInArrow(_in_runs(_pair_counts), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    bitmap = _pair_bitmap(stored(pairs.where(F.col("n") >= least_count).select("pair"), "frequent-pairs"))
+    return stored(_merged(texts.mapInArrow(_in_runs(_stripes(bitmap)), _STRIPES), least_count), "stripes")
 
 
 def _score(a: str, left: Column, right: Column) -> Column:

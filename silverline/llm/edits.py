@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # A state with more edits doesn't fit into 64 bits.
 MOST_EDITS = 4
+# Common starts of up to two to this power are left out.
+_STEPS = 15
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -22,6 +24,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _common_start(a: Column, b: Column) -> Column:
+    """Characters that two texts have in common at their start, found by halving steps."""
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(_STEPS))))
+    same = lambda at, size: (F.substring(a, at + 1, size) == F.substring(b, at + 1, size)) & (at + size <= F.least(F.char_length(a), F.char_length(b)))
+    return F.aggregate(steps, F.lit(0), lambda at, size: F.when(same(at, size), at + size).otherwise(at))
+
+
+def _differing(a: Column, b: Column) -> Column:
+    """Two texts without their common start and end, which don't change the distance, as a struct."""
+    def cut(x: Column) -> Column:
+        rest = F.struct(*(F.reverse(F.substring(text, x["start"] + 1, F.char_length(text))).alias(name) for name, text in (("a", a), ("b", b))))
+        return let(rest, lambda r: let(_common_start(r["a"], r["b"]), lambda end: F.struct(
+            *(F.substring(r[name], end + 1, F.char_length(r[name])).alias(name) for name in "ab"))))
+
+    return let(F.struct(_common_start(a, b).alias("start")), cut)
+
+
 def edit_distance(a: Column, b: Column, most: int) -> Column:
     """Insertions, deletions and replacements of characters between two texts, or ``most + 1`` if there are more."""
     if not 0 <= most <= MOST_EDITS:
@@ -61,4 +80,5 @@ def edit_distance(a: Column, b: Column, most: int) -> Column:
 
     letters = lambda text: F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ""))
     near_length = F.abs(F.char_length(a) - F.char_length(b)) <= most
-    return F.when(a == b, 0).when(~near_length, most + 1).otherwise(let(F.struct(letters(a).alias("a"), letters(b).alias("b")), distance))
+    return F.when(a == b, 0).when(~near_length, most + 1).otherwise(
+        let(_differing(a, b), lambda x: let(F.struct(letters(x["a"]).alias("a"), letters(x["b"]).alias("b")), distance)))
