@@ -8,11 +8,11 @@ its greatest entry tells whether a longer phrase subsumes the prefix. Stripes
 are cut by a hash of the next word, so the stripe of a very frequent prefix is
 spread over many tasks.
 
-Most pairs of words are rare, and a phrase of three words can only be frequent
-if both pairs in it are. So pairs are first counted by their hashes, and a
-bitmap of the frequent ones tells the tasks which next words to name; the others
-are counted together. The bitmap has a bounded size; once it is full, tasks
-name more words and the result stays the same.
+Most words and pairs are rare, and a phrase of three words can only be frequent
+if both pairs in it are. So words and pairs are first counted by their hashes,
+and a bitmap of the frequent ones tells the tasks which prefixes and next words
+to name; the others are counted together. The bitmap has a bounded size; once it
+is full, tasks name more words and the result stays the same.
 """
 
 from __future__ import annotations
@@ -42,10 +42,12 @@ _CHUNK_WORDS = 2_000_000
 _SLICE_BYTES = 1 << 20
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes(ord(".") if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
-# Bits of the bitmap of frequent pairs: so many for each pair, 32 MB at most.
-_BITS_PER_PAIR = 16
+# Bits of the bitmap of frequent words and pairs: so many for each, 32 MB at most.
+_BITS_EACH = 64
 _MOST_BITS = 1 << 28
 _HASH_SEED = 42
+# Digits of a hash that are counted; more would only be shuffled.
+_HASH_BITS = 36
 # Bits in one value of Spark's bitmap_construct_agg.
 _BUCKET_BITS = 1 << 15
 _STRIPES = "lang string, prefix string, prefix_words int, part int, words array<string>, counts array<bigint>"
@@ -83,32 +85,41 @@ def _batch(lang: str, words: list[bytes], names: pa.Array, prefixes: np.ndarray,
         names=["lang", "prefix", "prefix_words", "part", "words", "counts"])
 
 
-def _pair_hashes(ids: np.ndarray, words: list[bytes]) -> np.ndarray:
-    """A hash of each word in a run and the next one."""
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, _HASH_SEED) for w in words), np.uint64, len(words))[ids]
-    return hashes[:-1] ^ hashes[1:] << np.uint64(1)
+def _hashes(ids: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a run, and of each word with the next one."""
+    each = np.fromiter((xxhash.xxh64_intdigest(w, _HASH_SEED) for w in words), np.uint64, len(words))[ids]
+    kept = np.uint64((1 << _HASH_BITS) - 1)
+    return each & kept, (each[:-1] ^ each[1:] << np.uint64(1)) & kept
 
 
-def _pair_counts(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """Counts of the hashes of all pairs in a run of word numbers."""
-    hashes, counts = np.unique(_pair_hashes(ids, words)[(ids[:-1] > 0) & (ids[1:] > 0)], return_counts=True)
-    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+def _hash_counts(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Counts of the hashes of all words and pairs in a run of word numbers."""
+    of_words, of_pairs = _hashes(ids, words)
+    for hashes in (of_words[ids > 0], of_pairs[(ids[:-1] > 0) & (ids[1:] > 0)]):
+        found, counts = np.unique(hashes, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
 
 def _stripes(bitmap: np.ndarray) -> Callable[[str, np.ndarray, list[bytes]], Iterator[pa.RecordBatch]]:
-    """Stripes of one- and two-word prefixes in a run of word numbers; next words are named if the bitmap has all pairs."""
+    """Stripes of one- and two-word prefixes in a run of word numbers, with names for what the bitmap holds."""
+
+    def frequent(hashes: np.ndarray) -> np.ndarray:
+        places = hashes & np.uint64(8 * len(bitmap) - 1)
+        return (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     def stripes(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
-        places = _pair_hashes(ids, words) & np.uint64(8 * len(bitmap) - 1)
-        frequent = (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool) & (ids[:-1] > 0) & (ids[1:] > 0)
+        known, followed = map(frequent, _hashes(ids, words))
+        known &= ids > 0
+        followed &= known[:-1] & known[1:]
         size, names = len(words), pa.array([w.decode("utf-8", "surrogatepass") for w in words], pa.string())
 
+        # Rare prefixes are counted under the full stop, which no word contains.
         first = np.flatnonzero(ids[:-1])
-        pairs, counts = np.unique(ids[first] * size + np.where(frequent[first], ids[first + 1], 0), return_counts=True)
+        pairs, counts = np.unique(np.where(known[first], ids[first], 0) * size + np.where(followed[first], ids[first + 1], 0), return_counts=True)
         if len(first):
             yield _batch(lang, words, names, pairs // size, names, 1, pairs % size, counts)
 
-        first = np.flatnonzero(frequent[:-1] & frequent[1:])
+        first = np.flatnonzero(followed[:-1] & followed[1:])
         pairs, pair_of = np.unique(ids[first] * size + ids[first + 1], return_inverse=True)
         triples, counts = np.unique(pair_of * size + ids[first + 2], return_counts=True)
         if len(first):
@@ -154,11 +165,11 @@ def _merged(stripes: DataFrame, least_count: int) -> DataFrame:
     return merged.where((F.col("prefix_words") == 1) | (F.size("entries") > 0)).drop("part")
 
 
-def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
-    """Bytes with the bit set that the low digits of each hash in ``pairs`` name."""
-    bits = min(max(_BITS_PER_PAIR * pairs.count(), _BUCKET_BITS), _MOST_BITS)
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """Bytes with the bit set that the low digits of each hash name."""
+    bits = min(max(_BITS_EACH * hashes.count(), _BUCKET_BITS), _MOST_BITS)
     bits = 1 << (bits - 1).bit_length()
-    buckets = pairs.select(F.col("pair").bitwiseAND(F.lit(bits - 1).cast("long")).alias("at")).groupBy(F.floor(F.col("at") / _BUCKET_BITS).alias("bucket"))
+    buckets = hashes.select(F.col("hash").bitwiseAND(F.lit(bits - 1).cast("long")).alias("at")).groupBy(F.floor(F.col("at") / _BUCKET_BITS).alias("bucket"))
     bitmap = np.zeros(bits // 8, np.uint8)
     for bucket, part in buckets.agg(F.call_function("bitmap_construct_agg", F.col("at") % _BUCKET_BITS)).collect():
         bitmap[bucket * len(part) : (bucket + 1) * len(part)] = np.frombuffer(part, np.uint8)
@@ -170,12 +181,13 @@ def merged_stripes(docs: DataFrame, least_count: int = LEAST_COUNT, text_col: st
 
     ``entries`` holds the next words that follow a prefix at least
     ``least_count`` times; a prefix of two words without any has no row.
-    ``total`` counts a prefix of one word. A prefix has a row for each part of
-    its stripe, whose totals add up.
+    ``total`` counts a prefix of one word; words seen less often are counted
+    together, under a full stop. A prefix has a row for each part of its
+    stripe, whose totals add up.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).cast("string").alias("lang"), F.col(text_col).alias("text")).where("text <> ''")
-    pairs = texts.mapInArrow(_in_runs(_pair_counts), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    bitmap = _pair_bitmap(stored(pairs.where(F.col("n") >= least_count).select("pair"), "frequent-pairs"))
+    hashes = texts.mapInArrow(_in_runs(_hash_counts), "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    bitmap = _bitmap(stored(hashes.where(F.col("n") >= least_count).select("hash"), "frequent-hashes"))
     return stored(_merged(texts.mapInArrow(_in_runs(_stripes(bitmap)), _STRIPES), least_count), "stripes")
 
 

@@ -28,7 +28,7 @@ LEAST_CHARS = 20
 # Lines that stand for the group of lines under one key.
 HEADS = 12
 # Lines under one key that are compared pair by pair.
-SMALL_GROUP = 8
+SMALL_GROUP = 16
 # Line ids (8 bytes each) that may be broadcast to pick the candidates' texts.
 MOST_BROADCAST_IDS = 5_000_000
 
@@ -66,8 +66,9 @@ def _signature_keys(line: Column, length: Column, max_edits: int) -> tuple[list[
 
 def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     """``(key, probe, id)`` of all lines that share a key with another line, where one of them is indexed under it."""
-    index, probes = _signature_keys(F.col("line"), F.char_length("line"), max_edits)
-    signed = lines.select(F.xxhash64("line").alias("id"), F.posexplode_outer(F.array(*index, *probes)).alias("nth", "key"))
+    # The length is counted before the shuffle, or each key would count it again.
+    index, probes = _signature_keys(F.col("line"), F.col("length"), max_edits)
+    signed = lines.select("line", F.char_length("line").alias("length")).distinct().select(F.xxhash64("line").alias("id"), F.posexplode_outer(F.array(*index, *probes)).alias("nth", "key"))
     signed = signed.select("key", (F.col("nth") >= len(index)).alias("probe"), "id").repartition("key")
     group = Window.partitionBy("key").orderBy("probe", "id")
     met = signed.select("*", F.first("probe").over(group).alias("only_probes"), F.lag("id").over(group).alias("last"), F.lead("id").over(group).alias("next"))
@@ -120,7 +121,7 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     ``lines`` has one column ``line``, repeats allowed; a line's id is its
     64-bit hash. Near copies, however many, have a few links each.
     """
-    shared = _shared_segments(lines.distinct(), max_edits)
+    shared = _shared_segments(lines, max_edits)
     shared = stored(shared.withColumn("size", F.count("*").over(Window.partitionBy("key"))), "shared-segments")
     needed = shared.select("id").distinct()
     if needed.count() <= MOST_BROADCAST_IDS:
