@@ -17,7 +17,7 @@ from silverline.operators.parse import json_objects
 from silverline.operators.silver import SilverBuild, build_silver
 from silverline.operators.skew import hot_key_values, salted_left_join
 from silverline.functions import json_fields as J
-from silverline.plans import catalog, consumers, marketing, raw_profiles, redelivery, silver_profiles, sketches
+from silverline.plans import catalog, consumers, marketing, raw_profiles, redelivery, release, silver_profiles, sketches
 from silverline.plans.churn_model import fit_churn_model, score_churn
 from silverline.plans.loads import (
     compact_lines, compact_lines_with_origin, export_event_json as export_json, read_text_days, rewrite_catalog as rewrite,
@@ -123,6 +123,17 @@ def silver_from_compacted(spark: SparkSession, base_dir: str, files_per_day: int
     return build.tagged.select("source_file", "line_no", "dt", "event_id", outcome)
 
 
+def publish_checked_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes the days that pass the release check; returns the verdict on each day."""
+    published = SilverPair(spark, work_dir(spark, "published"))
+    return release.publish_checked_days(_built_tables(spark, base_dir), lines_of(spark, base_dir), published)
+
+
+def day_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How complete each day's events and revenue were some days later."""
+    return release.day_completeness(silver_of(spark, base_dir).accepted())
+
+
 # --- consumer tables --------------------------------------------------------
 
 def purchase_attribution(spark, base_dir):
