@@ -3,7 +3,7 @@
 Each stage takes the session, the documents its predecessor kept and the
 folder of source tables. Its result is stored before the next one starts, so a
 run survives lost executors. All stages but the last return the columns of
-``documents``; the first one adds ``row_key``, by which the others tell rows
+``documents``; the first one adds ``corpus_row_key``, by which the others tell rows
 apart, as ids may be null or repeated.
 """
 
@@ -22,11 +22,11 @@ from silverline.llm.templates import benchmark_leaks
 
 # Documents whose language is less certain than this are rejected.
 LEAST_CERTAINTY = 0.5
-ROW_KEY = "row_key"
+ROW_KEY = "corpus_row_key"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a distinct ``row_key`` for each row, in the order of their ids, null ids last."""
+    """``docs`` with a distinct ``corpus_row_key`` for each row, in the order of their ids, null ids last."""
     # Texts part rows with equal ids, so that many null ids don't meet in one task.
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
     return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW_KEY, F.monotonically_increasing_id())
@@ -44,9 +44,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     model = fit_languages(docs, tokenizer_file(PIECE_VOCABULARY))
     rows = docs if ROW_KEY in docs.columns else numbered(docs)
-    found = predict_language(rows, model, keep_columns=True)
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
-    return kept.withColumn("lang", F.col("lang_pred")).select(*rows.columns)
+    # The prediction's columns may have namesakes in the documents.
+    own = {c: f"documents_{c}" for c in ("lang_pred", "score") if c in rows.columns}
+    found = predict_language(rows.withColumnsRenamed(own), model, keep_columns=True)
+    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY)).withColumn("lang", F.col("lang_pred"))
+    return kept.drop("lang_pred", "score").withColumnsRenamed({new: c for c, new in own.items()}).select(*rows.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
