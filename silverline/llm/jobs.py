@@ -71,7 +71,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from four of five folds of the labels."""
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
     sample = sampled_labels(labels.where(~in_held_out_fold("doc_id")).select("doc_id", "toxic"))
-    learned = docs.join(F.broadcast(sample), "doc_id")
+    learned = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     scores = score_toxicity(docs, fit_toxicity(learned))
     return scores.select("doc_id", in_held_out_fold("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -86,6 +86,7 @@ def top_inner_products(
     cell_ids, radii = bounds["cell"].to_numpy(), bounds["radius"].to_numpy()
     tiles = -(-bounds["rows"].to_numpy() // TILE_ROWS)
     near = np.array([[*x, *[np.inf] * (k + 1 - len(x))] for x in bounds["near"]])
+    known = np.where(np.isinf(near), 0.0, near)
     all_width = int(bounds["width"].max())
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,7 +95,7 @@ def top_inner_products(
             rows, points = _matrix(batch["query"], width), np.pad(centres, ((0, 0), (0, width - centres.shape[1])))[cell_ids]
             middle, length = rows @ points.T, np.sqrt((rows**2).sum(axis=1))
             # One of the k + 1 promised scores may be the query's own.
-            promised = (middle[:, :, None] - length[:, None, None] * near).reshape(len(rows), -1)
+            promised = np.where(np.isinf(near), -np.inf, middle[:, :, None] - length[:, None, None] * known).reshape(len(rows), -1)
             least = -np.partition(-promised, k, axis=1)[:, k] if promised.shape[1] > k else np.full(len(rows), -np.inf)
             slack = 1e-6 * (1 + np.abs(middle))
             which, cell = np.nonzero(middle + length[:, None] * radii + slack >= least[:, None])

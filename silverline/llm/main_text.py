@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, lru_cache
 from html import unescape
 
 import pandas as pd
@@ -68,6 +68,16 @@ LABELLED_BLOCKS = """
  1   3 1.0  30 0.0  50 0.0  1
  1 300 0.0   3 0.0   3 0.0  1
  1   5 0.0   5 1.0   5 1.0  1
+ 1   1 1.0   0 0.0   1 1.0  1
+ 1   2 1.0   1 1.0   2 1.0  1
+ 1   1 1.0   1 1.0   1 1.0  1
+ 1   4 1.0   2 1.0  60 0.0  1
+ 1  12 0.9  10 1.0  14 0.8  1
+ 1  30 0.8   4 1.0  20 0.9  1
+ 1   3 0.0   2 1.0   1 1.0  1
+ 1   4 0.0   1 1.0   3 0.0  1
+ 1   6 0.0   4 0.0   0 0.0  1
+ 1   5 0.0   3 1.0   2 1.0  1
 -1   1 1.0   0 0.0   1 1.0  0
 -1   1 1.0   1 1.0   1 1.0  0
 -1   9 0.0   1 1.0   8 0.0  0
@@ -83,9 +93,14 @@ LABELLED_BLOCKS = """
  0  30 0.8   4 1.0  20 0.9  0
  0   3 0.0   2 1.0   1 1.0  0
  0   4 0.0   1 1.0   3 0.0  0
- 0   6 0.0   4 0.0   0 0.0  0
+ 0   6 0.0   4 1.0   0 0.0  0
  0   5 0.0   3 1.0   2 1.0  0
+ 0   2 0.0   0 0.0   5 0.0  1
+ 0   5 0.0   2 0.0   0 0.0  1
+ 0   5 0.0   2 0.0   7 0.0  1
+ 0   6 0.0   4 0.0   0 0.0  1
  0   2 0.0   2 1.0  30 0.0  1
+ 0   2 0.0   1 1.0   5 0.0  1
  0   4 0.0   5 1.0  60 0.0  1
  0   7 0.0   1 1.0  70 0.0  1
  0   3 0.0  60 0.0  45 0.0  1
@@ -146,7 +161,7 @@ def block_tree() -> Node:
     return train_tree([(row[:-1], int(row[-1])) for row in rows])
 
 
-@cache
+@lru_cache(maxsize=1 << 14)
 def _region_of_names(names: str) -> int:
     named = [[p.lower() for p in NAME_PART.findall(name)] for name in names.split()]
     parts = {p for name in named if name and name[0] not in LAYOUT_STARTS for p in name}
@@ -174,7 +189,7 @@ def _region(tag: str, attributes: str, within: int, wrapper: bool = False) -> in
     if attributes and tag not in ("html", "body", "main"):
         for name, *values in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values)
-            if name in ("class", "id") and len(value) < 500:
+            if name in ("class", "id"):
                 own = min(own, _region_of_names(value))
             elif name == "role" and value.lower() in OUTSIDE_ROLES:
                 own = min(own, OUTSIDE if value.lower() == "form" else TEASERS)
@@ -189,6 +204,16 @@ def _region(tag: str, attributes: str, within: int, wrapper: bool = False) -> in
     return min(own, within)
 
 
+def _ends_with(stack: list[tuple[str, int]], tag: str) -> bool:
+    """Whether an element is open with nothing in it that could hold another of its kind."""
+    for name, _ in reversed(stack):
+        if name == tag:
+            return True
+        if name not in INLINE and name not in CLOSED_BY_NEXT:
+            break
+    return False
+
+
 @dataclass
 class Block:
     """Text between two block-level tags."""
@@ -244,7 +269,7 @@ def text_blocks(html: str, wrappers: frozenset[int] = frozenset()) -> list[tuple
             if open_tags[tag]:
                 close(tag)
         elif tag not in VOID:
-            if tag in CLOSED_BY_NEXT and open_tags[tag] and any(name == tag for name, _ in stack[-8:]):
+            if tag in CLOSED_BY_NEXT and open_tags[tag] and _ends_with(stack, tag):
                 close(tag)
                 within = stack[-1][1] if stack else UNMARKED
             if tag == "form":

@@ -8,6 +8,7 @@ sequence still has in each dimension, fit best.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from silverline.llm.words import WordNumbers
 SEQUENCE_TOKENS = 2048
 # Examples side by side in one sequence; attention masks are built per segment.
 SEQUENCE_SEGMENTS = 64
+# Most characters that a token stands for on average.
+TOKEN_CHARS = 6
 # Examples packed together by one task.
 BLOCK_ROWS = 2048
 # Distinct words whose ids one Python worker keeps.
@@ -187,9 +190,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
     One row per piece: the columns of ``token_pieces``, then ``loss_tokens``
     (all tokens of running text bear loss), ``segments`` (1), ``sequence_id``
-    and ``offset``. No rows give no sequences; repeated rows are packed each.
+    and ``offset``. A sequence holds at most 64 pieces, or twice as many as fill
+    it on average where texts are that short. No rows give no sequences;
+    repeated rows are packed each.
     """
+    rows, chars = docs.agg(F.count("*"), F.coalesce(F.sum(F.char_length(text_col)), F.lit(0))).first()
+    filling = math.ceil(SEQUENCE_TOKENS / (1 + chars / TOKEN_CHARS / max(rows, 1)))
     pieces = token_pieces(docs, tokenizer_path, id_col=id_col, text_col=text_col)
     pieces = pieces.withColumns({"loss_tokens": F.col("length"), "segments": F.lit(1).cast("long")})
-    limits = {"length": SEQUENCE_TOKENS, "segments": SEQUENCE_SEGMENTS, "loss_tokens": SEQUENCE_TOKENS}
-    return pack_examples(pieces, limits, "length", ["doc_id", "start", "ids_crc32"], docs.count())
+    limits = {"length": SEQUENCE_TOKENS, "segments": max(SEQUENCE_SEGMENTS, 2 * filling), "loss_tokens": SEQUENCE_TOKENS}
+    return pack_examples(pieces, limits, "length", ["doc_id", "start", "ids_crc32"], rows)

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,8 @@ def template_windows(text: str | None, codes: _Codes, wanted: np.ndarray | None
     one. Form 0 keeps a sentence's first word as it is, form 1 treats it like
     any other. ``position`` counts the words of the window's own form, ``word``
     those of form 0. ``values`` are the texts behind the window's placeholders.
+    A window mostly of numbers would match any other, so its hash covers its
+    values too; one mostly of names is left out.
     With ``wanted``, a bit map of hashes, only windows whose bit is set are built.
     """
     tokens = TOKEN.findall(text or "")
@@ -102,13 +105,22 @@ def template_windows(text: str | None, codes: _Codes, wanted: np.ndarray | None
             window ^= window >> np.uint64(32)
             literal += ~slot[k : k + count]
         fits = literal >= LITERAL_WORDS
+        ends = np.r_[keep[1:], len(tokens)]
+
+        def values(at: int) -> list[str]:
+            return [" ".join(t for t in tokens[keep[k] : ends[k]] if t not in SENTENCE_END) for k in range(at, at + WINDOW_WORDS) if slot[k]]
+
+        numbers = np.r_[0, np.cumsum((kind == codes.MARKED)[keep])]
+        if numbers[-1] > WINDOW_WORDS - LITERAL_WORDS:
+            exact = ~fits & (numbers[WINDOW_WORDS:] - numbers[:-WINDOW_WORDS] > WINDOW_WORDS - LITERAL_WORDS)
+            for at in np.flatnonzero(exact).tolist():
+                window[at] ^= np.uint64(xxhash.xxh64_intdigest(" ".join(values(at))))
+            fits |= exact
         if wanted is not None:
             place = window % np.uint64(MAP_BITS)
             fits &= (wanted[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        ends = np.r_[keep[1:], len(tokens)]
         for at in np.flatnonzero(fits).tolist():
-            values = [" ".join(t for t in tokens[keep[k] : ends[k]] if t not in SENTENCE_END) for k in range(at, at + WINDOW_WORDS) if slot[k]]
-            found.append((form, at, int(words[keep[at]]), int(window[at].astype(np.int64)), values))
+            found.append((form, at, int(words[keep[at]]), int(window[at].astype(np.int64)), values(at)))
     return found
 
 
@@ -150,7 +162,8 @@ def benchmark_leaks(
     found in the document, at least ``least_share``; ``first_word`` is where
     they start, counted in template words. A window counts only if its values
     agree with the other windows' of the same occurrence; of several
-    occurrences the fullest is reported. Null texts and items of under five
+    occurrences the fullest is reported. Where an item is mostly numbers, only
+    the same numbers match. Null texts and items of under five
     template words match nothing. Repeated rows of either table are reported
     once. Each id stands for one text.
     """

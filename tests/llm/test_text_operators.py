@@ -294,6 +294,38 @@ def test_leaks_are_found_beside_their_variants(spark):
     assert found == {1: 1.0, 2: 1.0, None: 1.0}
 
 
+def test_leaks_made_mostly_of_numbers(spark):
+    # A question made up for the test.
+    item = "Compute 12 + 15 + 18 + 21 + 24 and 30."
+    texts = [f"Now. {item} Ok.", item.replace("18", "19"), "12 15 18", "1, 2, 3, 4, 5, 6, 7, 8 and 9 in a row"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [r["doc_id"] for r in templates.benchmark_leaks(table, items).collect()] == [0]
+
+
+def test_short_texts_fill_their_sequences(spark):
+    table = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("ok fine").alias("text"))
+    used = packing.pack_documents(table, tokenizer_file(WORD_TOKENIZER)).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    assert sum(r["n"] for r in used) > 0.7 * packing.SEQUENCE_TOKENS * len(used)
+
+
+def test_null_query_vector_with_few_others(spark):
+    table = spark.createDataFrame([(k, [0, 0] if k == 0 else [k, 1]) for k in range(4)], "vec_id long, vector array<long>")
+    found = knn.top_inner_products(table, table.where("vec_id = 0"))
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found.collect()) == [(1, 1, 0), (2, 2, 0), (3, 3, 0)]
+
+
+def test_short_article_blocks_stay():
+    # Pages made up for the test.
+    links = "".join(f"<li><a href='/{k}'>Item {k}</a></li>" for k in range(4))
+    story = "<p>" + "The river runs past old stones. " * 6 + "</p>"
+    assert main_text.main_text(f"<nav><a>Home</a></nav><article>{story}<ul>{links}</ul></article>").endswith("Item 0\n\nItem 1\n\nItem 2\n\nItem 3")
+    short = "<h1>Short heading</h1><p>Only five words are here.</p>"
+    assert main_text.main_text(f"<ul><li><a href='/'>Home</a></ul>{short}") == "Short heading\n\nOnly five words are here."
+    advert = f"<div class='{'wide ' * 200}advert'>Buy now.</div>"
+    assert main_text.main_text(f"{short}{advert}{story}").startswith("Short heading\n\nOnly five words are here.\n\nThe river")
+
+
 def test_main_text_leaves_out_everything_else(spark):
     # A page made up for the test.
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header>
