@@ -28,7 +28,7 @@ LEAST_CHARS = 20
 # Lines that stand for the group of lines under one key.
 HEADS = 12
 # Lines under one key that are compared pair by pair.
-SMALL_GROUP = 16
+SMALL_GROUP = 32
 # Line ids (8 bytes each) that may be broadcast to pick the candidates' texts.
 MOST_BROADCAST_IDS = 5_000_000
 
@@ -92,7 +92,9 @@ def _links_in_large_groups(rows: DataFrame, texts: DataFrame, max_edits: int) ->
     a head are linked to it. Two lines are compared only if no head is near
     both or shows, by its distance to each, that they are too far apart.
     """
-    rows, headed, most = rows.join(texts, "id"), F.lit(False), min(2 * max_edits, MOST_EDITS)
+    # These rows are few but take long, so they are dealt to all tasks; by their bytes alone one would get them all.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, headed, most = rows.join(texts, "id").repartition(tasks, "key"), F.lit(False), min(2 * max_edits, MOST_EDITS)
     group = Window.partitionBy("key").orderBy("probe", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for k in range(HEADS):
         rows = rows.withColumn("head", F.first(F.when(~headed, F.struct("id", "line")), ignorenulls=True).over(group))
