@@ -96,9 +96,10 @@ def _links_in_large_groups(rows: DataFrame, texts: DataFrame, max_edits: int) ->
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, headed, most = rows.join(texts, "id").repartition(tasks, "key"), F.lit(False), min(2 * max_edits, MOST_EDITS)
     group = Window.partitionBy("key").orderBy("probe", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Built once: it names columns that are the same for every head.
+    apart = F.when(F.col("head").isNotNull(), edit_distance(F.col("line"), F.col("head.line"), most))
     for k in range(HEADS):
         rows = rows.withColumn("head", F.first(F.when(~headed, F.struct("id", "line")), ignorenulls=True).over(group))
-        apart = F.when(F.col("head").isNotNull(), edit_distance(F.col("line"), F.col("head.line"), most))
         rows = rows.withColumn(f"apart_{k}", apart).withColumn(f"head_{k}", F.col("head.id")).drop("head")
         headed = headed | (F.col(f"apart_{k}") <= max_edits)
     rows = stored(rows, "segment-groups")
