@@ -95,6 +95,14 @@ def text_of(obj: Column, path: str) -> Column:
     return F.try_variant_get(obj, path, "string")
 
 
+def strings_or_null(obj: Column, path: str) -> Column:
+    """The field when it is a JSON list of nothing but strings (or empty), else null."""
+    # A list without any value, or of nulls only, has the type ARRAY<VOID>.
+    listed = F.schema_of_variant(field(obj, path)).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    items = F.try_variant_get(obj, path, "array<string>")
+    return F.when(listed & F.forall(items, lambda item: item.isNotNull()), items)
+
+
 def present(obj: Column, path: str) -> Column:
     """True when the key exists and is not JSON null."""
     f = field(obj, path)

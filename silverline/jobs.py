@@ -29,6 +29,7 @@ from silverline.sources.landing import (
 )
 from silverline.sources.silver_pair import SilverPair
 from silverline.sources.silver_tables import read_enriched, write_enriched
+from silverline.streaming.carts import read_open_carts, start_cart_stream
 from silverline.streaming.monitors import read_sessions, start_rejection_monitor, start_session_stream
 from silverline.streaming.silver_stream import read_stream_output, stream_silver, tagged_stream
 
@@ -406,6 +407,14 @@ def stream_sessions(spark, base_dir):
     return read_sessions(spark, os.path.join(out, "state"))
 
 
+def stream_open_carts(spark, base_dir):
+    """Products left in each user's cart, kept current over the event stream."""
+    out = work_dir(spark, "carts")
+    build = tagged_stream(spark, _line_stream(spark, base_dir), products_of(spark, base_dir), users_of(spark, base_dir))
+    start_cart_stream(build.accepted(), os.path.join(out, "changes"), os.path.join(out, "checkpoint")).awaitTermination()
+    return read_open_carts(spark, os.path.join(out, "changes"))
+
+
 def stream_rejection_monitor(spark, base_dir):
     """Rejected lines per folder day and reason, counted over the event stream."""
     out = work_dir(spark, "monitor")

@@ -58,6 +58,7 @@ def parse_events(lines: DataFrame, max_lag_days: int = MAX_LAG_DAYS) -> DataFram
         price_paid.alias("price_paid"),
         J.text_of(obj, "$.session_id").alias("session_id"),
         J.string_or_null(obj, "$.context.user_agent").alias("user_agent"),
+        J.strings_or_null(obj, "$.experiments").alias("experiments"),
         (quantity_bad | price_bad).alias("_bad_number"),
     )
     lag = F.datediff(F.col("dt"), F.col("event_date"))

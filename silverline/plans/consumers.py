@@ -105,7 +105,7 @@ def _funnel_counts(times: DataFrame, by: list[str]) -> DataFrame:
 def conversion_funnel(events: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Units (user-days, split by ``by``) reaching view, cart and purchase."""
     by = list(by or [])
-    times = funnel_times(events, ["user_id", "event_date", *by])
+    times = funnel_times(events, list(dict.fromkeys(["user_id", "event_date", *by])))
     return _funnel_counts(times, by)
 
 

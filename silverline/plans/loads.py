@@ -11,8 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.operators.parse import MAX_LAG_DAYS
+from silverline.functions import json_fields as J
+from silverline.operators.parse import MAX_LAG_DAYS, json_objects
 from silverline.operators.silver import build_silver
+from silverline.schemas import REJECTED_SCHEMA
 from silverline.sources.silver_pair import EVENT_DAY, FOLDER_DAY, SilverPair, as_date
 
 DEFAULT_FILES_PER_DAY = 4
@@ -86,6 +88,29 @@ def replay_quarantine(products: DataFrame, users: DataFrame, tables: SilverPair,
     return tables.enriched_by(run)
 
 
+def add_experiments(lines: DataFrame, tables: SilverPair) -> list[dt.date]:
+    """Fills the ``experiments`` column of an existing enriched table from the landed lines.
+
+    ``tables`` names the column as an added one; see :class:`SilverPair`. Each
+    row takes the list from its own line, found by source file and line number.
+    Only days where a value changes are rewritten, all in one step, so days from
+    before clients sent the field keep their files and a second run changes
+    nothing. Returns the rewritten days.
+    """
+    obj = F.col("_obj")
+    sent = json_objects(lines).select("source_file", "line_no", J.strings_or_null(obj, "$.experiments").alias("sent")).where("sent is not null")
+    origin = ["source_file", "line_no"]
+    held = tables.enriched(origin=True)
+    differs = ~F.col("experiments").eqNullSafe(F.col("sent"))
+    days = [r["event_date"] for r in held.select(*origin, "event_date", "experiments").join(sent, origin).where(differs)
+            .select("event_date").distinct().collect()]
+    if days:
+        rows = held.where(F.col("event_date").isin(days)).join(sent, origin, "left").withColumn("experiments", F.col("sent"))
+        tables.write(rows.withColumns({c: F.lit(None).cast(REJECTED_SCHEMA[c].dataType) for c in ("rejection_reason", "raw_line", "dt")}),
+                     replaces=[(EVENT_DAY, day) for day in days])
+    return sorted(days)
+
+
 def compact_lines(lines: DataFrame, dst: str, files_per_day: int = DEFAULT_FILES_PER_DAY) -> None:
     """Rewrites landed lines into at most ``files_per_day`` text files per day.
 

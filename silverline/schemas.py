@@ -36,6 +36,9 @@ ENRICHED_SCHEMA = T.StructType([
     T.StructField("session_id", T.StringType()),
 ])
 
+# Sent by newer clients; a column that an enriched table can get later on.
+EXPERIMENTS = T.StructField("experiments", T.ArrayType(T.StringType()))
+
 REJECTED_COLUMNS = [
     "event_id", "event_timestamp", "event_type", "user_id", "product_id",
     "rejection_reason", "raw_line", "source_file", "line_no", "dt",

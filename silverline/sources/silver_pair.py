@@ -39,20 +39,26 @@ _STORED = T.StructType(
 Day = tuple[str, dt.date]
 
 
-def _stored_rows(tagged: DataFrame) -> DataFrame:
-    """Rows of both tables: accepted ones have a null ``dt``, rejected ones a null ``event_date``."""
-    accepted = F.col("rejection_reason").isNull()
-    shared = {*ORIGIN, "rejection_reason", *(c for c in REJECTED_COLUMNS if c in ENRICHED_COLUMNS)}
-    return tagged.select(*(
-        F.col(c) if c in shared else F.when(accepted if c in ENRICHED_COLUMNS else ~accepted, F.col(c)).alias(c)
-        for c in _STORED.names))
-
-
 class SilverPair:
-    """The two silver tables under ``path``; an unwritten pair reads as empty tables."""
+    """The two silver tables under ``path``; an unwritten pair reads as empty tables.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``added`` lists columns that the enriched table got after its first write.
+    They come last. Days written before read them as null, and a reader that
+    doesn't name them sees the table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, added: Iterable[T.StructField] = ()) -> None:
         self.spark, self.path = spark, path.rstrip("/")
+        self.added = [f.name for f in added]
+        self._stored = T.StructType([*added, *_STORED.fields])
+
+    def _stored_rows(self, tagged: DataFrame) -> DataFrame:
+        """Rows of both tables: accepted ones have a null ``dt``, rejected ones a null ``event_date``."""
+        accepted = F.col("rejection_reason").isNull()
+        shared = {*ORIGIN, "rejection_reason", *(c for c in REJECTED_COLUMNS if c in ENRICHED_COLUMNS)}
+        return tagged.select(*(
+            F.col(c) if c in shared else F.when(accepted if c in [*ENRICHED_COLUMNS, *self.added] else ~accepted, F.col(c)).alias(c)
+            for c in self._stored.names))
 
     def _entries(self) -> DataFrame:
         try:
@@ -83,7 +89,7 @@ class SilverPair:
         too, except that with ``adds_events`` accepted rows join those there.
         """
         run, seen = uuid.uuid4().hex[:16], Observation()
-        rows = _stored_rows(tagged).observe(seen, F.collect_set(EVENT_DAY).alias(EVENT_DAY), F.collect_set(FOLDER_DAY).alias(FOLDER_DAY))
+        rows = self._stored_rows(tagged).observe(seen, F.collect_set(EVENT_DAY).alias(EVENT_DAY), F.collect_set(FOLDER_DAY).alias(FOLDER_DAY))
         # Adaptive execution splits a day's rows into files of the advisory size.
         (rows.hint("rebalance", EVENT_DAY, FOLDER_DAY).write.partitionBy(EVENT_DAY, FOLDER_DAY)
          .parquet(f"{self.path}/data/run={run}"))
@@ -111,15 +117,15 @@ class SilverPair:
         folders = [self._folder(col, day, r) for (col, day), runs in self.runs_by_day()[1].items()
                    if col == part_col and start <= day <= end for r in runs if run in (None, r)]
         if not folders:
-            return self.spark.createDataFrame([], _STORED)
-        return self.spark.read.schema(_STORED).option("basePath", f"{self.path}/data").parquet(*folders)
+            return self.spark.createDataFrame([], self._stored)
+        return self.spark.read.schema(self._stored).option("basePath", f"{self.path}/data").parquet(*folders)
 
     def enriched(self, start=None, end=None, origin: bool = False) -> DataFrame:
         """Accepted events with event_date in [start, end]; only those days' folders are opened.
 
         With ``origin`` the source file and line number come first.
         """
-        return self._read(EVENT_DAY, start, end).select(*(ORIGIN if origin else []), *ENRICHED_COLUMNS)
+        return self._read(EVENT_DAY, start, end).select(*(ORIGIN if origin else []), *ENRICHED_COLUMNS, *self.added)
 
     def rejected(self, start=None, end=None) -> DataFrame:
         """Rejected lines with folder day in [start, end]."""
@@ -127,7 +133,7 @@ class SilverPair:
 
     def enriched_by(self, run: str | None) -> DataFrame:
         """The accepted events, with their origin, that one write brought; none for a null run."""
-        rows = self._read(EVENT_DAY, None, None, run) if run else self.spark.createDataFrame([], _STORED)
+        rows = self._read(EVENT_DAY, None, None, run) if run else self.spark.createDataFrame([], self._stored)
         return rows.select(*ORIGIN, *ENRICHED_COLUMNS)
 
 

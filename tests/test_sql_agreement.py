@@ -20,7 +20,7 @@ from silverline import jobs
 from silverline.operators.silver import ENRICHED_SQL, REJECTED_SQL, over_enriched, over_events, over_tagged
 from silverline.plans import catalog, consumers, raw_profiles, silver_profiles
 from silverline.plans.raw_profiles import over_objects
-from silverline.streaming import monitors
+from silverline.streaming import carts, monitors
 
 from tests.conftest import data_dir
 
@@ -72,6 +72,7 @@ CASES = {
     "rejection_summary": (jobs.rejection_summary, over_tagged(silver_profiles.REJECTION_SUMMARY_SQL)),
     "silver_stream": (jobs.silver_stream, ENRICHED_SQL),
     "stream_sessions": (jobs.stream_sessions, monitors.STREAM_SESSIONS_SQL),
+    "stream_open_carts": (jobs.stream_open_carts, carts.OPEN_CARTS_SQL),
     "stream_rejection_monitor": (jobs.stream_rejection_monitor, over_tagged(monitors.REJECTION_MONITOR_SQL)),
 }
 
