@@ -3,8 +3,8 @@
 A passage counts as repeated when a string of 50 bytes also starts in a
 document with a smaller id. Repeated strings are found by merging the
 Burrows-Wheeler transforms of shards of text: the interleaving of two
-transforms is refined one symbol at a time, without sorting the joint
-suffixes again, and after 50 rounds the suffixes that still share a block
+transforms is refined two symbols at a time, without sorting the joint
+suffixes again, and after 25 rounds the suffixes that still share a block
 share 50 bytes.
 
 Merging all text at once would not fit any machine, so text that may repeat is
@@ -24,10 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.llm.tables import stored
+from silverline.llm.tables import remove as remove_table, stored, stored_at
+from silverline.runtime import work_dir
 
 LEAST_BYTES = 50
 SEED_BYTES = 26
@@ -83,7 +84,8 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of a shard of strings, and its suffixes in order.
 
-    Every string ends in a symbol 0; bytes count from 1. Equal suffixes keep
+    The transform holds the two symbols before each suffix as one number, so
+    that a merge takes half as many rounds. Every string ends in a symbol 0; bytes count from 1. Equal suffixes keep
     the order of their strings.
     """
     joined = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8) + np.uint8(1)
@@ -93,19 +95,20 @@ def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     padded = np.lib.stride_tricks.sliding_window_view(np.r_[joined, np.zeros(width, np.uint8)], width)[: len(joined)]
     suffixes = np.where(np.arange(width) < left[:, None], padded, 0).astype(np.uint8).view(f"S{width}").ravel()
     order = np.argsort(suffixes, kind="stable")
-    return np.r_[np.uint8(0), joined[:-1]][order], order
+    pairs = np.roll(joined, 2).astype(np.uint16) << 8 | np.roll(joined, 1)
+    return pairs[order], order
 
 
 def merge_transforms(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave two transforms by the first ``depth`` symbols of their suffixes.
+    """Interleave two transforms by the first ``depth`` symbols, an even number, of their suffixes.
 
     Returns for each merged place whether its suffix is the second shard's, and
     the number of its block of suffixes with a common prefix of that length.
     """
     from_second = np.r_[np.zeros(len(first), bool), np.ones(len(second), bool)]
     block = np.zeros(len(from_second), np.int32)
-    symbols = np.empty(len(from_second), np.uint8)
-    for _ in range(depth):
+    symbols = np.empty(len(from_second), np.uint16)
+    for _ in range(depth // 2):
         symbols[~from_second], symbols[from_second] = first, second
         order = np.argsort(symbols, kind="stable")
         from_second, symbols, block = from_second[order], symbols[order], block[order]
@@ -211,6 +214,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = held.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
     wanted = stored(held.join(shared, "seed", "left_semi").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "shared-seeds")
 
+    paths = [work_dir(data.sparkSession, name) for name in ("stretches", "distinct-stretches")]
+
     def cut_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: list[tuple[int, int, int, bytes]] = []
@@ -224,12 +229,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pd.DataFrame(found, columns=["seed", "doc_id", "start", "stretch"])
 
     found = originals.join(wanted, "doc_id").mapInPandas(cut_stretches, "seed long, doc_id long, start long, stretch binary")
-    found = stored(found.withColumn("digest", F.xxhash64("stretch")), "stretches")
-    distinct = found.groupBy("seed", "digest", "stretch").agg(F.min("doc_id").alias("first_doc"))
-    firsts = found.groupBy("seed", "digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first(F.octet_length("stretch")).alias("size"))
+    found = stored_at(found.withColumn("digest", F.xxhash64("stretch")), paths[0])
+    distinct = found.groupBy("seed", "digest", "stretch").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    distinct = stored_at(distinct, paths[1])
+    firsts = distinct.select("seed", "digest", "first_doc", "last_doc", F.octet_length("stretch").alias("size"))
     crowded = firsts.groupBy("seed").agg(F.sum("size").alias("symbols")).where(F.col("symbols") > MERGED_SYMBOLS).select("seed")
     crowded = F.broadcast(stored(crowded, "crowded-seeds"))
-    merged = distinct.join(crowded, "seed", "left_anti").repartition("seed").sortWithinPartitions("seed")
+    # The window brings each hash's stretches together; one that stands alone has nothing to merge with.
+    alike = F.count(F.lit(1)).over(Window.partitionBy("seed"))
+    merged = distinct.join(crowded, "seed", "left_anti").withColumn("alike", alike).where("alike > 1").sortWithinPartitions("seed")
     solved = merged.mapInPandas(_solve, "seed long, digest long, firsts array<int>, lasts array<int>")
     if not crowded.isEmpty():
         solved = solved.unionByName(_equal_windows(distinct.join(crowded, "seed", "left_semi")))
@@ -241,6 +249,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     span = F.struct((F.col("start") + F.col("r.firsts")).alias("start"), (F.col("start") + F.col("r.lasts") + LEAST_BYTES).alias("stop"))
     spans = spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     spans = stored(spans.unionByName(copies.select("doc_id", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))).withColumn("repeats", F.lit(True)), "passage-spans")
+    for path in paths:
+        remove_table(data.sparkSession, path)
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
