@@ -132,7 +132,9 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     texts = lines.withColumn("id", F.xxhash64("line")).join(needed, "id", "left_semi").dropDuplicates(["id"])
     texts = stored(texts.select("id", "line"), "candidate-lines")
     small, large = (shared.where(condition).drop("size") for condition in (F.col("size") <= SMALL_GROUP, F.col("size") > SMALL_GROUP))
-    return _links_in_small_groups(small, texts, max_edits).unionByName(_links_in_large_groups(large, texts, max_edits)).distinct()
+    links = _links_in_small_groups(small, texts, max_edits)
+    # Planning the work on large groups takes long, also where there are none.
+    return (links if large.isEmpty() else links.unionByName(_links_in_large_groups(large, texts, max_edits))).distinct()
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
