@@ -22,6 +22,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverline.llm.batches import map_batches
 from silverline.llm.tables import stored
 from silverline.llm.words import WordNumbers
 
@@ -278,7 +279,7 @@ def predict_language(
             kept = batch if keep_columns else batch[["doc_id"]]
             yield kept.assign(lang_pred=[x for x, _ in found], score=[p for _, p in found])
 
-    return rows.mapInPandas(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def in_held_out_fold(id_col: str, folds: int = 5) -> Column:

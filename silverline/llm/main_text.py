@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverline.llm.batches import map_batches
+
 # Comments, elements whose content is never text, tags and declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -319,4 +321,4 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             texts = [main_text(html) for html in batch["html"]]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
 
-    return rows.mapInPandas(run, f"page_id {id_type}, url string, text string, n_chars long")
+    return map_batches(rows, run, f"page_id {id_type}, url string, text string, n_chars long")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from silverline.llm.batches import map_batches
 from silverline.llm.words import WordNumbers
 
 SEQUENCE_TOKENS = 2048
@@ -126,7 +127,7 @@ def token_pieces(
                         found.append((doc_id, at, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
             yield pd.DataFrame(found, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return rows.mapInPandas(run, f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long")
+    return map_batches(rows, run, f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def fill_bins(demands: np.ndarray) -> np.ndarray:
@@ -199,4 +200,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     pieces = token_pieces(docs, tokenizer_path, id_col=id_col, text_col=text_col)
     pieces = pieces.withColumns({"loss_tokens": F.col("length"), "segments": F.lit(1).cast("long")})
     limits = {"length": SEQUENCE_TOKENS, "segments": max(SEQUENCE_SEGMENTS, 2 * filling), "loss_tokens": SEQUENCE_TOKENS}
-    return pack_examples(pieces, limits, "length", ["doc_id", "start", "ids_crc32"], rows)
+    # As text, since pandas would round large ids beside null ones.
+    packed = pack_examples(pieces.withColumn("doc_id", F.col("doc_id").cast("string")), limits, "length", ["doc_id", "start", "ids_crc32"], rows)
+    return packed.withColumn("doc_id", F.col("doc_id").cast(pieces.schema["doc_id"].dataType))

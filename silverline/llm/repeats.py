@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverline.llm.batches import map_batches
 from silverline.llm.tables import remove as remove_table, stored, stored_at
 from silverline.runtime import work_dir
 
@@ -193,8 +194,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Texts are UTF-8 bytes, a null one is empty. ``spans`` are the byte ranges
     ``(start, stop)`` to remove, which may overlap. Texts of under 50 bytes keep
-    everything. Ids should be distinct and not null; rows that repeat an id and
-    its text are judged alike.
+    everything. Ids should be distinct; rows that repeat an id and its text are
+    judged alike. A row without an id keeps everything and is no earlier document
+    to any other.
     """
     data = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
     # Of exact copies only the first is searched; the others go whole.
@@ -209,7 +211,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 some = [(doc, np.unique(stretches(text)[0])) for doc, text in zip(batch["doc_id"][at : at + 500], batch["data"][at : at + 500])]
                 yield pd.DataFrame({"seed": np.concatenate([s for _, s in some]), "doc_id": np.repeat([d for d, _ in some], [len(s) for _, s in some])})
 
-    originals = data.join(copies, "doc_id", "left_anti")
+    originals = data.where("doc_id is not null").join(copies, "doc_id", "left_anti")
     held = originals.mapInPandas(seeds, "seed long, doc_id long").repartition("seed")
     shared = held.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
     wanted = stored(held.join(shared, "seed", "left_semi").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "shared-seeds")
@@ -261,4 +263,4 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start: long, stop: long>>"
-    return data.join(spans, "doc_id", "left").mapInPandas(remove, schema)
+    return map_batches(data.join(spans, "doc_id", "left"), remove, schema)

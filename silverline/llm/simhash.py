@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverline.llm.batches import map_batches
 from silverline.llm.components import connected_components
 from silverline.llm.tables import stored
 
@@ -63,9 +64,9 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = [fingerprint(text, shingle) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": np.array(prints, np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(prints, np.int64)})
 
-    return rows.mapInPandas(run, "doc_id long, fingerprint long")
+    return map_batches(rows, run, "doc_id long, fingerprint long")
 
 
 def _least_difference(max_bits: int, segments: int, joined: int) -> int:

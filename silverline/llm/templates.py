@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverline.llm.batches import map_batches
 from silverline.llm.tables import stored
 
 TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?\n%$€£°]")
@@ -134,7 +135,7 @@ def _windows(rows: DataFrame, id_name: str, wanted: np.ndarray | None = None) ->
             found = [(key, *w) for key, text in zip(batch[id_name], batch["text"]) for w in template_windows(text, codes, wanted)]
             yield pd.DataFrame(found, columns=[id_name, "form", "position", "word", "window", "values"])
 
-    return rows.mapInPandas(run, f"{id_name} {id_type}, form int, position int, word int, window long, values array<string>")
+    return map_batches(rows, run, f"{id_name} {id_type}, form int, position int, word int, window long, values array<string>")
 
 
 def _bit_map(windows: DataFrame) -> np.ndarray:

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverline.llm.batches import map_batches
 from silverline.llm.tables import stored
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n\"“”«»]")
@@ -226,4 +227,4 @@ def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar, id_col: str = "doc
             counts = np.array([clause_counts(t, symbols) for t in batch["text"]])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": grammar.scores(counts)})
 
-    return rows.mapInPandas(run, f"doc_id {id_type}, score double")
+    return map_batches(rows, run, f"doc_id {id_type}, score double")

@@ -358,6 +358,23 @@ def test_main_text_is_found_in_wrappers():
         assert main_text.main_text(f"<div {part}><form><article>{story}</article></form></div>") == ""
 
 
+def test_large_ids_stay_exact_beside_null_ones(spark):
+    texts, ids = made_up_texts(3, seed=12), [2**60 + 1, None, 2**60 + 3]
+    table = spark.createDataFrame(list(zip(ids, texts, [2**60 + 5, None, None])), "doc_id long, text string, bytes long").coalesce(1)
+    model = langid.fit_languages(table.withColumn("lang", F.lit("en")), tokenizer_file(PIECE_VOCABULARY))
+    for found in (
+        simhash.fingerprints(table),
+        repeats.repeated_passages(table),
+        langid.predict_language(table, model),
+        packing.pack_documents(table, tokenizer_file(WORD_TOKENIZER)),
+        toxicity.score_toxicity(table, toxicity.ToxicityGrammar()),
+        main_text.extract_main_text(table.withColumn("url", F.lit("")), "doc_id", "url", "text").withColumnRenamed("page_id", "doc_id"),
+    ):
+        assert {r["doc_id"] for r in found.collect()} == set(ids)
+    kept = langid.predict_language(table, model, keep_columns=True)
+    assert kept.columns == [*table.columns, "lang_pred", "score"] and {r["bytes"] for r in kept.collect()} == {2**60 + 5, None}
+
+
 def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
