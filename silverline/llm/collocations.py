@@ -8,10 +8,9 @@ its greatest entry tells whether a longer phrase subsumes the prefix. Stripes
 are cut by a hash of the next word, so the stripe of a very frequent prefix is
 spread over many tasks.
 
-Most words and pairs are rare, and a phrase of three words can only be frequent
-if both pairs in it are. So words and pairs are first counted by their hashes,
-and a bitmap of the frequent ones tells the tasks which prefixes and next words
-to name; the others are counted together. The bitmap has a bounded size; once it
+Most words, pairs and triples are rare. So all three are first counted by their
+hashes, and a bitmap of the frequent ones tells the tasks which prefixes and
+next words to name; the other pairs are counted together. The bitmap has a bounded size; once it
 is full, tasks name more words and the result stays the same.
 """
 
@@ -42,7 +41,7 @@ _CHUNK_WORDS = 2_000_000
 _SLICE_BYTES = 1 << 20
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes(ord(".") if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
-# Bits of the bitmap of frequent words and pairs: so many for each, 32 MB at most.
+# Bits of the bitmap of frequent words, pairs and triples: so many for each, 32 MB at most.
 _BITS_EACH = 64
 _MOST_BITS = 1 << 28
 _HASH_SEED = 42
@@ -85,17 +84,20 @@ def _batch(lang: str, words: list[bytes], names: pa.Array, prefixes: np.ndarray,
         names=["lang", "prefix", "prefix_words", "part", "words", "counts"])
 
 
-def _hashes(ids: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a run, and of each word with the next one."""
+def _hashes(ids: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of a run, of each word with the next one, and of each with the next two."""
     each = np.fromiter((xxhash.xxh64_intdigest(w, _HASH_SEED) for w in words), np.uint64, len(words))[ids]
     kept = np.uint64((1 << _HASH_BITS) - 1)
-    return each & kept, (each[:-1] ^ each[1:] << np.uint64(1)) & kept
+    pairs = each[:-1] ^ each[1:] << np.uint64(1)
+    return each & kept, pairs & kept, (pairs[:-1] ^ each[2:] << np.uint64(2)) & kept
 
 
 def _hash_counts(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """Counts of the hashes of all words and pairs in a run of word numbers."""
-    of_words, of_pairs = _hashes(ids, words)
-    for hashes in (of_words[ids > 0], of_pairs[(ids[:-1] > 0) & (ids[1:] > 0)]):
+    """Counts of the hashes of all words, pairs and triples in a run of word numbers."""
+    of_words, of_pairs, of_triples = _hashes(ids, words)
+    named = ids > 0
+    paired = named[:-1] & named[1:]
+    for hashes in (of_words[named], of_pairs[paired], of_triples[paired[:-1] & paired[1:]]):
         found, counts = np.unique(hashes, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
@@ -108,7 +110,7 @@ def _stripes(bitmap: np.ndarray) -> Callable[[str, np.ndarray, list[bytes]], Ite
         return (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     def stripes(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[pa.RecordBatch]:
-        known, followed = map(frequent, _hashes(ids, words))
+        known, followed, continued = map(frequent, _hashes(ids, words))
         known &= ids > 0
         followed &= known[:-1] & known[1:]
         size, names = len(words), pa.array([w.decode("utf-8", "surrogatepass") for w in words], pa.string())
@@ -119,7 +121,7 @@ def _stripes(bitmap: np.ndarray) -> Callable[[str, np.ndarray, list[bytes]], Ite
         if len(first):
             yield _batch(lang, words, names, pairs // size, names, 1, pairs % size, counts)
 
-        first = np.flatnonzero(followed[:-1] & followed[1:])
+        first = np.flatnonzero(followed[:-1] & followed[1:] & continued)
         pairs, pair_of = np.unique(ids[first] * size + ids[first + 1], return_inverse=True)
         triples, counts = np.unique(pair_of * size + ids[first + 2], return_counts=True)
         if len(first):
