@@ -26,7 +26,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.operators.enrich import MAX_BROADCAST_ROWS, dimension_stats, join_dimension
+from silverline.operators.enrich import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, dimension_stats, join_dimension
 from silverline.operators.parse import MAX_LAG_DAYS, parse_events
 from silverline.schemas import ENRICHED_COLUMNS, REJECTED_COLUMNS
 
@@ -118,6 +118,11 @@ class SilverBuild:
         )
 
 
+# What events take from each dimension.
+PRODUCT_COLUMNS = ("product_id", "category", "subcategory", "brand", "price")
+USER_COLUMNS = ("user_id", "country", "age_band", "signup_date")
+
+
 def tag_lines(
     lines: DataFrame,
     products: DataFrame,
@@ -130,11 +135,11 @@ def tag_lines(
     """Parse, enrich and tag every non-blank line (see module docstring).
 
     ``broadcast`` applies to the catalog, ``broadcast_users`` to the user
-    register (``None``: decide by a bounded row count).
+    register (``None``: decide by rows and bytes).
     """
     parsed = parse_events(lines, max_lag_days)
-    prod = products.select("product_id", "category", "subcategory", "brand", "price")
-    usr = users.select("user_id", "country", "age_band", "signup_date")
+    prod = products.select(*PRODUCT_COLUMNS)
+    usr = users.select(*USER_COLUMNS)
     joined = join_dimension(parsed, prod, "product_id", "_product_found",
                             max_broadcast_rows, broadcast)
     joined = join_dimension(joined, usr, "user_id", "_user_found",
@@ -154,11 +159,12 @@ def checked_dimensions(products: DataFrame, users: DataFrame,
     One job counts both dimensions' keys. A repeated key would multiply
     events, so the build stops before reading any line.
     """
-    stats = dimension_stats({"products": (products, "product_id"), "users": (users, "user_id")})
-    for name, (_, bad) in stats.items():
+    stats = dimension_stats({"products": (products.select(*PRODUCT_COLUMNS), "product_id"), "users": (users.select(*USER_COLUMNS), "user_id")})
+    for name, (_, bad, _) in stats.items():
         if bad:
             raise ValueError(f"{name}: {bad} key value(s) are null or repeated; keys must be unique")
-    return (stats["products"][0] <= max_broadcast_rows, stats["users"][0] <= max_broadcast_rows)
+    fits = [rows <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES for rows, _, size in stats.values()]
+    return fits[0], fits[1]
 
 
 def build_silver(
