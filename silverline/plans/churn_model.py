@@ -8,13 +8,15 @@ up to the scoring cutoff.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverline.runtime import work_dir
+
 FEATURES = ["recency_days", "active_days", "events", "purchases", "spend"]
 
 
@@ -26,8 +28,13 @@ def _prepare(features: DataFrame) -> DataFrame:
                            F.col("churned").cast("double").alias("label"))
 
 
-def fit_churn_model(train_features: DataFrame, reg_param: float = 0.01):
-    """Fits the scaler and logistic regression on labelled features."""
+def fit_churn_model(train_features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
+    """Fits the scaler and logistic regression on labelled features.
+
+    The model is stored and read back. A freshly fitted one carries a training
+    summary that holds the session, and tasks cannot be sent a session in which
+    an ``Observation`` was ever used, as the silver tables' writer does.
+    """
     data = _prepare(train_features)
     inputs = FEATURES + ["log_events", "log_purchases", "log_spend"]
     pipeline = Pipeline(stages=[
@@ -35,7 +42,9 @@ def fit_churn_model(train_features: DataFrame, reg_param: float = 0.01):
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50),
     ])
-    return pipeline.fit(data)
+    path = work_dir(train_features.sparkSession, "churn-model")
+    pipeline.fit(data).save(path)
+    return PipelineModel.load(path)
 
 
 def score_churn(model, features: DataFrame) -> DataFrame:
