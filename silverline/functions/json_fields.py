@@ -36,15 +36,21 @@ def is_blank(value: Column) -> Column:
     return value.rlike(BLANK_LINE)
 
 
-def parse_object(value: Column) -> Column:
+def parse_marked(value: Column) -> Column:
+    """The line and an end marker as a VARIANT array, null when that is broken; see ``parse_object``."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{LINE_END}"]')))
+
+
+def parse_object(value: Column, marked: Column | None = None) -> Column:
     """The line as a VARIANT when it is one JSON object and nothing else, else null.
 
     The parser stops after the first complete value, so the line is parsed as
     the first item of an array: text after the object breaks the array or puts
     something before its closing marker. An object that repeats a key counts as
-    broken, because which of the values was meant cannot be told.
+    broken, because which of the values was meant cannot be told. ``marked`` is
+    that array where a column holds it already.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{LINE_END}"]')))
+    pair = parse_marked(value) if marked is None else marked
     whole = F.try_variant_get(pair, "$[1]", "string") == LINE_END
     return F.when(value.rlike(r"^\s*\{") & whole, F.try_variant_get(pair, "$[0]", "variant"))
 

@@ -22,8 +22,15 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 
 def with_json(lines: DataFrame) -> DataFrame:
-    """Adds ``_obj``: the line parsed as a VARIANT when it is a JSON object."""
-    return lines.withColumn("_obj", J.parse_object(F.col("value")))
+    """Adds ``_obj``: the line parsed as a VARIANT when it is a JSON object.
+
+    Each line is parsed once. As a plain column the parser's call would be copied
+    into every filter and expression that uses the object, and run again in each;
+    Spark never copies what an unfolded list brings.
+    """
+    value = F.col("value")
+    marked = lines.select("*", F.explode(F.array(J.parse_marked(value))).alias("_marked"))
+    return marked.select("*", F.explode(F.array(J.parse_object(value, F.col("_marked")))).alias("_obj")).drop("_marked")
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
