@@ -194,10 +194,9 @@ def late_arrival_report(lines: DataFrame, late_file_hours: int = 30) -> DataFram
     obj = F.col("_obj")
     ts = J.valid_timestamp(J.string_or_null(obj, "$.event_timestamp"))
     lag = F.datediff(F.col("dt"), F.to_date(ts))
-    valid = with_json(non_blank(lines)).where(obj.isNotNull()).select("dt", lag.alias("lag")).where(
-        F.col("lag").isNotNull())
-    lags = valid.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("valid_lines"),
+    # Null, and so not counted, where the line is no object or its timestamp is not valid.
+    lags = with_json(non_blank(lines)).select("dt", lag.alias("lag")).groupBy("dt").agg(
+        F.count("lag").alias("valid_lines"),
         F.count_if(F.col("lag") == 0).alias("same_day"),
         F.count_if(F.col("lag") == 1).alias("next_day"),
         F.count_if(F.col("lag") >= 2).alias("older"),
