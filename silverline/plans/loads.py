@@ -97,8 +97,10 @@ def add_experiments(lines: DataFrame, tables: SilverPair) -> list[dt.date]:
     before clients sent the field keep their files and a second run changes
     nothing. Returns the rewritten days.
     """
-    obj = F.col("_obj")
-    sent = json_objects(lines).select("source_file", "line_no", J.strings_or_null(obj, "$.experiments").alias("sent")).where("sent is not null")
+    obj, value = F.col("_obj"), F.col("value")
+    # Other lines can't have the key, which is written as it is or with \u escapes, and need no parsing.
+    named = lines.where(value.contains("experiments") | value.contains("\\u"))
+    sent = json_objects(named).select("source_file", "line_no", J.strings_or_null(obj, "$.experiments").alias("sent")).where("sent is not null")
     origin = ["source_file", "line_no"]
     held = tables.enriched(origin=True)
     differs = ~F.col("experiments").eqNullSafe(F.col("sent"))

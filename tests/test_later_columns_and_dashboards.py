@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from silverline import build_silver, jobs
+from silverline.plans import loads
 from silverline.plans.consumers import conversion_funnel, product_daily_metrics
 from silverline.plans.dashboards import DashboardTables
 from silverline.plans.loads import add_experiments, run_silver
@@ -103,3 +104,15 @@ def test_a_late_purchase_empties_a_cart(spark, tmp_path):
             events = spark.createDataFrame(rows, "user_id long, product_id long, event_timestamp timestamp_ntz, event_type string, quantity int")
             last_moves(events).write.parquet(f"{path}/batch_id={n}")
         assert bag(read_open_carts(spark, path)) == Counter([(1, 1, at, 3), (1, 3, at, 1), (1, 4, at + dt.timedelta(hours=1), None)])
+
+
+def test_only_lines_that_may_name_experiments_are_parsed_for_them(spark, tmp_path, monkeypatch):
+    base, seen = data_dir("odd"), []
+    lines = jobs.lines_of(spark, base)
+    loads.run_silver(lines, jobs.products_of(spark, base), jobs.users_of(spark, base), SilverPair(spark, str(tmp_path)))
+    monkeypatch.setattr(loads, "json_objects", lambda named, plain=loads.json_objects: seen.append(named.count()) or plain(named))
+    # A made-up line whose key is written with an escape.
+    escaped = lines.limit(1).selectExpr("source_file", "line_no", "dt", "landed_at", r"""'{"\\u0065xperiments": ["a"]}' AS value""")
+    plain = lines.where("NOT contains(value, 'experiments') AND NOT contains(value, '\\\\u')")
+    loads.add_experiments(plain.unionByName(escaped), SilverPair(spark, str(tmp_path), added=[EXPERIMENTS]))
+    assert seen == [1]
