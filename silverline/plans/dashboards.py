@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +30,26 @@ _PRODUCTS_SCHEMA = ("product_id bigint, category string, views bigint, carts big
                     "revenue decimal(22,2), users bigint, event_date date")
 
 
-def day_digests(events: DataFrame) -> DataFrame:
-    """``(event_date, digest)``: the same digest for the same events, in whatever order.
+# Columns that the two tables are made from.
+_USED = ("event_date", "event_type", "event_timestamp", "user_id", "product_id", "category", "quantity", "price_paid")
 
-    It holds the number of events and the sums of two hashes of all their
-    columns; partial sums are made before the shuffle.
-    """
-    def total(hashed: F.Column) -> F.Column:
-        return F.sum(hashed.cast("decimal(20,0)")).cast("string")
 
+def hashed_events(events: DataFrame) -> DataFrame:
+    """What a refresh needs of each event: the columns both tables use and two hashes of all its columns."""
     # Null columns are skipped by a hash, so which ones are null is hashed as well.
     nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in ENRICHED_COLUMNS))
     hashes = F.xxhash64(nulls, *ENRICHED_COLUMNS), F.xxhash64(*reversed(ENRICHED_COLUMNS), nulls)
-    return events.groupBy("event_date").agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), *map(total, hashes)).alias("digest"))
+    return events.select(*_USED, *(h.alias(f"hash_{i}") for i, h in enumerate(hashes)))
+
+
+def day_digests(hashed: DataFrame) -> DataFrame:
+    """``(event_date, digest)``: the same digest for the same events, in whatever order.
+
+    It holds the number of events and the sums of their hashes; partial sums
+    are made before the shuffle.
+    """
+    totals = (F.sum(F.col(c).cast("decimal(20,0)")).cast("string") for c in ("hash_0", "hash_1"))
+    return hashed.groupBy("event_date").agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), *totals).alias("digest"))
 
 
 class DashboardTables:
@@ -65,10 +73,18 @@ class DashboardTables:
     def refresh(self, events: DataFrame) -> list[dt.date]:
         """Brings both tables up to date with ``events`` and returns the days that changed.
 
-        ``events`` are all accepted events, one per event_id. They are read once
-        for the digests and again, only for changed days, for each table. A day
-        that has no events any more leaves both tables.
+        ``events`` are all accepted events, one per event_id. They are worked out
+        once; what the digests and both tables need of them stays on the
+        executors' disks until the refresh ends. A day that has no events any
+        more leaves both tables.
         """
+        hashed = hashed_events(events).persist(StorageLevel.DISK_ONLY)
+        try:
+            return self._refresh(hashed)
+        finally:
+            hashed.unpersist()
+
+    def _refresh(self, events: DataFrame) -> list[dt.date]:
         version, before = self.days()
         after = {r["event_date"]: r["digest"] for r in day_digests(events).collect()}
         changed = sorted(day for day in before.keys() | after.keys() if before.get(day, (None,))[0] != after.get(day))

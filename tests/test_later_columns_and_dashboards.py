@@ -116,3 +116,16 @@ def test_only_lines_that_may_name_experiments_are_parsed_for_them(spark, tmp_pat
     plain = lines.where("NOT contains(value, 'experiments') AND NOT contains(value, '\\\\u')")
     loads.add_experiments(plain.unionByName(escaped), SilverPair(spark, str(tmp_path), added=[EXPERIMENTS]))
     assert seen == [1]
+
+
+def test_refresh_works_events_out_once(spark, tmp_path):
+    events = jobs.events_of(spark, data_dir("odd"))
+    rows, worked_out = events.count(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    assert DashboardTables(spark, str(tmp_path)).refresh(events.mapInArrow(counted, events.schema))
+    assert worked_out.value == rows
