@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from silverline.llm.batches import map_batches
 from silverline.llm.tables import stored
 
-TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?\n%$€£°]")
+TOKEN = re.compile(r"[a-zA-Z]+[^\W\d_]*|\d+(?:[.,]\d+)*|[.!?\n%$€£°]|[^\W\d_]+")
 SENTENCE_END = frozenset(".!?\n")
 UNITS = frozenset(
     """
@@ -43,6 +43,9 @@ LEAST_SHARE = 0.8
 # Size of the bit map that tells which windows can occur in the benchmark at all.
 MAP_BITS = 1 << 26
 REMEMBERED_WORDS = 500_000
+# Texts are taken together up to about so many characters.
+CHARS_AT_ONCE = 1 << 19
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 class _Codes(dict):
@@ -55,76 +58,88 @@ class _Codes(dict):
             word, kind = "", self.END
         elif token[0].isdigit():
             word, kind = NUMBER, self.MARKED
-        elif token.lower() in UNITS:
+        elif (word := token.lower()) in UNITS:
             word, kind = UNIT, self.MARKED
         else:
-            word, kind = token.lower(), self.CAPITAL if token.istitle() else self.PLAIN
-        code = _hash(word) & ~3 | kind
+            kind = self.CAPITAL if token.istitle() else self.PLAIN
+        code = xxhash.xxh64_intdigest(word) & ~3 | kind
         if len(self) < REMEMBERED_WORDS:
             self[token] = code
         return code
 
 
-def _hash(word: str) -> int:
-    """A 64-bit polynomial hash of a word, the same in every process."""
-    code = 0xCBF29CE484222325
-    for byte in word.encode("utf-8", "surrogatepass"):
-        code = ((code ^ byte) * 0x100000001B3) & 0xFFFFFFFFFFFFFFFF
-    return code ^ (code >> 29)
-
-
-def template_windows(text: str | None, codes: _Codes, wanted: np.ndarray | None = None) -> list[tuple[int, int, int, int, list[str]]]:
-    """``(form, position, word, hash, values)`` of each window of template words in a text.
+def template_windows(texts: list[str | None], codes: _Codes, wanted: np.ndarray | None = None) -> list[tuple[int, int, int, int, int, list[str]]]:
+    """``(text, form, position, word, hash, values)`` of each window of template words in each text.
 
     A capitalised word inside a sentence is a name, and neighbouring names are
     one. Form 0 keeps a sentence's first word as it is, form 1 treats it like
-    any other. ``position`` counts the words of the window's own form, ``word``
-    those of form 0. ``values`` are the texts behind the window's placeholders.
+    any other. ``text`` is the text's place in the list. ``position`` counts the
+    words of the window's own form, ``word`` those of form 0, both from the
+    text's start. ``values`` are the texts behind the window's placeholders.
     A window mostly of numbers would match any other, so its hash covers its
     values too; one mostly of names is left out.
     With ``wanted``, a bit map of hashes, only windows whose bit is set are built.
     """
-    tokens = TOKEN.findall(text or "")
-    if not tokens:
-        return []
+    tokens, starts = [], [0]
+    for text in texts:
+        tokens += TOKEN.findall(text or "")
+        tokens.append("\n")  # no sentence goes on in the next text
+        starts.append(len(tokens))
+    owner = np.repeat(np.arange(len(texts)), np.diff(starts))
     code = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
     kind = (code & np.uint64(3)).astype(np.int8)
     code = code & ~np.uint64(3)
-    end, capital = kind == codes.END, kind == codes.CAPITAL
+    end, capital, marked = kind == codes.END, kind == codes.CAPITAL, kind == codes.MARKED
     found, words = [], None
     for form, name in enumerate((capital & ~np.r_[True, end[:-1]], capital)):
         kept = ~end & ~(name & np.r_[False, name[:-1]])
-        words = np.cumsum(kept) - 1 if words is None else words
+        before = np.r_[0, np.cumsum(kept)]
+        places = before[:-1] - before[starts][owner]
+        words = places if words is None else words
         keep = np.flatnonzero(kept)
         count = len(keep) - WINDOW_WORDS + 1
         if count < 1:
             continue
-        word, slot = np.where(name, np.uint64(_hash(NAME) & ~3), code)[keep], (name | (kind == codes.MARKED))[keep]
-        window, literal = np.full(count, form, np.uint64), np.zeros(count, np.int8)
+        filled = name | marked
+        word, slot = np.where(name, np.uint64(xxhash.xxh64_intdigest(NAME) & ~3), code)[keep], filled[keep]
+        window, literal, numbers = np.full(count, form, np.uint64), np.zeros(count, np.int8), np.zeros(count, np.int8)
         for k in range(WINDOW_WORDS):
-            window = (window ^ word[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
+            window = (window ^ word[k : k + count]) * np.uint64(HASH_BASE)
             window ^= window >> np.uint64(32)
             literal += ~slot[k : k + count]
-        fits = literal >= LITERAL_WORDS
-        ends = np.r_[keep[1:], len(tokens)]
-
-        def values(at: int) -> list[str]:
-            return [" ".join(t for t in tokens[keep[k] : ends[k]] if t not in SENTENCE_END) for k in range(at, at + WINDOW_WORDS) if slot[k]]
-
-        numbers = np.r_[0, np.cumsum((kind == codes.MARKED)[keep])]
-        if numbers[-1] > WINDOW_WORDS - LITERAL_WORDS:
-            exact = ~fits & (numbers[WINDOW_WORDS:] - numbers[:-WINDOW_WORDS] > WINDOW_WORDS - LITERAL_WORDS)
-            for at in np.flatnonzero(exact).tolist():
-                window[at] ^= np.uint64(xxhash.xxh64_intdigest(" ".join(values(at))))
-            fits |= exact
+            numbers += marked[keep[k : k + count]]
+        firsts, ends = keep[:count], np.r_[keep[1:], len(tokens)]
+        whole = owner[firsts] == owner[keep[WINDOW_WORDS - 1 :]]
+        fits = whole & (literal >= LITERAL_WORDS)
+        exact = np.flatnonzero(whole & ~fits & (numbers > WINDOW_WORDS - LITERAL_WORDS))
+        if len(exact):
+            window[exact] ^= _value_hashes(tokens, filled, firsts[exact], ends[exact + WINDOW_WORDS - 1])
+            fits[exact] = True
         if wanted is not None:
             place = window % np.uint64(MAP_BITS)
             fits &= (wanted[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
         for at in np.flatnonzero(fits).tolist():
-            found.append((form, at, int(words[keep[at]]), int(window[at].astype(np.int64)), values(at)))
+            first = keep[at]
+            values = [" ".join(t for t in tokens[keep[k] : ends[k]] if t not in SENTENCE_END) for k in range(at, at + WINDOW_WORDS) if slot[k]]
+            found.append((int(owner[first]), form, int(places[first]), int(words[first]), int(window[at].astype(np.int64)), values))
     return found
 
 
+def _value_hashes(tokens: list[str], filled: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of the ``filled`` tokens, in order, of each range ``firsts`` to ``stops``; no two ranges start or stop alike."""
+    edges = np.zeros(len(tokens) + 1, np.int8)
+    edges[firsts] += 1
+    edges[stops] -= 1
+    used = filled & (np.cumsum(edges[:-1]) > 0)
+    number = np.r_[0, np.cumsum(used)]
+    hashes = np.fromiter((xxhash.xxh64_intdigest(tokens[k]) for k in np.flatnonzero(used).tolist()), np.uint64, number[-1])
+    # Sums of powers of an odd number; its inverse moves each range's sum to the first power.
+    powers, inverses = (np.multiply.accumulate(np.full(len(hashes) + 1, base, np.uint64)) for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[:-1])]
+    found = (sums[number[stops]] - sums[number[firsts]]) * inverses[number[firsts]]
+    return found ^ (found >> np.uint64(32))
+
+
 def _windows(rows: DataFrame, id_name: str, wanted: np.ndarray | None = None) -> DataFrame:
     """Template windows of every text of ``rows`` (an id column, then ``text``)."""
     id_type = rows.schema[id_name].dataType.simpleString()
@@ -132,7 +147,10 @@ def _windows(rows: DataFrame, id_name: str, wanted: np.ndarray | None = None) ->
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = _Codes()
         for batch in batches:
-            found = [(key, *w) for key, text in zip(batch[id_name], batch["text"]) for w in template_windows(text, codes, wanted)]
+            found = []
+            for _, some in batch.groupby(batch["text"].fillna("").map(len).cumsum() // CHARS_AT_ONCE):
+                keys = some[id_name].tolist()
+                found += [(keys[text], *w) for text, *w in template_windows(some["text"].tolist(), codes, wanted)]
             yield pd.DataFrame(found, columns=[id_name, "form", "position", "word", "window", "values"])
 
     return map_batches(rows, run, f"{id_name} {id_type}, form int, position int, word int, window long, values array<string>")

@@ -303,6 +303,16 @@ def test_leaks_made_mostly_of_numbers(spark):
     assert [r["doc_id"] for r in templates.benchmark_leaks(table, items).collect()] == [0]
 
 
+def test_windows_of_texts_taken_together():
+    # Texts made up for the test; a name or a run of numbers must not go on in the next text.
+    texts = ["Then we met Ann", "Lee has 3, 4 and 5 apples", None, "", "1 2 3 4", "5 6 7 8 9 Tom", "the old river runs past 10 stones of Ann Lee"]
+    texts += made_up_texts(20, seed=5)
+    together = templates.template_windows(texts, templates._Codes())
+    alone = [(k, *w) for k, text in enumerate(texts) for _, *w in templates.template_windows([text], templates._Codes())]
+    assert sorted(together) == sorted(alone)
+    assert {w[0] for w in together} >= {1, 5, 6}
+
+
 def test_short_texts_fill_their_sequences(spark):
     table = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("ok fine").alias("text"))
     used = packing.pack_documents(table, tokenizer_file(WORD_TOKENIZER)).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
