@@ -3,8 +3,8 @@
 A passage counts as repeated when a string of 50 bytes also starts in a
 document with a smaller id. Repeated strings are found by merging the
 Burrows-Wheeler transforms of shards of text: the interleaving of two
-transforms is refined two symbols at a time, without sorting the joint
-suffixes again, and after 25 rounds the suffixes that still share a block
+transforms is refined five symbols at a time, without sorting the joint
+suffixes again, and after ten rounds the suffixes that still share a block
 share 50 bytes.
 
 Merging all text at once would not fit any machine, so text that may repeat is
@@ -33,6 +33,8 @@ from silverline.runtime import work_dir
 
 LEAST_BYTES = 50
 SEED_BYTES = 26
+# Symbols by which a round of a merge refines; LEAST_BYTES is a multiple of it.
+MERGED_AT_ONCE = 5
 # Windows in one stretch; longer ones (periodic text) are cut.
 STRETCH_WINDOWS = 64
 # Bytes hashed at once, and symbols whose transforms are merged at once; a hash with more of them is not merged.
@@ -85,34 +87,46 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of a shard of strings, and its suffixes in order.
 
-    The transform holds the two symbols before each suffix as one number, so
-    that a merge takes half as many rounds. Every string ends in a symbol 0; bytes count from 1. Equal suffixes keep
-    the order of their strings.
+    The transform holds the ``MERGED_AT_ONCE`` symbols before each suffix as one
+    number, so that a merge takes fewer rounds. Every string ends in a symbol 0;
+    bytes count from 1. Suffixes are ordered by their first ``LEAST_BYTES``
+    symbols, as far as a merge looks; a short one goes on in the next string.
     """
     joined = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8) + np.uint8(1)
-    width = max(map(len, strings)) + 1
-    ends = np.flatnonzero(joined == 0)
-    left = np.repeat(ends, np.diff(np.r_[-1, ends])) - np.arange(len(joined))
-    padded = np.lib.stride_tricks.sliding_window_view(np.r_[joined, np.zeros(width, np.uint8)], width)[: len(joined)]
-    suffixes = np.where(np.arange(width) < left[:, None], padded, 0).astype(np.uint8).view(f"S{width}").ravel()
-    order = np.argsort(suffixes, kind="stable")
-    pairs = np.roll(joined, 2).astype(np.uint16) << 8 | np.roll(joined, 1)
-    return pairs[order], order
+    key, size = joined.astype(np.uint64), 1
+    while size < 8:
+        key, size = key << np.uint64(8 * size) | np.roll(key, -size), size * 2
+    order = np.argsort(key)
+    # The ranks by so many symbols, taken twice, order the suffixes by up to twice as many.
+    while size < LEAST_BYTES:
+        ranked, rank = key[order], np.empty(len(key), np.uint64)
+        rank[order] = np.cumsum(np.r_[False, ranked[1:] != ranked[:-1]])
+        step = min(size, LEAST_BYTES - size)
+        key, size = rank << np.uint64(32) | np.roll(rank, -step), size + step
+        order = np.argsort(key)
+    before = np.zeros(len(joined), np.uint64)
+    for k in range(MERGED_AT_ONCE):
+        before |= np.roll(joined, k + 1).astype(np.uint64) << np.uint64(8 * k)
+    return before[order], order
 
 
 def merge_transforms(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave two transforms by the first ``depth`` symbols, an even number, of their suffixes.
+    """Interleave two transforms by the first ``depth`` symbols, a multiple of ``MERGED_AT_ONCE``, of their suffixes.
 
     Returns for each merged place whether its suffix is the second shard's, and
     the number of its block of suffixes with a common prefix of that length.
     """
     from_second = np.r_[np.zeros(len(first), bool), np.ones(len(second), bool)]
     block = np.zeros(len(from_second), np.int32)
-    symbols = np.empty(len(from_second), np.uint16)
-    for _ in range(depth // 2):
-        symbols[~from_second], symbols[from_second] = first, second
-        order = np.argsort(symbols, kind="stable")
-        from_second, symbols, block = from_second[order], symbols[order], block[order]
+    # Beside its place, a group's number fits one word; sorting such words keeps equal groups in order.
+    numbers = np.unique(np.r_[first, second], return_inverse=True)[1].astype(np.uint64) << np.uint64(32)
+    places, words = np.arange(len(numbers), dtype=np.uint64), np.empty_like(numbers)
+    for _ in range(depth // MERGED_AT_ONCE):
+        words[~from_second], words[from_second] = numbers[: len(first)], numbers[len(first) :]
+        words |= places
+        words.sort()
+        order, symbols = (words & np.uint64(0xFFFFFFFF)).astype(np.int64), words >> np.uint64(32)
+        from_second, block = from_second[order], block[order]
         block = np.r_[0, np.cumsum((symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1]))].astype(np.int32)
     return from_second, block
 

@@ -151,6 +151,25 @@ def test_repeated_passages_match_brute_force(docs):
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_merged_transforms_match_brute_force():
+    rng = random.Random(3)
+    # Random letters made up for the test.
+    strings = [text.encode() for text in made_up_texts(40, seed=2)] + ["".join(chr(rng.randrange(32, 1500)) for _ in range(40_000)).encode()]
+    strings += [b"ab" * 60, strings[3][7:90], strings[-1][500:620] + b"!", strings[-1][501:560], b"ab" * 40, strings[5]]
+    docs = np.array([rng.randrange(30) for _ in strings])
+    symbols, order = repeats.transform(strings[:2])
+    joined = b"\0".join(bytes(c + 1 for c in s) for s in strings[:2]) + b"\0"
+    assert symbols.tolist() == [int.from_bytes((joined[-5:] + joined)[k : k + 5]) for k in order]
+    least = {}
+    windows = [[s[k : k + 50] for k in range(len(s) - 49)] for s in strings]
+    for doc, found in zip(docs, windows):
+        for window in found:
+            least[window] = min(doc, least.get(window, doc))
+    expected = [[k for k, window in enumerate(found) if least[window] < doc] for doc, found in zip(docs, windows)]
+    assert [found.tolist() for found in repeats.repeated_windows(strings, docs)] == expected
+    assert sum(map(len, expected)) > 50
+
+
 def test_frequent_phrases_are_not_merged_in_one_task(spark, monkeypatch):
     limit, solve = 3000, repeats._solve
 
