@@ -38,8 +38,14 @@ MERGED_AT_ONCE = 5
 # Windows in one stretch; longer ones (periodic text) are cut.
 STRETCH_WINDOWS = 64
 # Bytes hashed at once, and symbols whose transforms are merged at once; a hash with more of them is not merged.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 MERGED_SYMBOLS = 1 << 18
+# Hashes are merged together up to about so many symbols, which processor caches hold.
+CACHED_SYMBOLS = 1 << 16
+HASH_BASE = 0x9E3779B97F4A7C15
+POWERS, INVERSES = (
+    np.multiply.accumulate(np.r_[np.uint64(1), np.full(BLOCK_BYTES + LEAST_BYTES, base, np.uint64)]) for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64))
+)
 # Stretches handed on at once.
 YIELDED_ROWS = 20_000
 
@@ -47,17 +53,10 @@ YIELDED_ROWS = 20_000
 @np.errstate(over="ignore")
 def _least_hashes(data: np.ndarray) -> np.ndarray:
     """For each window of ``LEAST_BYTES`` bytes the least hash of the seeds inside."""
-    base = np.uint64(0x9E3779B97F4A7C15)
-    hashes, size, power = {1: data.astype(np.uint64) + np.uint64(1)}, 1, {1: base}
-    while size * 2 <= SEED_BYTES:
-        half = hashes[size]
-        hashes[size * 2], power[size * 2] = half[:-size] * power[size] + half[size:], power[size] * power[size]
-        size *= 2
-    seed, have = hashes[size], size
-    for part in sorted(hashes, reverse=True):
-        if have + part <= SEED_BYTES:
-            tail = hashes[part][have:]
-            seed, have = seed[: len(tail)] * power[part] + tail, have + part
+    # Sums of powers of an odd number; its inverse moves each seed's sum to the first power.
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * POWERS[: len(data)], out=sums[1:])
+    seed = (sums[SEED_BYTES:] - sums[:-SEED_BYTES]) * INVERSES[: len(sums) - SEED_BYTES]
     seed = (seed ^ (seed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     seed ^= seed >> np.uint64(29)
     seeds, size = LEAST_BYTES - SEED_BYTES + 1, 1
@@ -160,10 +159,11 @@ def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows[rows["seed"].duplicated(keep=False)]
-        if not len(rows):
-            return pd.DataFrame(columns=["seed", "digest", "firsts", "lasts"], dtype=object)
-        hits = repeated_windows(rows["stretch"].tolist(), rows["first_doc"].to_numpy())
-        found = [(seed, digest, *_runs(h)) for seed, digest, h in zip(rows["seed"], rows["digest"], hits) if len(h)]
+        part = rows["stretch"].map(len).cumsum() // CACHED_SYMBOLS
+        found = []
+        for _, some in rows.groupby(part.groupby(rows["seed"]).transform("first")):
+            hits = repeated_windows(some["stretch"].tolist(), some["first_doc"].to_numpy())
+            found += [(seed, digest, *_runs(h)) for seed, digest, h in zip(some["seed"], some["digest"], hits) if len(h)]
         return pd.DataFrame(found, columns=["seed", "digest", "firsts", "lasts"], dtype=object)
 
     held, size = [], 0
